@@ -1,0 +1,6 @@
+"""Reference SQL (DuckDB dialect) stating what several jobs return, over the input tables
+registered as views under their own names.  The test suite compares each job with it."""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}

@@ -75,3 +75,18 @@ def read_inferred_csv(spark: SparkSession, path: str, schema: T.StructType | Non
         if missing_ok and schema is not None:
             return spark.createDataFrame([], schema)
         raise
+
+
+def register_raw_tables(spark: SparkSession, tables_dir: str, database: str = "ods",
+                        location: str | None = None) -> list[tuple[str, int]]:
+    """Create the raw-layer database and one table per raw table over its data, each with the
+    declared all-text schema, only when absent; return (table, rows) per table."""
+    db_clause = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{db_clause}")
+    out = []
+    for name, cols in RAW_TABLES.items():
+        ddl = ", ".join(f"`{c}` STRING" for c in cols)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet "
+                  f"OPTIONS (path '{table_path(tables_dir, name)}')")
+        out.append((name, spark.table(f"{database}.{name}").count()))
+    return out
