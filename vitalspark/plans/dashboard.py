@@ -163,3 +163,42 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     status = check_charts(written)
     return status.withColumn("status", F.when(F.col("ok"), "ok").otherwise("failed")).withColumn(
         "path", F.concat(F.lit(out_dir + "/"), F.col("chart")))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+INSTITUTION_BY_REGION_SQL = f"""
+SELECT province AS region, CAST(coalesce(sum(total_institutions), 0) AS BIGINT) AS count
+FROM ({warehouse.MEDICAL_SUMMARY_SQL}) s WHERE province IS NOT NULL GROUP BY province
+"""
+
+MEDICAL_RESOURCES_CHART_SQL = f"""
+SELECT province AS region, CAST(coalesce(sum(total_beds), 0) AS BIGINT) AS beds,
+       CAST(coalesce(sum(total_doctors), 0) AS BIGINT) AS doctors, CAST(coalesce(sum(total_nurses), 0) AS BIGINT) AS nurses
+FROM ({warehouse.MEDICAL_SUMMARY_SQL}) s WHERE province IS NOT NULL GROUP BY province
+"""
+
+INSTITUTION_TYPE_SQL = f"""
+WITH c AS ({warehouse.MEDICAL_CLEAN_SQL})
+SELECT '医院' AS name, CAST(coalesce(sum(hospitals), 0) AS BIGINT) AS value FROM c
+UNION ALL SELECT '基层医疗卫生机构', CAST(coalesce(sum(primary_healthcare_institutions), 0) AS BIGINT) FROM c
+UNION ALL SELECT '专业公共卫生机构', CAST(coalesce(sum(specialized_public_health_institutions), 0) AS BIGINT) FROM c
+"""
+
+MEDICAL_PERIOD_SUMMARY_SQL = f"""
+SELECT province, avg(hospital_beds) AS avg_hospital_beds, max(hospital_beds) AS max_hospital_beds,
+       min(hospital_beds) AS min_hospital_beds,
+       CAST(sum(licensed_assistant_physicians) AS BIGINT) AS total_doctors, avg(licensed_assistant_physicians) AS avg_doctors,
+       CAST(sum(registered_nurses) AS BIGINT) AS total_nurses, avg(registered_nurses) AS avg_nurses,
+       CAST(sum(medical_health_institutions) AS BIGINT) AS total_institutions,
+       avg(medical_health_institutions) AS avg_institutions, count(DISTINCT year) AS year_count
+FROM ({warehouse.MEDICAL_CLEAN_SQL}) c GROUP BY province
+"""
+
+CONTENT_TREND_SQL = f"""
+SELECT publish_month AS month,
+       CAST(coalesce(sum(article_total) FILTER (WHERE content_type = 'news'), 0) AS BIGINT) AS news,
+       CAST(coalesce(sum(article_total) FILTER (WHERE content_type = 'policy'), 0) AS BIGINT) AS policy,
+       CAST(coalesce(sum(article_total) FILTER (WHERE content_type = 'knowledge'), 0) AS BIGINT) AS knowledge
+FROM ({warehouse.CONTENTS_SUMMARY_SQL}) s GROUP BY publish_month
+"""

@@ -292,3 +292,106 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
            .agg(F.first("n")))
     return out.withColumn("ok", (F.col("summary_rows") <= F.col("cleaned_rows"))
                           & (F.col("cleaned_rows") <= F.col("raw_rows")))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_ISO_OR_MONTH = """CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime({c}, '%Y-%m-%d')::DATE
+     WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}$') THEN try_strptime({c} || '-01', '%Y-%m-%d')::DATE END"""
+
+MEDICAL_CLEAN_SQL = """
+SELECT province, TRY_CAST(trim(year) AS INTEGER) AS year,
+       TRY_CAST(trim(medical_health_institutions) AS BIGINT) AS medical_health_institutions,
+       TRY_CAST(trim(hospitals) AS BIGINT) AS hospitals,
+       TRY_CAST(trim(primary_healthcare_institutions) AS BIGINT) AS primary_healthcare_institutions,
+       TRY_CAST(trim(specialized_public_health_institutions) AS BIGINT) AS specialized_public_health_institutions,
+       TRY_CAST(trim(medical_health_beds) AS BIGINT) AS medical_health_beds,
+       TRY_CAST(trim(hospital_beds) AS BIGINT) AS hospital_beds,
+       TRY_CAST(trim(licensed_assistant_physicians) AS BIGINT) AS licensed_assistant_physicians,
+       TRY_CAST(trim(registered_nurses) AS BIGINT) AS registered_nurses
+FROM medical_raw
+WHERE NOT (record_id IS NULL AND year IS NULL AND province IS NULL)
+  AND TRY_CAST(trim(year) AS INTEGER) BETWEEN 2014 AND 2023
+"""
+
+MEDICAL_SUMMARY_SQL = f"""
+SELECT province, year,
+       CAST(sum(medical_health_institutions) AS BIGINT) AS total_institutions,
+       CAST(sum(medical_health_beds) AS BIGINT) AS total_beds,
+       CAST(sum(licensed_assistant_physicians) AS BIGINT) AS total_doctors,
+       CAST(sum(registered_nurses) AS BIGINT) AS total_nurses
+FROM ({MEDICAL_CLEAN_SQL}) c GROUP BY province, year
+"""
+
+HEALTH_STAT_SUMMARY_SQL = """
+WITH k AS (
+  SELECT * FROM indicator_raw
+  WHERE year IS NOT NULL AND category IS NOT NULL AND indicator_name IS NOT NULL AND indicator_value IS NOT NULL
+    AND TRY_CAST(trim(year) AS INTEGER) BETWEEN 1990 AND 2025),
+s AS (
+  SELECT *, row_number() OVER (PARTITION BY year, category, indicator_name
+                               ORDER BY indicator_value, unit NULLS FIRST, source_url NULLS FIRST, retrieved_date NULLS FIRST) AS rn
+  FROM k)
+SELECT CAST(trim(year) AS INTEGER) AS year, category,
+       sum(TRY_CAST(trim(indicator_value) AS DOUBLE)) AS total_indicator_val,
+       avg(TRY_CAST(trim(indicator_value) AS DOUBLE)) AS avg_indicator_val,
+       count(*) AS indicator_count
+FROM s WHERE rn = 1 GROUP BY 1, 2
+"""
+
+INDUSTRY_SUMMARY_SQL = f"""
+WITH k AS (
+  SELECT *, {_ISO_OR_MONTH.format(c='approval_date')} AS d FROM product_raw
+  WHERE industry_id IS NOT NULL AND industry_type IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL
+    AND approval_date IS NOT NULL AND status IS NOT NULL AND industry_type IN ('医疗器械', '药品制造', '药品研发')),
+s AS (
+  SELECT *, row_number() OVER (PARTITION BY industry_id, product_name, d
+        ORDER BY industry_type, category, registrant_region NULLS FIRST, approval_date, status,
+                 source NULLS FIRST, source_url NULLS FIRST) AS rn
+  FROM k WHERE d IS NOT NULL)
+SELECT industry_type, category, count(*) AS total_product_count, count(DISTINCT product_name) AS distinct_product_count,
+       min(d) AS earliest_approval_date, max(d) AS latest_approval_date
+FROM s WHERE rn = 1 GROUP BY 1, 2
+"""
+
+WEATHER_VALID_SQL = f"""
+SELECT *, {_ISO_OR_MONTH.format(c='trim(record_date)')} AS day,
+       TRY_CAST(trim(temperature) AS DOUBLE) AS t, TRY_CAST(trim(humidity) AS DOUBLE) AS h,
+       TRY_CAST(trim(precipitation) AS DOUBLE) AS p, TRY_CAST(trim(wind_speed) AS DOUBLE) AS w
+FROM weather_raw
+WHERE record_date IS NOT NULL AND region IS NOT NULL AND temperature IS NOT NULL AND humidity IS NOT NULL
+  AND precipitation IS NOT NULL AND wind_speed IS NOT NULL
+"""
+
+WEATHER_SUMMARY_SQL = f"""
+WITH k AS (SELECT * FROM ({WEATHER_VALID_SQL}) v
+           WHERE day IS NOT NULL AND t IS NOT NULL AND h IS NOT NULL AND p IS NOT NULL AND w IS NOT NULL),
+s AS (SELECT *, row_number() OVER (PARTITION BY day, region
+        ORDER BY record_date, temperature, humidity, precipitation, wind_speed, source NULLS FIRST) AS rn FROM k)
+SELECT CAST(year(day) AS VARCHAR) || '-Q' || CAST(quarter(day) AS VARCHAR) AS record_quarter, region,
+       avg(t) AS avg_temperature, min(t) AS min_temperature, max(t) AS max_temperature, avg(h) AS avg_humidity,
+       sum(p) AS total_precipitation, avg(w) AS avg_wind_speed, count(*) AS record_days
+FROM s WHERE rn = 1 GROUP BY 1, 2
+"""
+
+DISTINCT_WEATHER_SQL = f"""
+SELECT DISTINCT day AS record_date, region, t AS temperature, h AS humidity, p AS precipitation, w AS wind_speed, source
+FROM ({WEATHER_VALID_SQL}) v
+WHERE day IS NOT NULL AND t IS NOT NULL AND h IS NOT NULL AND p IS NOT NULL AND w IS NOT NULL
+"""
+
+CONTENTS_SUMMARY_SQL = f"""
+WITH k AS (
+  SELECT content_id, content_type, title, category, publish_date, source, source_url, status,
+         {_ISO_OR_MONTH.format(c='publish_date')} AS day
+  FROM articles_raw
+  WHERE content_id IS NOT NULL AND content_type IS NOT NULL AND title IS NOT NULL AND category IS NOT NULL
+    AND publish_date IS NOT NULL AND source IS NOT NULL AND source_url IS NOT NULL AND status IS NOT NULL
+    AND content_type IN ('news', 'policy', 'knowledge') AND status = 'published'),
+s AS (SELECT *, row_number() OVER (PARTITION BY content_id
+        ORDER BY content_type, title, category, publish_date, source, source_url, status) AS rn
+      FROM k WHERE day IS NOT NULL)
+SELECT strftime(day, '%Y-%m') AS publish_month, content_type, category, count(*) AS article_total,
+       count(DISTINCT source) AS source_count
+FROM s WHERE rn = 1 GROUP BY 1, 2, 3
+"""
