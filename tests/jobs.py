@@ -14,4 +14,26 @@ ORACLES = {
     "institution_type": (dashboard.institution_type, dashboard.INSTITUTION_TYPE_SQL),
     "medical_period_summary": (dashboard.medical_period_summary, dashboard.MEDICAL_PERIOD_SUMMARY_SQL),
     "content_trend": (dashboard.content_trend, dashboard.CONTENT_TREND_SQL),
+    "extract_dates": (articles.extract_dates, articles.EXTRACT_DATES_SQL),
+    "clean_urls": (articles.clean_urls, articles.CLEAN_URLS_SQL),
+    "keep_first_url": (articles.keep_first_url, articles.KEEP_FIRST_URL_SQL),
+    "assign_content_ids": (articles.assign_content_ids, articles.ASSIGN_CONTENT_IDS_SQL),
+    "keep_longest_summary": (articles.keep_longest_summary, articles.KEEP_LONGEST_SUMMARY_SQL),
+    "truncate_summaries": (articles.truncate_summaries, articles.TRUNCATE_SUMMARIES_SQL),
+    "sort_articles": (articles.sort_articles, articles.SORT_ARTICLES_SQL),
+    "latest_per_type": (articles.latest_per_type, articles.LATEST_PER_TYPE_SQL),
+    "enforce_domain": (articles.enforce_domain, articles.ENFORCE_DOMAIN_SQL),
+    "infer_content_type": (articles.infer_content_type, articles.INFER_CONTENT_TYPE_SQL),
+    "attach_category": (catalog.attach_category, catalog.ATTACH_CATEGORY_SQL),
+    "resource_category_counts": (catalog.resource_category_counts, catalog.RESOURCE_CATEGORY_COUNTS_SQL),
+    "catalog_counts": (catalog.catalog_counts, catalog.CATALOG_COUNTS_SQL),
+    "page_resources": (catalog.page_resources, catalog.PAGE_RESOURCES_SQL),
+    "list_catalog": (catalog.list_catalog, catalog.LIST_CATALOG_SQL),
+    "catalog_delete": (catalog.catalog_delete, catalog.CATALOG_DELETE_SQL),
+    "catalog_change_merge": (catalog.catalog_change_merge, catalog.CATALOG_CHANGE_MERGE_SQL),
+    "append_rows": (catalog.append_rows, catalog.APPEND_ROWS_SQL),
+    "reload_table": (catalog.reload_table, catalog.RELOAD_TABLE_SQL),
+    "contents_catalog_import": (catalog.contents_catalog_import, catalog.CONTENTS_CATALOG_IMPORT_SQL),
+    "page_contents": (catalog.page_contents, catalog.PAGE_CONTENTS_SQL),
+    "keyword_search": (catalog.keyword_search, catalog.KEYWORD_SEARCH_SQL),
 }

@@ -167,3 +167,84 @@ def approx_top_publishers(spark: SparkSession, tables_dir: str, share: float = 0
     counts = df.groupBy("source").agg(F.count(F.lit(1)).alias("approx_count"))
     total = df.count()
     return counts.filter(F.col("approx_count") >= F.lit(share * total))
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_YMD = "([0-9]{4})[-/.]([0-9]{1,2})[-/.]([0-9]{1,2})"
+_CN = "([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日"
+PUBLISH_DAY_SQL_EXPR = f"""CASE
+  WHEN regexp_matches(coalesce(trim(publish_date), ''), '{_YMD}') THEN
+    regexp_extract(trim(publish_date), '{_YMD}', 1) || '-' || lpad(regexp_extract(trim(publish_date), '{_YMD}', 2), 2, '0')
+    || '-' || lpad(regexp_extract(trim(publish_date), '{_YMD}', 3), 2, '0')
+  WHEN regexp_matches(coalesce(trim(publish_date), ''), '{_CN}') THEN
+    regexp_extract(trim(publish_date), '{_CN}', 1) || '-' || lpad(regexp_extract(trim(publish_date), '{_CN}', 2), 2, '0')
+    || '-' || lpad(regexp_extract(trim(publish_date), '{_CN}', 3), 2, '0')
+  ELSE '' END"""
+
+EXTRACT_DATES_SQL = f"SELECT crawl_seq, {PUBLISH_DAY_SQL_EXPR} AS publish_day FROM articles_raw"
+
+CLEAN_URLS_SQL = """
+SELECT crawl_seq, split_part(trim(source_url), '#', 1) AS url FROM articles_raw
+WHERE regexp_matches(source_url, '^https?://')
+"""
+
+KEEP_FIRST_URL_SQL = f"SELECT url, min(crawl_seq) AS crawl_seq FROM ({CLEAN_URLS_SQL}) c GROUP BY url"
+
+ASSIGN_CONTENT_IDS_SQL = f"""
+SELECT crawl_seq, printf('CONTENT_%05d', row_number() OVER (ORDER BY crawl_seq)) AS content_id
+FROM ({KEEP_FIRST_URL_SQL}) k
+"""
+
+KEEP_LONGEST_SUMMARY_SQL = """
+SELECT title, source, publish_date, crawl_seq FROM (
+  SELECT *, row_number() OVER (PARTITION BY title, source, publish_date
+                               ORDER BY coalesce(length(summary), 0) DESC, crawl_seq) AS rn
+  FROM articles_raw) WHERE rn = 1
+"""
+
+TRUNCATE_SUMMARIES_SQL = """
+SELECT crawl_seq, CASE WHEN length(coalesce(summary, '')) > 200 THEN substring(summary, 1, 200) || '…'
+                       ELSE coalesce(summary, '') END AS summary_short
+FROM articles_raw
+"""
+
+SORT_ARTICLES_SQL = f"""
+SELECT crawl_seq, publish_day, row_number() OVER (
+  ORDER BY publish_day = '', publish_day DESC, content_type ASC NULLS LAST, title ASC NULLS LAST, crawl_seq) AS position
+FROM (SELECT *, {PUBLISH_DAY_SQL_EXPR} AS publish_day FROM articles_raw) a
+"""
+
+LATEST_PER_TYPE_SQL = f"""
+SELECT content_type, rank, crawl_seq, publish_day FROM (
+  SELECT content_type, crawl_seq, publish_day,
+         CAST(row_number() OVER (PARTITION BY content_type ORDER BY publish_day = '', publish_day DESC, crawl_seq) AS INTEGER) AS rank
+  FROM (SELECT *, {PUBLISH_DAY_SQL_EXPR} AS publish_day FROM articles_raw
+        WHERE status = 'published' AND content_type IN ('news', 'policy', 'knowledge')) a)
+WHERE rank <= CASE content_type WHEN 'news' THEN 6 ELSE 3 END
+"""
+
+ENFORCE_DOMAIN_SQL = """
+SELECT crawl_seq,
+       CASE WHEN status IN ('draft', 'published') THEN status ELSE 'published' END AS status,
+       '公开' AS security_level, 'crawler' AS data_source,
+       (status IS NULL OR status NOT IN ('draft', 'published')) AS status_fixed,
+       (security_level IS NULL OR security_level <> '公开') AS level_fixed,
+       (data_source IS NULL OR data_source <> 'crawler') AS source_fixed
+FROM articles_raw
+"""
+
+INFER_CONTENT_TYPE_SQL = """
+WITH t AS (
+  SELECT crawl_seq, CASE
+    WHEN coalesce(trim(content_type), '') <> '' THEN trim(content_type)
+    WHEN trim(category) = '新闻公告' THEN 'news' WHEN trim(category) = '政策资讯' THEN 'policy'
+    WHEN trim(category) = '健康知识' THEN 'knowledge' WHEN trim(category) = '应用' THEN 'application'
+    WHEN contains(coalesce(source_url, ''), 'nhc.gov.cn') THEN 'news'
+    WHEN contains(coalesce(source_url, ''), 'gov.cn') THEN 'policy'
+    WHEN contains(coalesce(source_url, ''), 'chinacdc.cn') THEN 'knowledge'
+    ELSE '' END AS content_type
+  FROM articles_raw)
+SELECT crawl_seq, content_type, CASE content_type WHEN 'news' THEN '新闻公告' WHEN 'policy' THEN '政策资讯'
+  WHEN 'knowledge' THEN '健康知识' WHEN 'application' THEN '应用' ELSE '' END AS category_label FROM t
+"""

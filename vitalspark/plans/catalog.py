@@ -309,3 +309,106 @@ def keyword_search(spark: SparkSession, tables_dir: str, keyword: str = "健康"
             .filter(keyword_match(["category", "content_type", "title", "summary"], keyword))
             .select("crawl_seq"))
 
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+ATTACH_CATEGORY_SQL = """
+SELECT r.resource_id, r.category_id, c.cate_name
+FROM data_resource r LEFT JOIN resource_category c ON c.cate_id = r.category_id
+"""
+
+RESOURCE_CATEGORY_COUNTS_SQL = """
+SELECT c.cate_name AS name, CAST(count(r.resource_id) AS BIGINT) AS value, c.sort
+FROM resource_category c
+LEFT JOIN data_resource r ON r.category_id = c.cate_id AND r.resource_status = '已发布'
+WHERE c.status = 1 GROUP BY c.cate_id, c.cate_name, c.sort
+"""
+
+CATALOG_COUNTS_SQL = """
+SELECT 'published_articles' AS name, count(*) FILTER (WHERE status = 'published') AS value FROM articles_raw
+UNION ALL SELECT 'published_news', count(*) FILTER (WHERE status = 'published' AND content_type = 'news') FROM articles_raw
+UNION ALL SELECT 'published_policy', count(*) FILTER (WHERE status = 'published' AND content_type = 'policy') FROM articles_raw
+UNION ALL SELECT 'published_knowledge', count(*) FILTER (WHERE status = 'published' AND content_type = 'knowledge') FROM articles_raw
+UNION ALL SELECT 'published_resources', count(*) FILTER (WHERE resource_status = '已发布') FROM data_resource
+UNION ALL SELECT 'public_resources', count(*) FILTER (WHERE resource_status = '已发布' AND security_level = '公开') FROM data_resource
+UNION ALL SELECT 'enabled_content_categories', count(*) FILTER (WHERE status = 1) FROM content_category
+"""
+
+PAGE_RESOURCES_SQL = """
+WITH c AS (SELECT resource_id, resource_name, update_time FROM data_resource
+           WHERE security_level = '公开' AND resource_status = '已发布'),
+n AS (SELECT *, row_number() OVER (ORDER BY update_time DESC NULLS LAST, resource_id) AS position,
+             count(*) OVER () AS total FROM c)
+SELECT resource_id, resource_name, update_time, position, total FROM n WHERE position BETWEEN 1 AND 10
+"""
+
+LIST_CATALOG_SQL = """
+SELECT cate_id, cate_name, content_type, sort, CAST(row_number() OVER (ORDER BY sort, cate_id) AS INTEGER) AS position
+FROM content_category WHERE status = 1
+"""
+
+CATALOG_DELETE_SQL = """
+SELECT resource_id, resource_name FROM data_resource
+WHERE resource_id NOT IN (SELECT resource_id FROM resource_changes WHERE op = 'delete')
+"""
+
+CATALOG_CHANGE_MERGE_SQL = """
+WITH d AS (
+  SELECT min(change_id) AS change_id, resource_id, op, changed_at, resource_name, resource_status, security_level, record_count
+  FROM resource_changes GROUP BY resource_id, op, changed_at, resource_name, resource_status, security_level, record_count),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY resource_id ORDER BY changed_at DESC, change_id DESC) AS rn
+                     FROM d) WHERE rn = 1)
+SELECT coalesce(r.resource_id, l.resource_id) AS resource_id,
+       coalesce(l.resource_name, r.resource_name) AS resource_name,
+       coalesce(l.resource_status, r.resource_status) AS resource_status,
+       coalesce(l.security_level, r.security_level) AS security_level,
+       coalesce(l.record_count, r.record_count) AS record_count
+FROM data_resource r FULL OUTER JOIN l ON r.resource_id = l.resource_id
+WHERE coalesce(l.op, '') <> 'delete'
+"""
+
+APPEND_ROWS_SQL = """
+WITH cand AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY resource_name ORDER BY change_id) AS rn
+                 FROM resource_changes WHERE op = 'insert' AND resource_name IS NOT NULL) WHERE rn = 1),
+ok AS (SELECT * FROM cand WHERE resource_name NOT IN (SELECT resource_name FROM data_resource))
+SELECT resource_id, resource_name, resource_status, security_level FROM data_resource
+UNION ALL
+SELECT (SELECT max(resource_id) FROM data_resource) + row_number() OVER (ORDER BY change_id),
+       resource_name, coalesce(resource_status, '草稿'), coalesce(security_level, '公开') FROM ok
+"""
+
+RELOAD_TABLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY sort, cate_id) AS INTEGER) AS cate_id, cate_name, sort, status FROM resource_category
+"""
+
+_TITLE_TRIM = "regexp_replace(title, '^[\\s\\x{3000}]+|[\\s\\x{3000}]+$', '', 'g')"
+
+CONTENTS_CATALOG_IMPORT_SQL = f"""
+WITH t AS (SELECT *, CASE content_type WHEN 'news' THEN 'news' WHEN 'policy' THEN 'policy' WHEN 'knowledge' THEN 'knowledge'
+             WHEN 'application' THEN 'application' WHEN '新闻' THEN 'news' WHEN '政策' THEN 'policy'
+             WHEN '知识' THEN 'knowledge' WHEN '应用' THEN 'application' ELSE 'news' END AS ctype
+           FROM articles_raw)
+SELECT crawl_seq, ctype AS content_type,
+       CAST(CASE ctype WHEN 'policy' THEN 2 WHEN 'knowledge' THEN 3 ELSE 1 END AS INTEGER) AS category_id,
+       {_TITLE_TRIM} AS title,
+       substring(coalesce(summary, ''), 1, 500) AS summary, substring(coalesce(source, ''), 1, 100) AS source,
+       substring(coalesce(source_url, ''), 1, 300) AS source_url,
+       CASE WHEN coalesce(publish_date, '') = '' THEN NULL ELSE substring(publish_date, 1, 10) END AS publish_date,
+       CAST(CASE WHEN status IN ('published', '已发布', '1') THEN 1 ELSE 0 END AS INTEGER) AS status
+FROM t WHERE coalesce({_TITLE_TRIM}, '') <> ''
+"""
+
+PAGE_CONTENTS_SQL = f"""
+WITH c AS (SELECT * FROM ({CONTENTS_CATALOG_IMPORT_SQL}) i WHERE status = 1 AND content_type = 'news'),
+n AS (SELECT c.crawl_seq, c.content_type, cc.cate_name,
+             row_number() OVER (ORDER BY c.publish_date DESC NULLS LAST, c.crawl_seq) AS position, count(*) OVER () AS total
+      FROM c LEFT JOIN content_category cc ON cc.cate_id = c.category_id)
+SELECT * FROM n WHERE position BETWEEN 1 AND 12
+"""
+
+KEYWORD_SEARCH_SQL = """
+SELECT crawl_seq FROM articles_raw
+WHERE status = 'published' AND contains(concat_ws(' ', category, content_type, title, summary), '健康')
+"""
