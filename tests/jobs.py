@@ -36,4 +36,27 @@ ORACLES = {
     "contents_catalog_import": (catalog.contents_catalog_import, catalog.CONTENTS_CATALOG_IMPORT_SQL),
     "page_contents": (catalog.page_contents, catalog.PAGE_CONTENTS_SQL),
     "keyword_search": (catalog.keyword_search, catalog.KEYWORD_SEARCH_SQL),
+    "add_rates": (medical.add_rates, medical.ADD_RATES_SQL),
+    "build_keys": (medical.build_keys, medical.BUILD_KEYS_SQL),
+    "complete_panel": (medical.complete_panel, medical.COMPLETE_PANEL_SQL),
+    "find_unmatched_metrics": (medical.find_unmatched_metrics, medical.FIND_UNMATCHED_METRICS_SQL),
+    "map_province_codes": (medical.map_province_codes, medical.MAP_PROVINCE_CODES_SQL),
+    "preview_table": (medical.preview_table, medical.PREVIEW_TABLE_SQL),
+    "missing_profile": (medical.missing_profile, medical.MISSING_PROFILE_SQL),
+    "value_distribution": (medical.value_distribution, medical.VALUE_DISTRIBUTION_SQL),
+    "parse_numbers": (medical.parse_numbers, medical.PARSE_NUMBERS_SQL),
+    "keep_last_indicator": (medical.keep_last_indicator, medical.KEEP_LAST_INDICATOR_SQL),
+    "normalize_registry_text": (medical.normalize_registry_text, medical.NORMALIZE_REGISTRY_TEXT_SQL),
+    "hourly_latest_reading": (weather.hourly_latest_reading, weather.HOURLY_LATEST_READING_SQL),
+    "weather_collect_monthly": (weather.weather_collect_monthly, weather.WEATHER_COLLECT_MONTHLY_SQL),
+    "weather_quality_report": (weather.weather_quality_report, weather.WEATHER_QUALITY_REPORT_SQL),
+    "null_non_finite": (weather.null_non_finite, weather.NULL_NON_FINITE_SQL),
+    "add_period_keys": (weather.add_period_keys, weather.ADD_PERIOD_KEYS_SQL),
+    "source_manifest": (registry.source_manifest, registry.SOURCE_MANIFEST_SQL),
+    "classify_trials": (registry.classify_trials, registry.CLASSIFY_TRIALS_SQL),
+    "classify_listings": (registry.classify_listings, registry.CLASSIFY_LISTINGS_SQL),
+    "classify_drugs": (registry.classify_drugs, registry.CLASSIFY_DRUGS_SQL),
+    "harmonize_status": (registry.harmonize_status, registry.HARMONIZE_STATUS_SQL),
+    "keep_first_complete": (registry.keep_first_complete, registry.KEEP_FIRST_COMPLETE_SQL),
+    "read_registry_records": (registry.read_registry_records, registry.READ_REGISTRY_RECORDS_SQL),
 }

@@ -58,10 +58,17 @@ def scale_count(c, multiplier: int = 1) -> tuple[Column, Column]:
 def safe_rate(num, den, scale: float = 1.0, digits: int = 4) -> Column:
     """``num / den * scale`` rounded to ``digits``; NULL on NULL input or a zero denominator."""
     n, d = _col(num), _col(den)
-    return F.when(d != 0, F.bround(n.cast("double") / d.cast("double") * F.lit(scale), digits))
+    return F.when(d != 0, round_half_even(n.cast("double") / d.cast("double") * F.lit(scale), digits))
 
 
 def finite_or_null(c) -> Column:
     """NaN and +/-infinity become NULL; every other value is unchanged."""
     c = _col(c)
     return F.when(~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
+
+
+def round_half_even(c, digits: int) -> Column:
+    """Half-to-even rounding of a double at its binary value (``rint(x * 10^d) / 10^d``), the
+    rule of Python's ``round`` and of SQL engines' ``round_even`` on doubles."""
+    scale = float(10 ** digits)
+    return F.rint(_col(c).cast("double") * F.lit(scale)) / F.lit(scale)

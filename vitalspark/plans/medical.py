@@ -17,7 +17,7 @@ from vitalspark.operators.profile import value_distribution as distribution
 from vitalspark.plans import warehouse
 from vitalspark.plans.layers import write_layer, write_report
 from vitalspark.session import fresh_path, job_path
-from vitalspark.sources.raw import MEDICAL_COLUMNS, MEDICAL_COUNTS, read_raw_table
+from vitalspark.sources.raw import MEDICAL_COLUMNS, MEDICAL_COUNTS, WEATHER_COLUMNS, read_raw_table
 from vitalspark.sources.sinks import export_csv, read_export_back
 
 # Rate definitions: output name -> (numerator, denominator, scale).
@@ -179,3 +179,92 @@ def normalize_registry_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_medical_rules(spark: SparkSession, rules: DataFrame, path: str) -> None:
     write_report(spark, [r.asDict() for r in rules.collect()], path)
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+ADD_RATES_SQL = """
+WITH c AS (SELECT record_id, year,
+  TRY_CAST(trim(medical_health_beds) AS BIGINT) AS beds, TRY_CAST(trim(permanent_population) AS BIGINT) AS pop,
+  TRY_CAST(trim(licensed_assistant_physicians) AS BIGINT) AS doc, TRY_CAST(trim(registered_nurses) AS BIGINT) AS nur,
+  TRY_CAST(trim(medical_health_institutions) AS BIGINT) AS inst, TRY_CAST(trim(hospital_beds) AS BIGINT) AS hb,
+  TRY_CAST(trim(primary_healthcare_institutions) AS BIGINT) AS prim
+  FROM medical_raw WHERE record_id IS NOT NULL AND year IS NOT NULL)
+SELECT record_id, year,
+  round_even(beds / nullif(pop, 0) * 1000, 4) AS beds_per_1000,
+  round_even(doc / nullif(pop, 0) * 1000, 4) AS physicians_per_1000,
+  round_even(nur / nullif(pop, 0) * 1000, 4) AS nurses_per_1000,
+  round_even(inst / nullif(pop, 0) * 10000, 4) AS institutions_per_10000,
+  round_even(hb / nullif(beds, 0), 4) AS hospital_beds_share,
+  round_even(prim / nullif(inst, 0), 4) AS primary_institution_share
+FROM c
+"""
+
+BUILD_KEYS_SQL = """
+SELECT DISTINCT province_code, year, 'CN-' || province_code || '-' || trim(year) AS panel_id
+FROM medical_raw WHERE year IS NOT NULL
+"""
+
+COMPLETE_PANEL_SQL = """
+WITH p AS (SELECT DISTINCT province FROM medical_raw WHERE province IS NOT NULL),
+y AS (SELECT CAST(range AS INTEGER) AS year FROM range(2014, 2024))
+SELECT p.province, y.year,
+       (SELECT count(*) FROM medical_raw m WHERE m.province = p.province AND trim(m.year) = CAST(y.year AS VARCHAR)) AS raw_rows
+FROM p, y
+"""
+
+FIND_UNMATCHED_METRICS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT province, '{c}' AS metric FROM medical_raw WHERE province IS NOT NULL GROUP BY province
+    HAVING NOT bool_or(coalesce(regexp_matches(trim({c}), '^[+-]?[0-9]+$'), false))""" for c in MEDICAL_COUNTS)
+
+MAP_PROVINCE_CODES_SQL = """
+WITH c AS (SELECT province, min(province_code) AS code, count(DISTINCT province_code) > 1 AS conflict
+           FROM medical_raw WHERE province IS NOT NULL GROUP BY province)
+SELECT m.province, c.code, coalesce(c.conflict, false) AS conflict FROM medical_raw m LEFT JOIN c ON m.province = c.province
+"""
+
+PREVIEW_TABLE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY province NULLS FIRST, year NULLS FIRST, record_id NULLS FIRST,
+         province_code NULLS FIRST, medical_health_institutions NULLS FIRST, hospitals NULLS FIRST,
+         primary_healthcare_institutions NULLS FIRST, specialized_public_health_institutions NULLS FIRST,
+         medical_health_beds NULLS FIRST, hospital_beds NULLS FIRST, primary_healthcare_beds NULLS FIRST,
+         health_technicians NULLS FIRST, licensed_assistant_physicians NULLS FIRST, registered_nurses NULLS FIRST,
+         permanent_population NULLS FIRST, beds_per_1000_people NULLS FIRST, physicians_per_1000_people NULLS FIRST,
+         nurses_per_1000_people NULLS FIRST, institutions_per_10000_people NULLS FIRST, hospital_beds_share NULLS FIRST,
+         primary_institution_share NULLS FIRST, source NULLS FIRST, update_date NULLS FIRST) AS INTEGER) AS position,
+       province, year, record_id, count(*) OVER () AS total
+FROM medical_raw ORDER BY position LIMIT 10
+"""
+
+MISSING_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}) = '') AS blanks,
+       count(*) FILTER (WHERE trim({c}) <> '' AND trim({c}) IN ('--', '-', '...', 'NaN', '无法确认')) AS placeholders,
+       count(*) AS total FROM weather_raw""" for c in WEATHER_COLUMNS)
+
+VALUE_DISTRIBUTION_SQL = """
+SELECT 'industry_type' AS column_name, industry_type AS value, count(*) AS n FROM product_raw GROUP BY industry_type
+UNION ALL SELECT 'category', category, count(*) FROM product_raw GROUP BY category
+UNION ALL SELECT 'status', status, count(*) FROM product_raw GROUP BY status
+"""
+
+PARSE_NUMBERS_SQL = """
+WITH t AS (SELECT DISTINCT indicator_value FROM indicator_raw),
+c AS (SELECT indicator_value, trim(regexp_replace(regexp_replace(trim(indicator_value), '[,，]', '', 'g'), '[%％‰]$', '')) AS s FROM t)
+SELECT indicator_value, CASE WHEN regexp_matches(s, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')
+                             THEN TRY_CAST(s AS DECIMAL(38, 10)) END AS value FROM c
+"""
+
+KEEP_LAST_INDICATOR_SQL = """
+SELECT year, category, indicator_name, source_url, indicator_value, retrieved_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY year, category, indicator_name, source_url
+            ORDER BY retrieved_date DESC NULLS LAST, indicator_value DESC NULLS LAST, unit DESC NULLS LAST) AS rn
+  FROM indicator_raw) WHERE rn = 1
+"""
+
+NORMALIZE_REGISTRY_TEXT_SQL = """
+SELECT DISTINCT product_name, category,
+       trim(regexp_replace(product_name, '[\\s\\x{3000}]+', ' ', 'g')) AS product_name_norm,
+       trim(regexp_replace(category, '[\\s\\x{3000}]+', ' ', 'g')) AS category_norm
+FROM product_raw
+"""

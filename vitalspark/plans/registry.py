@@ -255,3 +255,69 @@ def union_registry_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     for rank, fn in enumerate(parts, start=1):
         out = out.unionByName(fn(spark, tables_dir).withColumn("source_rank", F.lit(rank)), allowMissingColumns=True)
     return out.select("industry_id", "product_name", "approval_date", "source_rank")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+SOURCE_MANIFEST_SQL = "SELECT record_id, source, fetched_at, sha256(payload) AS sha256 FROM registry_payloads"
+
+_PARSED = "json_valid(payload) AND starts_with(trim(payload), '{') AND ends_with(trim(payload), '}')"
+
+CLASSIFY_TRIALS_SQL = f"""
+WITH t AS (SELECT record_id, list_transform(CAST(coalesce(json_extract(payload, '$.protocolSection.designModule.phases'), '[]') AS VARCHAR[]),
+                                       lambda x: upper(x)) AS ph
+           FROM registry_payloads WHERE source = 'trial' AND {_PARSED})
+SELECT record_id, CASE WHEN list_contains(ph, 'PHASE4') THEN '四期临床' WHEN list_contains(ph, 'PHASE3') THEN '三期临床'
+  WHEN list_contains(ph, 'PHASE2') THEN '二期临床' WHEN list_contains(ph, 'PHASE1') OR list_contains(ph, 'EARLY_PHASE1') THEN '一期临床'
+  ELSE '未分期研发' END AS trial_class FROM t
+"""
+
+CLASSIFY_LISTINGS_SQL = f"""
+WITH t AS (SELECT record_id, upper(coalesce(json_extract_string(payload, '$.product_type'), '')) AS u
+           FROM registry_payloads WHERE source = 'listing' AND {_PARSED})
+SELECT record_id, CASE WHEN contains(u, 'BULK') OR contains(u, 'INGREDIENT') THEN '原料药制造'
+  WHEN contains(u, 'BIOLOG') OR contains(u, 'VACCINE') OR contains(u, 'PLASMA') THEN '生物制品制造'
+  WHEN contains(u, 'OTC') THEN '非处方药制造' WHEN contains(u, 'PRESCRIPTION') THEN '处方药制造' ELSE '其他药品制造' END AS listing_class
+FROM t
+"""
+
+CLASSIFY_DRUGS_SQL = f"""
+WITH t AS (SELECT record_id, upper(trim(regexp_replace(coalesce(json_extract_string(payload, '$.application_number'), ''), '\\s+', ' ', 'g'))) AS a
+           FROM registry_payloads WHERE source = 'drug' AND {_PARSED})
+SELECT record_id, CASE WHEN starts_with(a, 'ANDA') THEN '获批仿制药' WHEN starts_with(a, 'NDA') THEN '获批新药'
+  WHEN starts_with(a, 'BLA') THEN '获批生物制品' ELSE '获批其他药品' END AS drug_class FROM t
+"""
+
+HARMONIZE_STATUS_SQL = f"""
+WITH t AS (SELECT record_id, source, lower(coalesce(json_extract_string(payload, '$.decision_description'), '')) AS d,
+                  upper(coalesce(json_extract_string(payload, '$.protocolSection.statusModule.overallStatus'), '')) AS s
+           FROM registry_payloads WHERE source IN ('device', 'trial') AND {_PARSED})
+SELECT record_id, CASE WHEN source = 'device' THEN CASE
+    WHEN contains(d, 'not substantially equivalent') THEN '未通过' WHEN contains(d, 'substantially equivalent') THEN '有效'
+    WHEN contains(d, 'withdraw') THEN '已撤回' WHEN contains(d, 'delete') OR contains(d, 'rescind') THEN '已撤销' ELSE '其他' END
+  ELSE CASE s WHEN 'NOT_YET_RECRUITING' THEN '尚未招募' WHEN 'RECRUITING' THEN '招募中' WHEN 'ENROLLING_BY_INVITATION' THEN '邀请招募'
+    WHEN 'ACTIVE_NOT_RECRUITING' THEN '进行中（不再招募）' WHEN 'SUSPENDED' THEN '已暂停' WHEN 'TERMINATED' THEN '已终止'
+    WHEN 'COMPLETED' THEN '已完成' WHEN 'WITHDRAWN' THEN '已撤回' ELSE '状态未知' END END AS status
+FROM t
+"""
+
+KEEP_FIRST_COMPLETE_SQL = f"""
+WITH t AS (SELECT record_id, fetched_at, upper(json_extract_string(payload, '$.k_number')) AS id,
+             (regexp_matches(coalesce(json_extract_string(payload, '$.k_number'), ''), '[^\\s]')
+              AND regexp_matches(coalesce(json_extract_string(payload, '$.device_name'), ''), '[^\\s]')
+              AND regexp_matches(coalesce(json_extract_string(payload, '$.decision_date'), ''), '[^\\s]')) AS complete
+           FROM registry_payloads WHERE source = 'device' AND {_PARSED}),
+f AS (SELECT id, min((fetched_at, record_id)) AS first FROM t WHERE id IS NOT NULL AND complete GROUP BY id)
+SELECT t.record_id, t.id AS device_id, CASE WHEN t.id IS NULL OR f.first IS NULL THEN 'dropped'
+  WHEN (t.fetched_at, t.record_id) = f.first THEN 'kept' WHEN (t.fetched_at, t.record_id) > f.first THEN 'duplicate'
+  ELSE 'dropped' END AS disposition
+FROM t LEFT JOIN f ON t.id = f.id
+"""
+
+READ_REGISTRY_RECORDS_SQL = f"""
+SELECT record_id, source, coalesce({_PARSED}, false) AS parsed,
+  CASE WHEN {_PARSED} THEN CASE source WHEN 'device' THEN json_extract_string(payload, '$.k_number')
+    WHEN 'drug' THEN json_extract_string(payload, '$.application_number') WHEN 'listing' THEN json_extract_string(payload, '$.product_ndc')
+    WHEN 'trial' THEN json_extract_string(payload, '$.protocolSection.identificationModule.nctId') END END AS main_id
+FROM registry_payloads
+"""

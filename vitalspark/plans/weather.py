@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.functions.dates import iso_date_or_month, month_key, quarter_key
-from vitalspark.functions.numbers import finite_or_null
+from vitalspark.functions.numbers import finite_or_null, round_half_even
 from vitalspark.operators.dedup import least_row_per_key
 from vitalspark.plans import warehouse
 from vitalspark.plans.layers import write_layer, write_report
@@ -31,24 +31,43 @@ def hourly(spark: SparkSession, tables_dir: str, columns: list[str] | None = Non
 # --------------------------------------------------------------------------- operators
 
 
+def measure_order() -> list:
+    """Tie-break among revisions with the same arrival: greatest temperature, then humidity,
+    precipitation and wind speed, NULL and NaN lowest."""
+    keys = []
+    for c in MEASURES:
+        v = F.col(c)
+        valid = v.isNotNull() & ~F.isnan(v)
+        keys += [valid, F.when(valid, v)]
+    return keys
+
+
 def latest_readings(df: DataFrame) -> DataFrame:
     """One row per (station, hour): the latest arrival; among equal arrivals the greatest valid
-    temperature (NULL and NaN lowest)."""
-    t = F.col("temperature")
-    valid = t.isNotNull() & ~F.isnan(t)
-    order = F.struct(F.col("retrieved_at"), valid, F.when(valid, t))
+    temperature (NULL and NaN lowest), then the other measures the same way."""
+    order = F.struct(F.col("retrieved_at"), *measure_order())
     payload = F.struct(*[F.col(c) for c in df.columns])
     return (df.groupBy("representative_station", "record_time").agg(F.max_by(payload, order).alias("_r"))
             .select("_r.*"))
 
 
+EXACT = "decimal(24,6)"
+
+
+def exact(c) -> F.Column:
+    """Finite readings as exact decimals, so means are rounded half-even on their true value."""
+    return finite_or_null(c).cast(EXACT)
+
+
 def monthly_aggregates() -> list:
-    """Monthly measures over finite values only, half-even rounding; no valid value gives NULL."""
+    """Monthly measures over finite values only; no valid value gives NULL.  Means are taken
+    in exact decimal arithmetic (independent of summation order across tasks), then rounded half
+    to even; totals are rounded half to even as exact decimals."""
     return [
-        F.bround(F.avg(finite_or_null("temperature")), 1).alias("avg_temperature"),
-        F.bround(F.avg(finite_or_null("humidity")), 1).alias("avg_humidity"),
-        F.bround(F.sum(finite_or_null("precipitation")), 1).alias("total_precipitation"),
-        F.bround(F.avg(finite_or_null("wind_speed")), 2).alias("avg_wind_speed"),
+        round_half_even(F.avg(exact("temperature")), 1).alias("avg_temperature"),
+        round_half_even(F.avg(exact("humidity")), 1).alias("avg_humidity"),
+        F.bround(F.sum(exact("precipitation")), 1).cast("double").alias("total_precipitation"),
+        round_half_even(F.avg(exact("wind_speed")), 2).alias("avg_wind_speed"),
         F.count(F.lit(1)).alias("hour_rows"),
     ]
 
@@ -234,3 +253,55 @@ def weather_incremental_warehouse(spark: SparkSession, tables_dir: str, root: st
     for y in years:
         store.add_batch(raw.filter(year == y), f"year-{y or 'none'}")
     return store.summary().select("record_quarter", "region", "avg_temperature", "record_days")
+
+
+# --------------------------------------------------------------------------- reference SQL (DuckDB)
+
+_FIN = "CASE WHEN isfinite({c}) THEN {c} END"
+_DEC = "CAST(CASE WHEN isfinite({c}) THEN {c} END AS DECIMAL(24, 6))"
+
+_TIE = ", ".join(f"({c} IS NOT NULL AND NOT isnan({c})) DESC, CASE WHEN NOT isnan({c}) THEN {c} END DESC NULLS LAST"
+                 for c in MEASURES)
+HOURLY_LATEST_READING_SQL = f"""
+SELECT representative_station, record_time, region, temperature, humidity, precipitation, wind_speed, retrieved_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY representative_station, record_time ORDER BY retrieved_at DESC, {_TIE}) AS rn
+  FROM weather_hourly) WHERE rn = 1
+"""
+
+WEATHER_COLLECT_MONTHLY_SQL = f"""
+SELECT region, strftime(record_time, '%Y-%m') AS month,
+       round_even(CAST(avg({_DEC.format(c='temperature')}) AS DOUBLE), 1) AS avg_temperature,
+       round_even(CAST(avg({_DEC.format(c='humidity')}) AS DOUBLE), 1) AS avg_humidity,
+       CAST(round_even(sum({_DEC.format(c='precipitation')}), 1) AS DOUBLE) AS total_precipitation,
+       round_even(CAST(avg({_DEC.format(c='wind_speed')}) AS DOUBLE), 2) AS avg_wind_speed,
+       count(*) AS hour_rows
+FROM weather_hourly GROUP BY 1, 2
+"""
+
+WEATHER_QUALITY_REPORT_SQL = """
+SELECT region, count(*) AS rows,
+       count(*) - count(DISTINCT (representative_station, record_time)) AS duplicate_hours,
+       count(*) FILTER (WHERE coalesce(
+          temperature IS NULL OR humidity IS NULL OR precipitation IS NULL OR wind_speed IS NULL
+          OR NOT isfinite(temperature) OR NOT isfinite(humidity) OR NOT isfinite(precipitation) OR NOT isfinite(wind_speed)
+          OR temperature < -50 OR temperature > 50 OR humidity < 0 OR humidity > 100
+          OR precipitation < 0 OR wind_speed < 0, true)) AS invalid,
+       count(DISTINCT strftime(record_time, '%Y-%m')) AS months
+FROM weather_hourly GROUP BY region
+"""
+
+NULL_NON_FINITE_SQL = f"""
+SELECT record_time, representative_station, {_FIN.format(c='temperature')} AS temperature,
+       {_FIN.format(c='humidity')} AS humidity, {_FIN.format(c='precipitation')} AS precipitation,
+       {_FIN.format(c='wind_speed')} AS wind_speed
+FROM weather_hourly
+"""
+
+ADD_PERIOD_KEYS_SQL = """
+WITH d AS (SELECT DISTINCT record_date, trim(record_date) AS t FROM weather_raw),
+p AS (SELECT record_date, CASE WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(t, '%Y-%m-%d')::DATE
+                                WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}$') THEN try_strptime(t || '-01', '%Y-%m-%d')::DATE END AS day
+      FROM d)
+SELECT record_date, strftime(day, '%Y-%m') AS month, CAST(year(day) AS VARCHAR) || '-Q' || CAST(quarter(day) AS VARCHAR) AS quarter
+FROM p WHERE day IS NOT NULL
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalspark.functions.dates import month_key
-from vitalspark.functions.numbers import finite_or_null
+from vitalspark.functions.numbers import finite_or_null, round_half_even
+from vitalspark.plans.weather import EXACT
 from vitalspark.streaming.sinks import merge_extreme
 
 HOURLY_SCHEMA = T.StructType([
@@ -34,7 +35,7 @@ def monthly_state(stream: DataFrame) -> DataFrame:
     counts however late it arrives, and the state holds one row per region-month."""
     aggs = []
     for c in MEASURES:
-        v = finite_or_null(c)
+        v = finite_or_null(c).cast(EXACT)
         aggs += [F.sum(v).alias(f"sum_{c}"), F.count(v).alias(f"n_{c}")]
     aggs.append(F.count(F.lit(1)).alias("hour_rows"))
     return stream.groupBy("region", month_key("record_time").alias("month")).agg(*aggs)
@@ -42,11 +43,12 @@ def monthly_state(stream: DataFrame) -> DataFrame:
 
 def finish_monthly(state: DataFrame) -> DataFrame:
     def mean(c, digits):
-        return F.bround(F.when(F.col(f"n_{c}") > 0, F.col(f"sum_{c}") / F.col(f"n_{c}")), digits)
+        avg = F.col(f"sum_{c}").cast("decimal(38,6)") / F.col(f"n_{c}").cast("decimal(20,0)")
+        return round_half_even(F.when(F.col(f"n_{c}") > 0, avg), digits)
 
     return state.select(
         "region", "month", mean("temperature", 1).alias("avg_temperature"), mean("humidity", 1).alias("avg_humidity"),
-        F.bround(F.when(F.col("n_precipitation") > 0, F.col("sum_precipitation")), 1).alias("total_precipitation"),
+        F.bround(F.when(F.col("n_precipitation") > 0, F.col("sum_precipitation")), 1).cast("double").alias("total_precipitation"),
         mean("wind_speed", 2).alias("avg_wind_speed"), F.col("hour_rows"))
 
 
