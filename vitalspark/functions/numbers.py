@@ -68,7 +68,7 @@ def finite_or_null(c) -> Column:
 
 
 def round_half_even(c, digits: int) -> Column:
-    """Half-to-even rounding of a double at its binary value (``rint(x * 10^d) / 10^d``), the
-    rule of Python's ``round`` and of SQL engines' ``round_even`` on doubles."""
+    """Half-to-even rounding of a double as ``rint(x * 10^d) / 10^d`` in double arithmetic, the
+    rule SQL engines apply for ``round_even`` on doubles (2.675 -> 2.68, 2.175 -> 2.17)."""
     scale = float(10 ** digits)
     return F.rint(_col(c).cast("double") * F.lit(scale)) / F.lit(scale)

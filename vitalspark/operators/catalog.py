@@ -74,14 +74,15 @@ def change_fingerprint(changes: DataFrame) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in others])), 256)
 
 
-def incremental_apply(snapshot: DataFrame, versions: DataFrame, seen: DataFrame,
+def incremental_apply(base: DataFrame, snapshot: DataFrame, versions: DataFrame, seen: DataFrame,
                       batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply one batch of changes to a snapshot.
+    """Apply one batch of changes so that the result always equals :func:`merge_changes` of the
+    base catalogue and every change seen so far.
 
-    ``versions`` holds, per resource_id, the (changed_at, change_id, op) last applied (deletes
-    included), so a late older change never overwrites a newer one.  ``seen`` maps change
-    fingerprints to their first change_id, so a redelivered change keeps its original id and is
-    ignored.  Returns the new snapshot, versions and seen tables."""
+    ``versions`` holds, per resource_id, the (changed_at, change_id, op) of the latest change
+    applied (deletes included), so a late older change never overwrites a newer one.  ``seen``
+    maps change fingerprints to their first change_id, so a redelivered change keeps its original
+    id.  Only resources whose latest change moves are recomputed, each from its base row."""
     fp = batch.withColumn("_fp", change_fingerprint(batch))
     first_id = fp.groupBy("_fp").agg(F.min("change_id").alias("_batch_first"))
     known = seen.select(F.col("fp").alias("_fp"), F.col("change_id").alias("_seen_id"))
@@ -94,7 +95,9 @@ def incremental_apply(snapshot: DataFrame, versions: DataFrame, seen: DataFrame,
     newer = (latest.join(prev, "resource_id", "left")
              .filter(F.col("_v").isNull() | (F.struct("changed_at", "change_id") > F.col("_v")))
              .drop("_v"))
-    new_snapshot = apply_latest(snapshot, newer)
-    new_versions = (versions.join(newer.select("resource_id"), "resource_id", "left_anti")
+    touched = newer.select("resource_id")
+    recomputed = apply_latest(base.join(touched, "resource_id", "left_semi"), newer)
+    new_snapshot = snapshot.join(touched, "resource_id", "left_anti").unionByName(recomputed.select(*snapshot.columns))
+    new_versions = (versions.join(touched, "resource_id", "left_anti")
                     .unionByName(newer.select("resource_id", "changed_at", "change_id", "op")))
     return new_snapshot, new_versions, new_seen

@@ -103,7 +103,8 @@ def catalog_delete(spark: SparkSession, tables_dir: str, protected: list | None
 
 class CatalogStore:
     """A versioned catalogue: ``snapshot/vN``, ``versions/vN`` and ``seen/vN`` folders plus an
-    append-only ``commits`` table naming the applied batches.  A batch is committed after its
+    append-only ``commits`` table naming the applied batches.  Version 0 is the base catalogue;
+    every later version equals the base merged with all changes applied so far.  A batch is committed after its
     version is fully written, so a stopped run resumes from the last commit and a batch is
     never applied twice.  Old versions are left intact."""
 
@@ -157,7 +158,8 @@ class CatalogStore:
         snap = self.snapshot(v)
         versions = self.spark.read.parquet(self._path("versions", f"v{v}"))
         seen = self.spark.read.parquet(self._path("seen", f"v{v}"))
-        new_snap, new_versions, new_seen = ops.incremental_apply(snap, versions, seen, batch)
+        base = self.snapshot(0)
+        new_snap, new_versions, new_seen = ops.incremental_apply(base, snap, versions, seen, batch)
         nv = v + 1
         new_snap.write.mode("overwrite").parquet(self._path("snapshot", f"v{nv}"))
         new_versions.write.mode("overwrite").parquet(self._path("versions", f"v{nv}"))
