@@ -9,6 +9,7 @@ ORACLES = {
     "weather_warehouse": (warehouse.weather_warehouse, warehouse.WEATHER_SUMMARY_SQL),
     "contents_warehouse": (warehouse.contents_warehouse, warehouse.CONTENTS_SUMMARY_SQL),
     "distinct_weather_rows": (warehouse.distinct_weather_rows, warehouse.DISTINCT_WEATHER_SQL),
+    "health_stat_distinct_rows": (warehouse.health_stat_distinct_rows, warehouse.HEALTH_STAT_DISTINCT_SQL),
     "institution_by_region": (dashboard.institution_by_region, dashboard.INSTITUTION_BY_REGION_SQL),
     "medical_resources_chart": (dashboard.medical_resources_chart, dashboard.MEDICAL_RESOURCES_CHART_SQL),
     "institution_type": (dashboard.institution_type, dashboard.INSTITUTION_TYPE_SQL),

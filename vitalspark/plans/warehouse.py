@@ -215,6 +215,82 @@ def contents_layers(spark: SparkSession, tables_dir: str):
     return raw, cleaned, summarize_contents(cleaned)
 
 
+# --------------------------------------------------------------------------- table-style rules
+# The warehouse's SQL scripts clean with stricter, whole-row rules than the keyed jobs above:
+# any missing key field drops the row, values must convert, and only exact repeats (after
+# conversion) are removed.
+
+
+def medical_distinct(raw: DataFrame, first_year: int = 2014, last_year: int = 2023) -> DataFrame:
+    """Medical rows with id, year and province all present (any NULL drops the row), typed."""
+    return clean_medical(raw.filter(all_present(["record_id", "year", "province"])), first_year, last_year)
+
+
+def medical_strict(raw: DataFrame, first_year: int = 2014, last_year: int = 2023) -> DataFrame:
+    """Province, year and the four summary measures present and numeric; one row per
+    (province, year), the least raw row as text."""
+    measures = ["medical_health_institutions", "medical_health_beds", "licensed_assistant_physicians", "registered_nurses"]
+    year = try_cast(strip_ws(F.col("year")), "int")
+    kept = raw.filter(all_present(["province", "year"]) & year.between(first_year, last_year))
+    for m in measures:
+        kept = kept.filter(to_long(m).isNotNull())
+    return clean_medical(least_row_per_key(kept, ["province", year.alias("y")], MEDICAL_COLUMNS), first_year, last_year)
+
+
+def health_stats_distinct(raw: DataFrame, first_year: int = 1990, last_year: int = 2025) -> DataFrame:
+    """Indicator rows with all key fields present, a year in range and a numeric value; exact
+    repeats after conversion removed."""
+    year = try_cast(strip_ws(F.col("year")), "int")
+    kept = (raw.filter(all_present(["year", "category", "indicator_name", "indicator_value"]))
+            .filter(year.between(first_year, last_year)).filter(to_double("indicator_value").isNotNull()))
+    return kept.select(year.alias("year"), "category", "indicator_name", to_double("indicator_value").alias("indicator_value"),
+                       "unit", "source_url", "retrieved_date").distinct()
+
+
+def industry_distinct(raw: DataFrame) -> DataFrame:
+    approval = iso_date_or_month(F.col("approval_date"))
+    kept = (raw.filter(all_present(["industry_id", "industry_type", "product_name", "category", "approval_date", "status"]))
+            .filter(F.col("industry_type").isin(INDUSTRY_TYPES)).filter(approval.isNotNull()))
+    return kept.select(*[approval.alias(c) if c == "approval_date" else F.col(c) for c in PRODUCT_COLUMNS]).distinct()
+
+
+def contents_distinct(raw: DataFrame) -> DataFrame:
+    day = iso_date_or_month(F.col("publish_date"))
+    kept = (raw.select(*CONTENT_COLUMNS).filter(all_present(CONTENT_COLUMNS))
+            .filter(F.col("content_type").isin(CONTENT_TYPES)).filter(F.col("status") == "published").filter(day.isNotNull()))
+    return kept.select(*[day.alias(c) if c == "publish_date" else F.col(c) for c in CONTENT_COLUMNS]).distinct()
+
+
+def medical_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned medical rows under the table rule: any missing id, year or province drops the row."""
+    return medical_distinct(read_raw_table(spark, tables_dir, "medical_raw"))
+
+
+def medical_strict_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned medical panel as documented: one row per province and year with numeric measures."""
+    return medical_strict(read_raw_table(spark, tables_dir, "medical_raw"))
+
+
+def health_stat_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned indicators under the table rule (non-numeric values dropped, exact repeats removed)."""
+    return health_stats_distinct(read_raw_table(spark, tables_dir, "indicator_raw"))
+
+
+def industry_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned products under the table rule (same key, different payload gives several rows)."""
+    return industry_distinct(read_raw_table(spark, tables_dir, "product_raw"))
+
+
+def contents_distinct_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned articles under the table rule (exact repeats removed, no keyed survivor)."""
+    return contents_distinct(read_raw_table(spark, tables_dir, "articles_raw"))
+
+
+def contents_monthly_extended(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly article summary with first and last publication date and distinct publishing days."""
+    return summarize_contents(contents_layers(spark, tables_dir)[1], extended=True)
+
+
 # --------------------------------------------------------------------------- jobs
 
 LAYERS = {
@@ -380,6 +456,20 @@ FROM ({WEATHER_VALID_SQL}) v
 WHERE day IS NOT NULL AND t IS NOT NULL AND h IS NOT NULL AND p IS NOT NULL AND w IS NOT NULL
 """
 
+MEDICAL_DISTINCT_COUNT_SQL = """
+SELECT province, TRY_CAST(trim(year) AS INTEGER) AS year, count(*) AS n FROM medical_raw
+WHERE record_id IS NOT NULL AND year IS NOT NULL AND province IS NOT NULL
+  AND TRY_CAST(trim(year) AS INTEGER) BETWEEN 2014 AND 2023 GROUP BY 1, 2
+"""
+
+HEALTH_STAT_DISTINCT_SQL = """
+SELECT DISTINCT CAST(trim(year) AS INTEGER) AS year, category, indicator_name,
+       TRY_CAST(trim(indicator_value) AS DOUBLE) AS indicator_value, unit, source_url, retrieved_date
+FROM indicator_raw
+WHERE year IS NOT NULL AND category IS NOT NULL AND indicator_name IS NOT NULL AND indicator_value IS NOT NULL
+  AND TRY_CAST(trim(year) AS INTEGER) BETWEEN 1990 AND 2025 AND TRY_CAST(trim(indicator_value) AS DOUBLE) IS NOT NULL
+"""
+
 CONTENTS_SUMMARY_SQL = f"""
 WITH k AS (
   SELECT content_id, content_type, title, category, publish_date, source, source_url, status,
