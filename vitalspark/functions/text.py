@@ -96,3 +96,25 @@ def join_nonempty(sep: str, *cols) -> Column:
     """Join the non-NULL, non-empty values with ``sep``."""
     parts = F.array(*[_col(c) for c in cols])
     return F.array_join(F.filter(parts, lambda x: x.isNotNull() & (x != "")), sep)
+
+
+def nfkc_fields(df, fields: dict, into: str = "_nfkc"):
+    """Add struct column ``into`` holding the NFKC form of each named expression, computed by one
+    vectorised Python call per batch (instead of one call per field)."""
+    names = list(fields)
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+
+    def fold(v):
+        return None if v is None else unicodedata.normalize("NFKC", v)
+
+    @F.pandas_udf(schema)
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({n: pdf[n].map(fold) for n in names})
+
+    return df.withColumn(into, run(F.struct(*[(_col(c)).cast("string").alias(n) for n, c in fields.items()])))
+
+
+def tidy(c, null_as_empty: bool = True) -> Column:
+    """Collapse white space and trim an already NFKC-normalised value."""
+    out = strip_ws(collapse_ws(_col(c)))
+    return F.coalesce(out, F.lit("")) if null_as_empty else out

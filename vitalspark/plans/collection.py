@@ -18,7 +18,7 @@ from vitalspark.operators.profile import value_distribution
 from vitalspark.plans import registry as R
 from vitalspark.plans.articles import TYPES, display_order
 from vitalspark.plans.layers import write_layer
-from vitalspark.session import job_path
+from vitalspark.session import cut_lineage, job_path
 from vitalspark.sources.raw import COLLECTED_CONTENT_COLUMNS
 from vitalspark.sources.raw import register_raw_tables as register
 from vitalspark.tables import load
@@ -118,7 +118,8 @@ def content_report(annotated: DataFrame) -> DataFrame:
 def article_collection_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collected articles -> clean, deduplicated, numbered records (written) plus a quality
     report (written beside them)."""
-    annotated = annotate_articles(load(spark, tables_dir, "articles_raw"))
+    # Both outputs come from one annotated pass, materialised once.
+    annotated = cut_lineage(annotate_articles(load(spark, tables_dir, "articles_raw")))
     out = write_layer(clean_collection(annotated), job_path(spark, "articles", "clean"))
     write_layer(content_report(annotated), job_path(spark, "articles", "quality_report"))
     return out
@@ -145,7 +146,8 @@ def harmonized_registry(spark: SparkSession, tables_dir: str, as_of: _dt.date |
     if quotas:
         taken = R.take_quota(spark, tables_dir, quotas).select("record_id")
         recs = recs.join(taken, "record_id", "left_semi")
-    meta = recs.select("record_id", "source", "fetched_at", "rec")
+    # Four source branches read the parsed records: parse once and materialise.
+    meta = cut_lineage(recs.select("record_id", "source", "fetched_at", "rec"))
     dev = R.devices(meta.filter(F.col("source") == "device"), as_of).withColumn("source", F.lit("device"))
     dev = dev.withColumn("class", C.device_group("category")).withColumn("status_h", C.device_status("status"))
     drg = R.drugs(meta.filter(F.col("source") == "drug"), as_of).drop("position").withColumn("source", F.lit("drug"))
@@ -166,7 +168,7 @@ def harmonized_registry(spark: SparkSession, tables_dir: str, as_of: _dt.date |
 def registry_harmonize(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """One harmonised product registry from the four sources (kept records, sorted by type,
     date, id), written with its quality report."""
-    all_rows = harmonized_registry(spark, tables_dir, as_of)
+    all_rows = cut_lineage(harmonized_registry(spark, tables_dir, as_of))
     kept = all_rows.filter(F.col("disposition") == "kept").select(
         "industry_id", "industry_type", "product_name", F.col("class").alias("category"),
         F.coalesce("registrant_region", F.lit(R.UNDISCLOSED)).alias("registrant_region"), "approval_date",
@@ -202,7 +204,7 @@ def industry_report(spark: SparkSession, tables_dir: str, rows: DataFrame) -> Da
 
 def industry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry quality report over the harmonised records."""
-    return industry_report(spark, tables_dir, harmonized_registry(spark, tables_dir))
+    return industry_report(spark, tables_dir, cut_lineage(harmonized_registry(spark, tables_dir)))
 
 
 # --------------------------------------------------------------------------- classifier

@@ -16,7 +16,7 @@ from vitalspark.functions.numbers import DECIMAL, parse_number
 from vitalspark.functions.text import clean_text, clean_title, collapse_ws, strip_ws, truncate
 from vitalspark.functions.urls import is_article_url, resolve_link, url_host, url_path
 from vitalspark.operators.dedup import first_per_key
-from vitalspark.session import cut_lineage
+from vitalspark.session import cut_lineage, spread
 from vitalspark.tables import load
 
 # Meta names that carry a publication time, in priority order.
@@ -43,7 +43,7 @@ def parsed_pages(spark: SparkSession, tables_dir: str, ok_only: bool = True) ->
     df = pages(spark, tables_dir)
     if ok_only:
         df = df.filter(F.col("http_status") == 200)
-    return parse_pages(df)
+    return parse_pages(spread(df))
 
 
 # --------------------------------------------------------------------------- element selection
@@ -300,7 +300,7 @@ def build_article_records(spark: SparkSession, tables_dir: str, min_title: int =
     """Article records: link titles from listing (home) pages joined with date, publisher and
     summary of the detail pages; a link without a fetched detail page still gives a row, and the
     site name stands in for a missing publisher."""
-    parsed = parsed_pages(spark, tables_dir)
+    parsed = cut_lineage(parsed_pages(spark, tables_dir))
     listing = parsed.filter(url_path("url") == "/")
     links = page_links(listing).withColumn("title", clean_title("title"))
     links = (links.filter(F.length("title") >= min_title).filter(F.col("title") != F.col("site"))

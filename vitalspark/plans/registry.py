@@ -11,9 +11,9 @@ from pyspark.sql.window import Window
 
 from vitalspark.functions import classify as C
 from vitalspark.functions.dates import normalize_date
-from vitalspark.functions.text import has_text, join_nonempty, normalize_text
+from vitalspark.functions.text import has_text, join_nonempty, nfkc_fields, normalize_text, tidy
 from vitalspark.plans.layers import write_layer, write_report
-from vitalspark.session import fresh_path, job_path
+from vitalspark.session import fresh_path, job_path, spread
 from vitalspark.sources.raw import read_raw_table
 from vitalspark.sources.registry import main_id, parse_payloads
 from vitalspark.tables import load
@@ -27,7 +27,7 @@ def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parsed_records(spark: SparkSession, tables_dir: str, source: str | None = None) -> DataFrame:
-    df = parse_payloads(payloads(spark, tables_dir))
+    df = parse_payloads(spread(payloads(spark, tables_dir)))
     if source:
         df = df.filter(F.col("source") == source)
     return df.filter("parsed")
@@ -64,60 +64,79 @@ def source_manifest(spark: SparkSession, tables_dir: str, path: str | None = Non
 # --------------------------------------------------------------------------- flatten
 
 
+DEVICE_FIELDS = ["k_number", "device_name", "advisory_committee_description", "product_code", "country_code", "state",
+                 "city", "decision_date", "decision_description"]
+
+
 def devices(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
-    """Device clearance records -> registry rows."""
-    specialty = F.when(_norm("rec.advisory_committee_description") != "", _norm("rec.advisory_committee_description")).otherwise("Unknown")
-    code = _norm("rec.product_code")
-    region = join_nonempty(" / ", _norm("rec.country_code"), _norm("rec.state"), _norm("rec.city"))
-    status = _norm("rec.decision_description")
-    return records.select(
+    """Device clearance records -> registry rows (text fields NFKC-normalised, missing empty)."""
+    df = nfkc_fields(records, {f: F.col(f"rec.{f}") for f in DEVICE_FIELDS})
+
+    def n(f):
+        return tidy(F.col(f"_nfkc.{f}"))
+
+    specialty = F.when(n("advisory_committee_description") != "", n("advisory_committee_description")).otherwise("Unknown")
+    code = n("product_code")
+    region = join_nonempty(" / ", n("country_code"), n("state"), n("city"))
+    status = n("decision_description")
+    return df.select(
         "record_id",
-        F.concat(F.lit("DEV-"), _norm("rec.k_number")).alias("industry_id"),
-        _norm("rec.device_name").alias("product_name"),
+        F.concat(F.lit("DEV-"), n("k_number")).alias("industry_id"),
+        n("device_name").alias("product_name"),
         F.when(code != "", F.concat(specialty, F.lit(" ("), code, F.lit(")"))).otherwise(specialty).alias("category"),
         F.when(region != "", region).otherwise(UNDISCLOSED).alias("registrant_region"),
-        _day_text(normalize_date(_norm("rec.decision_date"), as_of)).alias("approval_date"),
+        _day_text(normalize_date(n("decision_date"), as_of)).alias("approval_date"),
         F.when(status != "", status).otherwise("Unknown").alias("status"))
 
 
 def drugs(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
     """Drug application records -> one registry row per product, dated by the earliest valid
     approval (AP) submission; no application or no such date gives no rows."""
-    app = F.upper(_norm("rec.application_number"))
     subs = F.coalesce(F.col("rec.submissions"), F.array())
     approved = F.filter(subs, lambda s: F.upper(F.coalesce(s["submission_status"], F.lit(""))) == "AP")
     days = F.filter(F.transform(approved, lambda sub: normalize_date(sub["submission_status_date"], as_of)),
                     lambda d: d.isNotNull())
-    first = (records.withColumn("_app", app).withColumn("_approval", F.array_min(days))
-             .filter(F.col("_approval").isNotNull() & (F.col("_app") != "")))
-    prods = first.select("record_id", "_app", "_approval",
+    first = records.withColumn("_approval", F.array_min(days)).filter(F.col("_approval").isNotNull())
+    prods = first.select("record_id", "_approval", F.col("rec.application_number").alias("_app_raw"),
                          F.posexplode(F.coalesce(F.col("rec.products"), F.array())).alias("position", "p"))
-    number = normalize_text(F.col("p.product_number"), null_as_empty=True)
-    brand = normalize_text(F.col("p.brand_name"), null_as_empty=True)
-    ingredient = normalize_text(F.get(F.col("p.active_ingredients"), 0)["name"], null_as_empty=True)
-    status = normalize_text(F.col("p.marketing_status"), null_as_empty=True)
-    return prods.select(
+    prods = nfkc_fields(prods, {"app": F.col("_app_raw"), "number": F.col("p.product_number"), "brand": F.col("p.brand_name"),
+                                "ingredient": F.get(F.col("p.active_ingredients"), 0)["name"], "dosage": F.col("p.dosage_form"),
+                                "route": F.col("p.route"), "status": F.col("p.marketing_status")})
+
+    def n(f):
+        return tidy(F.col(f"_nfkc.{f}"))
+
+    app = F.upper(n("app"))
+    number, brand, status = n("number"), n("brand"), n("status")
+    return prods.filter(app != "").select(
         "record_id", F.col("position").cast("int"),
-        F.concat(F.lit("DRUG-"), F.col("_app"), F.lit("-"), F.when(number != "", number).otherwise("001")).alias("industry_id"),
-        F.when(brand != "", brand).otherwise(ingredient).alias("product_name"),
-        join_nonempty(" / ", F.col("_app"), normalize_text(F.col("p.dosage_form"), True),
-                      normalize_text(F.col("p.route"), True)).alias("category"),
+        F.concat(F.lit("DRUG-"), app, F.lit("-"), F.when(number != "", number).otherwise("001")).alias("industry_id"),
+        F.when(brand != "", brand).otherwise(n("ingredient")).alias("product_name"),
+        join_nonempty(" / ", app, n("dosage"), n("route")).alias("category"),
         F.date_format("_approval", "yyyy-MM-dd").alias("approval_date"),
         F.when(status != "", status).otherwise("Unknown").alias("status"))
 
 
+LISTING_FIELDS = ["product_ndc", "product_type", "marketing_category", "brand_name", "generic_name",
+                  "marketing_start_date", "listing_expiration_date"]
+
+
 def listings(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
     """Drug listing records -> registry rows with validity as of ``as_of``."""
     as_of = as_of or _dt.date.today()
-    brand, generic = _norm("rec.brand_name"), _norm("rec.generic_name")
-    ptype = _norm("rec.product_type")
-    expiry = normalize_date(_norm("rec.listing_expiration_date"), as_of)
-    return records.select(
+    df = nfkc_fields(records, {f: F.col(f"rec.{f}") for f in LISTING_FIELDS})
+
+    def n(f):
+        return tidy(F.col(f"_nfkc.{f}"))
+
+    brand, generic, ptype = n("brand_name"), n("generic_name"), n("product_type")
+    expiry = normalize_date(n("listing_expiration_date"), as_of)
+    return df.select(
         "record_id",
-        F.concat(F.lit("MFG-"), _norm("rec.product_ndc")).alias("industry_id"),
+        F.concat(F.lit("MFG-"), n("product_ndc")).alias("industry_id"),
         F.when(brand != "", brand).otherwise(generic).alias("product_name"),
-        join_nonempty(" / ", F.when(ptype != "", ptype).otherwise("Unknown"), _norm("rec.marketing_category")).alias("category"),
-        _day_text(normalize_date(_norm("rec.marketing_start_date"), as_of)).alias("approval_date"),
+        join_nonempty(" / ", F.when(ptype != "", ptype).otherwise("Unknown"), n("marketing_category")).alias("category"),
+        _day_text(normalize_date(n("marketing_start_date"), as_of)).alias("approval_date"),
         F.when(expiry >= F.lit(as_of), F.concat(F.lit("有效至 "), F.date_format(expiry, "yyyy-MM-dd")))
         .otherwise("目录已过期").alias("status"))
 
@@ -176,8 +195,8 @@ def classify_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def classify_drugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drug applications classed generic / new drug / biologic / other by number prefix."""
-    recs = parsed_records(spark, tables_dir, "drug")
-    return recs.select("record_id", C.drug_class(F.upper(_norm("rec.application_number"))).alias("drug_class"))
+    recs = nfkc_fields(parsed_records(spark, tables_dir, "drug"), {"app": F.col("rec.application_number")})
+    return recs.select("record_id", C.drug_class(F.upper(tidy(F.col("_nfkc.app")))).alias("drug_class"))
 
 
 def classify_listings(spark: SparkSession, tables_dir: str) -> DataFrame:

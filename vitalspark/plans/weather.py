@@ -243,15 +243,19 @@ class WeatherIncremental:
         return self.spark.read.parquet(f"{self.root}/summary")
 
 
-def weather_incremental_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Raw daily weather added year by year (as daily files arrive), refreshing only the quarters
-    each batch touches; the result equals the one-shot warehouse over all rows."""
+def weather_incremental_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None,
+                                  batches: int = 3) -> DataFrame:
+    """Raw daily weather arriving in ``batches`` batches of consecutive years (as daily files
+    arrive), each refreshing only the quarters it touches; the result equals the one-shot
+    warehouse over all rows, and re-adding a committed batch changes nothing."""
     raw = read_raw_table(spark, tables_dir, "weather_raw")
     store = WeatherIncremental(spark, root or fresh_path(spark, "weather", "incremental"))
     year = F.coalesce(F.regexp_extract(F.coalesce(F.col("record_date"), F.lit("")), "([0-9]{4})", 1), F.lit(""))
     years = sorted(r[0] for r in raw.select(year.alias("y")).distinct().collect())
-    for y in years:
-        store.add_batch(raw.filter(year == y), f"year-{y or 'none'}")
+    size = max(1, -(-len(years) // batches))
+    for i in range(0, len(years), size):
+        group = years[i:i + size]
+        store.add_batch(raw.filter(year.isin(group)), "years-" + "-".join(y or "none" for y in group))
     return store.summary().select("record_quarter", "region", "avg_temperature", "record_days")
 
 

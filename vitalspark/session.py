@@ -81,3 +81,12 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least as many partitions as the cluster has cores before a
+    Python-heavy step.  Large inputs already have more partitions and pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
