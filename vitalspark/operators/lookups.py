@@ -27,3 +27,25 @@ def attach(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, columns
     """Left join keeping every fact row; unmatched rows get NULL dimension columns."""
     d = dim.select(F.col(dim_key).alias("_dk"), *[F.col(c) for c in columns])
     return fact.join(small_side(d), fact[fact_key] == F.col("_dk"), "left").drop("_dk")
+
+
+def assign_by_range(df: DataFrame, col: str, ranges: DataFrame, lo: str = "lo", hi: str = "hi",
+                    limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Attach the columns of the range row whose inclusive [lo, hi] contains ``col``; rows in no
+    range keep NULLs.  The range table is broadcast after its size check (a range join has no
+    equi-key to shuffle on)."""
+    r = ranges.withColumnRenamed(lo, "_lo").withColumnRenamed(hi, "_hi")
+    n = r.limit(limit + 1).count()
+    if n > limit:
+        raise ValueError(f"range table has more than {limit} rows; bucket the ranges before joining")
+    j = df.join(F.broadcast(r), (F.col(col) >= F.col("_lo")) & (F.col(col) <= F.col("_hi")), "left")
+    return j.drop("_lo", "_hi")
+
+
+def map_codes(df: DataFrame, col: str, mapping: DataFrame, key: str, value: str, out: str,
+              default: str | None = None) -> DataFrame:
+    """Code lookup through a mapping table (left join); unmatched rows get ``default``."""
+    m = mapping.select(F.col(key).alias("_mk"), F.col(value).alias("_mv")).dropDuplicates(["_mk"])
+    j = df.join(small_side(m), F.col(col) == F.col("_mk"), "left")
+    v = F.col("_mv") if default is None else F.coalesce(F.col("_mv"), F.lit(default))
+    return j.withColumn(out, v).drop("_mk", "_mv")

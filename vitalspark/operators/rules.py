@@ -63,3 +63,31 @@ def keyword_match(cols: list[str], keyword: str | None, everything: str = "全
     if not keyword or keyword == everything:
         return F.lit(True)
     return F.concat_ws(" ", *[F.col(c) for c in cols]).contains(keyword)
+
+
+def fill_defaults(df: DataFrame, fallbacks: dict[str, list]) -> DataFrame:
+    """For each output column, the first non-NULL, non-empty value of a chain of columns, ending
+    in a constant: ``{"category": ["region", "area", "全国"]}`` (names that are not columns are
+    constants)."""
+    present = set(df.columns)
+    out = df
+    for target, chain in fallbacks.items():
+        parts = [F.when(F.col(c) != "", F.col(c)) if c in present else F.lit(c) for c in chain]
+        out = out.withColumn(target, F.coalesce(*parts))
+    return out
+
+
+def union_sources(dfs: list[DataFrame], rank_col: str = "source_rank") -> DataFrame:
+    """Bag union aligned by column name (absent columns NULL), tagging each input's position so
+    later order-dependent steps can break ties by source."""
+    out = None
+    for i, df in enumerate(dfs):
+        tagged = df.withColumn(rank_col, F.lit(i))
+        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
+    return out
+
+
+def list_rows(df: DataFrame, where: Column | None, columns: list[str], order: list) -> DataFrame:
+    """Unpaged list: filter, project, order (callers pass a unique tie-break)."""
+    rows = df.filter(where) if where is not None else df
+    return rows.select(*columns).orderBy(*order)

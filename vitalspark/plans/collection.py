@@ -24,8 +24,12 @@ from vitalspark.sources.raw import register_raw_tables as register
 from vitalspark.tables import load
 
 
-def register_raw_tables(spark: SparkSession, tables_dir: str, database: str = "ods") -> DataFrame:
-    """Create the raw-layer tables (all text) over their data if absent; rows per table."""
+def register_raw_tables(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
+    """Create the raw-layer tables (all text) over their data if absent; rows per table.  By
+    default each source folder gets its own raw database (``ods_<folder>``)."""
+    import re
+
+    database = database or "ods_" + re.sub(r"[^0-9A-Za-z]+", "_", tables_dir.rstrip("/").rsplit("/", 1)[-1]).strip("_").lower()
     rows = register(spark, tables_dir, database, location=job_path(spark, "catalog_db", f"{database}.db"))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 

@@ -90,3 +90,24 @@ def register_raw_tables(spark: SparkSession, tables_dir: str, database: str = "o
                   f"OPTIONS (path '{table_path(tables_dir, name)}')")
         out.append((name, spark.table(f"{database}.{name}").count()))
     return out
+
+
+def read_json_snapshots(spark: SparkSession, path: str, schema: str | T.StructType, root: str | None = None) -> DataFrame:
+    """Saved API or table snapshots (one JSON document per file) read with a declared schema;
+    with ``root`` the record array under that field is expanded to one row per record, keeping
+    the file and the record's position."""
+    from pyspark.sql import functions as F
+
+    df = spark.read.schema(schema).option("multiLine", True).json(path).withColumn("_file", F.col("_metadata.file_path"))
+    if root is None:
+        return df
+    return df.select("_file", F.posexplode(F.col(root)).alias("_position", "record")).select("_file", "_position", "record.*")
+
+
+def overwrite_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Create the managed table ``name`` if absent and replace its rows."""
+    writer = df.write.mode("overwrite").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(name)
+    return df.sparkSession.table(name)
