@@ -102,11 +102,12 @@ def catalog_delete(spark: SparkSession, tables_dir: str, protected: list | None
 
 
 class CatalogStore:
-    """A versioned catalogue: ``snapshot/vN``, ``versions/vN`` and ``seen/vN`` folders plus an
-    append-only ``commits`` table naming the applied batches.  Version 0 is the base catalogue;
-    every later version equals the base merged with all changes applied so far.  A batch is committed after its
-    version is fully written, so a stopped run resumes from the last commit and a batch is
-    never applied twice.  Old versions are left intact."""
+    """A versioned catalogue: each version N is three folders (snapshot, versions, seen) with a
+    unique tag, and an append-only ``commits`` table names the applied batches and the tag of
+    each version.  Version 0 is the base catalogue; every later version equals the base merged
+    with all changes applied so far.  A batch is committed after its version is fully written,
+    so a stopped run resumes from the last commit and a batch is never applied twice.  Nothing
+    is overwritten or deleted; old versions stay readable."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
@@ -127,6 +128,9 @@ class CatalogStore:
         row = c.agg(F.max("version").alias("v")).first()
         return None if row is None or row.v is None else int(row.v)
 
+    def _tag(self, version: int) -> str:
+        return self.commits().filter(F.col("version") == version).select("tag").first().tag
+
     def applied(self, batch_id: str) -> bool:
         c = self.commits()
         return c is not None and c.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
@@ -135,36 +139,39 @@ class CatalogStore:
         """Version 0 is the base catalogue (no-op when the store already exists)."""
         if self.current_version() is not None:
             return
-        base.write.mode("overwrite").parquet(self._path("snapshot", "v0"))
-        empty_v = self.spark.createDataFrame([], "resource_id bigint, changed_at timestamp, change_id bigint, op string")
-        empty_v.write.mode("overwrite").parquet(self._path("versions", "v0"))
-        self.spark.createDataFrame([], "fp string, change_id bigint").write.mode("overwrite").parquet(self._path("seen", "v0"))
-        self._commit("init", 0)
-
-    def _commit(self, batch_id: str, version: int) -> None:
-        row = [(batch_id, version, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-        (self.spark.createDataFrame(row, "batch_id string, version int, committed_at timestamp_ntz")
+        tag = f"v0-{uuid.uuid4().hex[:8]}"
+        base.write.parquet(self._path("snapshot", tag))
+        self.spark.createDataFrame([], "resource_id bigint, changed_at timestamp, change_id bigint, op string").write.parquet(
+            self._path("versions", tag))
+        self.spark.createDataFrame([], "fp string, change_id bigint").write.parquet(self._path("seen", tag))
+        self._commit("init", 0, tag)
+
+    def _commit(self, batch_id: str, version: int, tag: str) -> None:
+        row = [(batch_id, version, tag, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
+        (self.spark.createDataFrame(row, "batch_id string, version int, tag string, committed_at timestamp_ntz")
          .coalesce(1).write.mode("append").parquet(self._path("commits")))
 
     def snapshot(self, version: int | None = None) -> DataFrame:
         v = self.current_version() if version is None else version
-        return self.spark.read.parquet(self._path("snapshot", f"v{v}"))
+        return self.spark.read.parquet(self._path("snapshot", self._tag(v)))
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
         """Apply one batch of changes; returns False when the batch was already applied."""
         if self.applied(batch_id):
             return False
         v = self.current_version()
-        snap = self.snapshot(v)
-        versions = self.spark.read.parquet(self._path("versions", f"v{v}"))
-        seen = self.spark.read.parquet(self._path("seen", f"v{v}"))
+        tag = self._tag(v)
+        snap = self.spark.read.parquet(self._path("snapshot", tag))
+        versions = self.spark.read.parquet(self._path("versions", tag))
+        seen = self.spark.read.parquet(self._path("seen", tag))
         base = self.snapshot(0)
         new_snap, new_versions, new_seen = ops.incremental_apply(base, snap, versions, seen, batch)
         nv = v + 1
-        new_snap.write.mode("overwrite").parquet(self._path("snapshot", f"v{nv}"))
-        new_versions.write.mode("overwrite").parquet(self._path("versions", f"v{nv}"))
-        new_seen.write.mode("overwrite").parquet(self._path("seen", f"v{nv}"))
-        self._commit(batch_id, nv)
+        new_tag = f"v{nv}-{uuid.uuid4().hex[:8]}"
+        new_snap.write.parquet(self._path("snapshot", new_tag))
+        new_versions.write.parquet(self._path("versions", new_tag))
+        new_seen.write.parquet(self._path("seen", new_tag))
+        self._commit(batch_id, nv, new_tag)
         return True
 
 

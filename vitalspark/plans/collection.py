@@ -18,7 +18,7 @@ from vitalspark.operators.profile import value_distribution
 from vitalspark.plans import registry as R
 from vitalspark.plans.articles import TYPES, display_order
 from vitalspark.plans.layers import write_layer
-from vitalspark.session import cut_lineage, job_path
+from vitalspark.session import cut_lineage, fresh_path, job_path
 from vitalspark.sources.raw import COLLECTED_CONTENT_COLUMNS
 from vitalspark.sources.raw import register_raw_tables as register
 from vitalspark.tables import load
@@ -243,10 +243,12 @@ def content_type_classifier(spark: SparkSession, tables_dir: str, model_path: st
     model = Pipeline(stages=stages).fit(train)
     labels = model.stages[0].labels
     to_label = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=labels)
-    model.write().overwrite().save(model_path or job_path(spark, "models", "content_type"))
+    saved_to = model_path or fresh_path(spark, "models", "content_type")
+    model.write().save(saved_to)
     scored_held = to_label.transform(model.transform(held))
     acc = scored_held.agg(F.avg((F.col("predicted_type") == F.col("content_type")).cast("double")).alias("accuracy")).first()
-    write_layer(spark.createDataFrame([("held_out_accuracy", float(acc.accuracy or 0.0))], "metric string, value double"),
+    write_layer(spark.createDataFrame([("held_out_accuracy", float(acc.accuracy or 0.0), saved_to)],
+                                      "metric string, value double, model_path string"),
                 job_path(spark, "models", "content_type_report"))
     scored_blank = to_label.transform(model.transform(blank.withColumn("content_type", F.lit(TYPES[0]))))
     return (scored_held.select("crawl_seq", "predicted_type")

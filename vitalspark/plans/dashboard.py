@@ -159,7 +159,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
     written = {}
     for name, df in chart_tables(spark, tables_dir).items():
         written[name] = write_layer(df.coalesce(1), f"{out_dir}/{name}")
-        df.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{out_dir}/{name}_csv")
+        write_layer(df.coalesce(1), f"{out_dir}/{name}_csv", fmt="csv", header=True)
     status = check_charts(written)
     return status.withColumn("status", F.when(F.col("ok"), "ok").otherwise("failed")).withColumn(
         "path", F.concat(F.lit(out_dir + "/"), F.col("chart")))

@@ -1,15 +1,119 @@
-"""Writing warehouse layers and reporting their row counts."""
+"""Output layers that are replaced by committing new versions, never by deleting.
+
+A layer folder holds version folders and an append-only ``_commits`` table.  Writing a
+layer writes a new version folder, then appends one commit row naming it; readers take the
+newest committed version.  So a write never removes earlier output, a reader never sees a
+half-written version, and a job that fails before its commit leaves the current version as
+it was (retrying it simply writes another version).
+
+A partitioned layer commits per partition: a write holds the new content of the partitions it
+touches, and the current table is, for every partition, its newest committed content.
+"""
 
 from __future__ import annotations
 
+import datetime as _dt
 import json
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger("vitalspark")
 
+COMMIT_SCHEMA = "version string, part string, committed_at timestamp_ntz"
+
+
+def _now() -> _dt.datetime:
+    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+
+
+def new_version() -> str:
+    return f"{_now().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
+
+
+class Layer:
+    """A layer replaced as a whole by committed versions (see module docstring)."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/_commits")
+        except Exception:
+            return None
+
+    def _commit(self, version: str, parts: list[str] | None = None) -> None:
+        now = _now()
+        rows = [(version, p, now) for p in (parts or [""])]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
+
+    def current_version(self) -> str | None:
+        c = self._commits()
+        if c is None:
+            return None
+        row = c.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
+        return None if row is None else row.version
+
+    def write(self, df: DataFrame, fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> DataFrame:
+        version = new_version()
+        writer = df.write.format(fmt).options(**options)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(f"{self.path}/{version}")
+        self._commit(version)
+        return self.read(df.schema if fmt != "parquet" else None, fmt, **options)
+
+    def read(self, schema=None, fmt: str = "parquet", **options) -> DataFrame:
+        version = self.current_version()
+        if version is None:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        reader = self.spark.read.format(fmt).options(**options)
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.load(f"{self.path}/{version}")
+
+    def exists(self) -> bool:
+        return self.current_version() is not None
+
+
+class PartitionedLayer(Layer):
+    """A layer whose partitions (values of ``column``) are replaced individually."""
+
+    def __init__(self, spark: SparkSession, path: str, column: str):
+        super().__init__(spark, path)
+        self.column = column
+
+    def write_partitions(self, df: DataFrame, version: str | None = None) -> str:
+        """Write the new content of every partition present in ``df`` and commit them."""
+        version = version or new_version()
+        rows = df.withColumn("_version", F.lit(version))
+        rows.write.parquet(f"{self.path}/{version}")
+        parts = [r[0] for r in self.spark.read.parquet(f"{self.path}/{version}")
+                 .select(F.col(self.column).cast("string")).distinct().collect()]
+        self._commit(version, parts)
+        return version
+
+    def current_parts(self) -> DataFrame | None:
+        c = self._commits()
+        if c is None:
+            return None
+        return (c.groupBy("part").agg(F.max_by("version", F.struct("committed_at", "version")).alias("version")))
+
+    def read(self, schema=None, fmt: str = "parquet", **options) -> DataFrame:
+        parts = self.current_parts()
+        if parts is None:
+            raise FileNotFoundError(f"no committed version under {self.path}")
+        versions = [r.version for r in parts.select("version").distinct().collect()]
+        data = self.spark.read.parquet(*[f"{self.path}/{v}" for v in versions])
+        # One row per partition value: small, so the filter is a broadcast semi join.
+        keep = F.broadcast(parts.select(F.col("part").alias("_part"), F.col("version").alias("_v")))
+        return (data.join(keep, (F.col(self.column).cast("string") == F.col("_part")) & (F.col("_version") == F.col("_v")),
+                          "left_semi").drop("_version"))
+
 
 @dataclass
 class LayerRun:
@@ -32,19 +136,16 @@ class LayerRun:
 
 def write_layer(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
                 **options) -> DataFrame:
-    """Replace the layer at ``path`` with ``df`` and return the written data, read back."""
-    writer = df.write.mode("overwrite").format(fmt).options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    reader = df.sparkSession.read.format(fmt).options(**options)
-    if fmt != "parquet":
-        reader = reader.schema(df.schema)
-    return reader.load(path)
+    """Replace the layer at ``path`` with ``df`` (a new committed version) and return it, read back."""
+    return Layer(df.sparkSession, path).write(df, fmt, partition_by, **options)
+
+
+def read_layer(spark: SparkSession, path: str) -> DataFrame:
+    return Layer(spark, path).read()
 
 
 def write_report(spark: SparkSession, report: dict | list, path: str) -> None:
-    """Persist a small JSON report (one line) next to the layers it describes."""
+    """Persist a small JSON report (one line) as a new version of the report layer at ``path``."""
     text = json.dumps(report, ensure_ascii=False, default=str)
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    Layer(spark, path).write(spark.createDataFrame([(text,)], "value string").coalesce(1), fmt="text")
     log.info("report %s: %s", path, text)

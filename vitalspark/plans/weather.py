@@ -15,7 +15,7 @@ from vitalspark.functions.dates import iso_date_or_month, month_key, quarter_key
 from vitalspark.functions.numbers import finite_or_null, round_half_even
 from vitalspark.operators.dedup import least_row_per_key
 from vitalspark.plans import warehouse
-from vitalspark.plans.layers import write_layer, write_report
+from vitalspark.plans.layers import PartitionedLayer, write_layer, write_report
 from vitalspark.session import cut_lineage, fresh_path, job_path
 from vitalspark.sources.raw import WEATHER_COLUMNS, read_raw_table
 from vitalspark.tables import load
@@ -184,23 +184,25 @@ def add_period_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 class WeatherIncremental:
     """Cleaned daily weather and its quarterly summary, maintained batch by batch.
 
-    Both layers are partitioned by quarter.  A batch merges its valid rows with the stored
-    rows of the quarters it touches (keyed on date and region, least raw row wins), rewrites
-    only those quarter partitions of both layers, then commits its id; a committed batch is
-    skipped on rerun.  The merge is idempotent, so a batch interrupted before its commit
-    can simply run again."""
+    Both layers are partitioned by quarter and replaced per quarter by committed versions.  A
+    batch merges its valid rows with the current rows of the quarters it touches (keyed on date
+    and region, least raw row wins), commits new versions of only those quarters in both
+    layers, then records its id; a recorded batch is skipped on rerun.  The merge is
+    idempotent, so a batch interrupted before it is recorded can simply run again."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.cleaned_layer = PartitionedLayer(spark, f"{self.root}/cleaned_raw", "record_quarter")
+        self.summary_layer = PartitionedLayer(spark, f"{self.root}/summary", "record_quarter")
 
-    def _commits(self) -> set:
+    def _recorded(self) -> set:
         try:
             return {r.batch_id for r in self.spark.read.parquet(f"{self.root}/batches").select("batch_id").collect()}
         except Exception:
             return set()
 
     def add_batch(self, raw: DataFrame, batch_id: str) -> bool:
-        if batch_id in self._commits():
+        if batch_id in self._recorded():
             return False
         spark = self.spark
         day = iso_date_or_month(F.col("record_date"), trim=True)
@@ -209,38 +211,23 @@ class WeatherIncremental:
         touched = [r.record_quarter for r in new.select("record_quarter").distinct().collect()]
         if touched:
             merged = new
-            try:
-                stored = spark.read.parquet(f"{self.root}/cleaned_raw").filter(F.col("record_quarter").isin(touched))
+            if self.cleaned_layer.exists():
+                stored = self.cleaned_layer.read().filter(F.col("record_quarter").isin(touched))
                 merged = stored.unionByName(new)
-            except Exception:
-                pass
             survivors = cut_lineage(least_row_per_key(
                 merged, [iso_date_or_month(F.col("record_date"), trim=True).alias("d"), "region"], WEATHER_COLUMNS))
-            conf = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
-            old = {k: spark.conf.get(k, None) for k in conf}
-            for k, v in conf.items():
-                spark.conf.set(k, v)
-            try:
-                survivors.write.mode("overwrite").partitionBy("record_quarter").parquet(f"{self.root}/cleaned_raw")
-                typed = warehouse.typed_weather(survivors)
-                warehouse.summarize_weather(typed).write.mode("overwrite").partitionBy("record_quarter").parquet(
-                    f"{self.root}/summary")
-            finally:
-                for k, v in old.items():
-                    if v is None:
-                        spark.conf.unset(k)
-                    else:
-                        spark.conf.set(k, v)
+            self.cleaned_layer.write_partitions(survivors)
+            self.summary_layer.write_partitions(warehouse.summarize_weather(warehouse.typed_weather(survivors)))
         row = [(batch_id, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), len(touched))]
         (spark.createDataFrame(row, "batch_id string, committed_at timestamp_ntz, quarters int")
          .coalesce(1).write.mode("append").parquet(f"{self.root}/batches"))
         return True
 
     def cleaned(self) -> DataFrame:
-        return warehouse.typed_weather(self.spark.read.parquet(f"{self.root}/cleaned_raw"))
+        return warehouse.typed_weather(self.cleaned_layer.read())
 
     def summary(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/summary")
+        return self.summary_layer.read()
 
 
 def weather_incremental_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None,

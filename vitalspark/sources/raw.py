@@ -103,11 +103,3 @@ def read_json_snapshots(spark: SparkSession, path: str, schema: str | T.StructTy
         return df
     return df.select("_file", F.posexplode(F.col(root)).alias("_position", "record")).select("_file", "_position", "record.*")
 
-
-def overwrite_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Create the managed table ``name`` if absent and replace its rows."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)

@@ -14,11 +14,11 @@ def export_csv(df: DataFrame, path: str, columns: list[str], null_as: str = "",
     with commas, quotes or line breaks quoted with doubled quotes, optional UTF-8 byte-order mark.
 
     The file is a hand-off for one consumer, so it is written by one task; the input is a
-    cleaned table of bounded size (one row per entity and period)."""
+    cleaned table of bounded size (one row per entity and period).  ``path`` must not exist yet."""
     out = df.select(*columns)
     if bom:
         out = out.withColumnRenamed(columns[0], BOM + columns[0])
-    (out.coalesce(1).write.mode("overwrite").option("header", True).option("nullValue", null_as)
+    (out.coalesce(1).write.option("header", True).option("nullValue", null_as)
      .option("emptyValue", '""').option("quote", '"').option("escape", '"').option("quoteAll", False)
      .option("encoding", "UTF-8").csv(path))
     return path

@@ -1,43 +1,21 @@
-"""Replay-safe micro-batch sinks built from Spark's partition-overwrite writes."""
+"""Replay-safe micro-batch sinks over versioned, partitioned layers (nothing is deleted)."""
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vitalspark.plans.layers import PartitionedLayer
 from vitalspark.session import cut_lineage
 
 
-@contextmanager
-def dynamic_overwrite(spark: SparkSession):
-    key = "spark.sql.sources.partitionOverwriteMode"
-    old = spark.conf.get(key, None)
-    spark.conf.set(key, "dynamic")
-    try:
-        yield
-    finally:
-        if old is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, old)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def merge_extreme(batch: DataFrame, path: str, keys: list[str], order: list[Column | str], partition: str,
                   latest: bool) -> None:
     """Merge ``batch`` into the keyed table at ``path`` keeping, per key, the row with the greatest
-    (``latest``) or least ``order``.  Only the partitions the batch touches are read and rewritten;
-    applying a batch twice leaves the same table."""
+    (``latest``) or least ``order``.  Only the partitions the batch touches are read and given a
+    new committed version; applying a batch twice leaves the same table."""
     spark = batch.sparkSession
+    layer = PartitionedLayer(spark, path, partition)
     pick = F.max_by if latest else F.min_by
     ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     cols = batch.columns
@@ -47,17 +25,18 @@ def merge_extreme(batch: DataFrame, path: str, keys: list[str], order: list[Colu
                 .select("_r.*"))
 
     new = best(batch)
-    if _exists(spark, path):
+    if layer.exists():
         touched = new.select(partition).distinct()
-        old = spark.read.parquet(path).join(F.broadcast(touched), partition, "left_semi").select(*cols)
+        old = layer.read().join(F.broadcast(touched), partition, "left_semi").select(*cols)
         new = best(old.unionByName(new))
-    merged = cut_lineage(new)
-    with dynamic_overwrite(spark):
-        merged.write.mode("overwrite").partitionBy(partition).parquet(path)
+    layer.write_partitions(cut_lineage(new))
 
 
 def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Write a micro-batch's rows under ``batch_id=<id>``, replacing that partition on replay."""
-    spark = batch.sparkSession
-    with dynamic_overwrite(spark):
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch_id").parquet(path)
+    """Commit a micro-batch's rows as partition ``batch_id``; a replayed batch commits a newer
+    version of the same partition, which replaces the first."""
+    PartitionedLayer(batch.sparkSession, path, "batch_id").write_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
+
+
+def read_table(spark, path: str, partition: str) -> DataFrame:
+    return PartitionedLayer(spark, path, partition).read()

@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 from vitalspark.functions.dates import month_key
 from vitalspark.functions.numbers import finite_or_null, round_half_even
 from vitalspark.plans.weather import EXACT
-from vitalspark.streaming.sinks import merge_extreme
+from vitalspark.plans.layers import Layer
+from vitalspark.streaming.sinks import merge_extreme, read_table
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("record_time", T.TimestampNTZType()), T.StructField("region", T.StringType()),
@@ -55,12 +56,12 @@ def finish_monthly(state: DataFrame) -> DataFrame:
 def start_monthly(spark: SparkSession, landing: str, checkpoint: str, target: str,
                   available_now: bool = True, files_per_trigger: int | None = 1):
     """Roll arriving hourly readings into the monthly table at ``target``.  The aggregation
-    state and source progress live in ``checkpoint``; every trigger rewrites the (small)
-    monthly table from the state, so a replayed trigger writes the same table."""
+    state and source progress live in ``checkpoint``; every trigger commits a new version of
+    the (small) monthly table from the state, so a replayed trigger commits the same table."""
     state = monthly_state(read_hourly_stream(spark, landing, files_per_trigger))
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        finish_monthly(df).coalesce(1).write.mode("overwrite").parquet(target)
+        Layer(spark, target).write(finish_monthly(df).coalesce(1))
 
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -88,4 +89,8 @@ def start_latest(spark: SparkSession, landing: str, checkpoint: str, target: str
 
 
 def read_latest(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).drop("_valid", "_t", "month")
+    return read_table(spark, target, "month").drop("_valid", "_t", "month")
+
+
+def read_monthly(spark: SparkSession, target: str) -> DataFrame:
+    return Layer(spark, target).read()
