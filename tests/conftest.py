@@ -21,9 +21,3 @@ def spark():
 @pytest.fixture(scope="session")
 def sf001():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def odd():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "..", "odd") if not os.path.isdir(
-        os.path.join(os.environ["TEST_DATA_DIR"], "odd")) else os.path.join(os.environ["TEST_DATA_DIR"], "odd")

@@ -1,4 +1,4 @@
-"""Jobs that have reference SQL, with the SQL each is compared against."""
+"""Jobs that have expected-result SQL, with the SQL each is compared against."""
 
 from vitalspark.plans import articles, catalog, dashboard, medical, pages, registry, warehouse, weather
 

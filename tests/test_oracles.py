@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with expected-result SQL returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
@@ -8,7 +8,7 @@ from tests.jobs import ORACLES
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, name, sf):
+def test_matches_expected_sql(spark, name, sf):
     job, sql = ORACLES[name]
     tables = data_dir(sf) if sf != "odd" else data_dir("odd")
     expected = duckdb_result(sql, tables)

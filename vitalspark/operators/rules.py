@@ -1,4 +1,4 @@
-"""Row rules: column contracts, presence and domain tests, keyword search."""
+"""Row rules: required column sets, presence and domain tests, keyword search."""
 
 from __future__ import annotations
 

@@ -140,7 +140,7 @@ def enforce_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Collected articles projected onto the twelve contract columns, in contract order."""
+    """Collected articles projected onto the twelve collected-article columns, in their standard order."""
     return conform(articles(spark, tables_dir), COLLECTED_CONTENT_COLUMNS, ["title", "source_url"])
 
 
@@ -169,7 +169,7 @@ def approx_top_publishers(spark: SparkSession, tables_dir: str, share: float = 0
     return counts.filter(F.col("approx_count") >= F.lit(share * total))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _YMD = "([0-9]{4})[-/.]([0-9]{1,2})[-/.]([0-9]{1,2})"
 _CN = "([0-9]{4})年([0-9]{1,2})月([0-9]{1,2})日"

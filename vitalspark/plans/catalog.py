@@ -320,7 +320,7 @@ def keyword_search(spark: SparkSession, tables_dir: str, keyword: str = "健康"
 
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 ATTACH_CATEGORY_SQL = """
 SELECT r.resource_id, r.category_id, c.cate_name

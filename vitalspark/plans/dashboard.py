@@ -165,7 +165,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, out_dir: str | None
         "path", F.concat(F.lit(out_dir + "/"), F.col("chart")))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 INSTITUTION_BY_REGION_SQL = f"""
 SELECT province AS region, CAST(coalesce(sum(total_institutions), 0) AS BIGINT) AS count

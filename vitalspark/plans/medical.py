@@ -181,7 +181,7 @@ def report_medical_rules(spark: SparkSession, rules: DataFrame, path: str) -> No
     write_report(spark, [r.asDict() for r in rules.collect()], path)
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 ADD_RATES_SQL = """
 WITH c AS (SELECT record_id, year,

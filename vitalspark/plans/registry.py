@@ -276,7 +276,7 @@ def union_registry_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("industry_id", "product_name", "approval_date", "source_rank")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 SOURCE_MANIFEST_SQL = "SELECT record_id, source, fetched_at, sha256(payload) AS sha256 FROM registry_payloads"
 

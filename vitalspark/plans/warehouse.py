@@ -370,7 +370,7 @@ def reconcile_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
                           & (F.col("cleaned_rows") <= F.col("raw_rows")))
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _ISO_OR_MONTH = """CASE WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN try_strptime({c}, '%Y-%m-%d')::DATE
      WHEN regexp_matches({c}, '^[0-9]{{4}}-[0-9]{{2}}$') THEN try_strptime({c} || '-01', '%Y-%m-%d')::DATE END"""

@@ -246,7 +246,7 @@ def weather_incremental_warehouse(spark: SparkSession, tables_dir: str, root: st
     return store.summary().select("record_quarter", "region", "avg_temperature", "record_days")
 
 
-# --------------------------------------------------------------------------- reference SQL (DuckDB)
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _FIN = "CASE WHEN isfinite({c}) THEN {c} END"
 _DEC = "CAST(CASE WHEN isfinite({c}) THEN {c} END AS DECIMAL(24, 6))"

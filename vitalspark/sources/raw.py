@@ -1,6 +1,6 @@
 """Raw-layer (ODS) tables: every column is text exactly as collected.
 
-The declared schemas below are the contract of the raw layer.  Reading with a
+The declared schemas below define the raw layer.  Reading with a
 declared schema (never inference) keeps a sentinel such as ``无法确认`` in a
 numeric column from silently turning the column into a different type.
 """
