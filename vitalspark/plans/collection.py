@@ -220,25 +220,27 @@ def content_type_classifier(spark: SparkSession, tables_dir: str, model_path: st
     and predict the held-out rows and the rows with a blank type."""
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import NaiveBayes
-    from pyspark.ml.feature import HashingTF, NGram, StringIndexer, VectorAssembler, IndexToString
+    from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 
     df = load(spark, tables_dir, "articles_raw", ["crawl_seq", "title", "summary", "category", "source_url", "content_type"])
-    text = F.concat_ws(" ", clean_text("title"), clean_text("summary"))
-    chars = F.filter(F.split(F.regexp_replace(text, "\\s+", ""), ""), lambda c: c != "")
+    text = F.regexp_replace(F.concat_ws("", clean_text("title"), clean_text("summary")), "\\s+", "")
+    chars = F.filter(F.split(text, ""), lambda c: c != "")
+    staged = df.withColumn("_chars", chars)
+    c = F.col("_chars")
+    pairs = F.greatest(F.size(c) - 1, F.lit(0))
+    bigrams = F.zip_with(F.slice(c, 1, pairs), F.slice(c, 2, pairs), lambda a, b: F.concat(a, b))
     meta = F.array(F.concat(F.lit("cat="), F.coalesce(F.trim("category"), F.lit(""))),
                    F.concat(F.lit("host="), F.coalesce(url_host("source_url"), F.lit(""))),
-                   *[F.concat(F.lit("path="), F.coalesce(F.split(F.regexp_extract("source_url", "://[^/]+/([^/]*)", 1), "/")[0], F.lit("")))])
-    feats = df.select("crawl_seq", "content_type", chars.alias("chars"), meta.alias("meta"))
+                   F.concat(F.lit("path="), F.coalesce(F.regexp_extract("source_url", "://[^/]+/([^/]*)", 1), F.lit(""))))
+    # Metadata tokens are repeated so a few strong signals weigh against hundreds of characters.
+    tokens = F.concat(c, bigrams, meta, meta, meta, meta)
+    feats = staged.select("crawl_seq", "content_type", tokens.alias("tokens"))
     labelled = feats.filter(F.col("content_type").isin(*TYPES))
     train = labelled.filter(F.col("crawl_seq") % 5 != 0)
     held = labelled.filter(F.col("crawl_seq") % 5 == 0)
     blank = feats.filter(F.coalesce(F.trim("content_type"), F.lit("")) == "")
-    indexer = StringIndexer(inputCol="content_type", outputCol="label", handleInvalid="keep")
-    stages = [indexer, NGram(n=2, inputCol="chars", outputCol="bigrams"),
-              HashingTF(inputCol="chars", outputCol="f1", numFeatures=1 << 16),
-              HashingTF(inputCol="bigrams", outputCol="f2", numFeatures=1 << 18),
-              HashingTF(inputCol="meta", outputCol="f3", numFeatures=1 << 12),
-              VectorAssembler(inputCols=["f1", "f2", "f3"], outputCol="features"),
+    stages = [StringIndexer(inputCol="content_type", outputCol="label", handleInvalid="keep"),
+              HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18),
               NaiveBayes(featuresCol="features", labelCol="label", smoothing=0.5)]
     model = Pipeline(stages=stages).fit(train)
     labels = model.stages[0].labels
