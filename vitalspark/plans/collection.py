@@ -55,7 +55,13 @@ def annotate_articles(raw: DataFrame) -> DataFrame:
     length = F.length("summary_c")
     best = (live.groupBy("title_c", "source", "publish_date")
             .agg(F.min_by("crawl_seq", F.struct(-length, F.col("crawl_seq"))).alias("_best")))
-    df = (df.join(best, ["title_c", "source", "publish_date"], "left")
+    # Missing title, publisher or date values compare equal, so the join back is null-safe.
+    b = best.select(*[F.col(k).alias(f"_b_{k}") for k in ["title_c", "source", "publish_date"]], "_best")
+    cond = None
+    for k in ["title_c", "source", "publish_date"]:
+        t = df[k].eqNullSafe(b[f"_b_{k}"])
+        cond = t if cond is None else cond & t
+    df = (df.join(b, cond, "left").drop("_b_title_c", "_b_source", "_b_publish_date")
           .withColumn("drop_reason", F.when(F.col("drop_reason").isNull() & (F.col("crawl_seq") != F.col("_best")),
                                             "duplicate_title").otherwise(F.col("drop_reason"))).drop("_best"))
     ctype = inferred_content_type("content_type", "category", "url")
