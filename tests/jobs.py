@@ -60,4 +60,6 @@ ORACLES = {
     "harmonize_status": (registry.harmonize_status, registry.HARMONIZE_STATUS_SQL),
     "keep_first_complete": (registry.keep_first_complete, registry.KEEP_FIRST_COMPLETE_SQL),
     "read_registry_records": (registry.read_registry_records, registry.READ_REGISTRY_RECORDS_SQL),
+    "flatten_devices": (registry.flatten_devices, registry.FLATTEN_DEVICES_SQL),
+    "flatten_trials": (registry.flatten_trials, registry.FLATTEN_TRIALS_SQL),
 }

@@ -340,3 +340,56 @@ SELECT record_id, source, coalesce({_PARSED}, false) AS parsed,
     WHEN 'trial' THEN json_extract_string(payload, '$.protocolSection.identificationModule.nctId') END END AS main_id
 FROM registry_payloads
 """
+
+_J = "trim(regexp_replace(coalesce(json_extract_string(payload, '{p}'), ''), '\\s+', ' ', 'g'))"
+
+
+def _jd(p: str) -> str:
+    """Whole-value date text of a JSON field, as normalize_date reads it (years 1900..today+5)."""
+    t = _J.format(p=p)
+    d = f"""CASE
+      WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') THEN try_strptime({t}, '%Y-%m-%d')
+      WHEN regexp_matches({t}, '^[0-9]{{8}}$') THEN try_strptime({t}, '%Y%m%d')
+      WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{1,2}}$') THEN try_strptime({t} || '-1', '%Y-%m-%d')
+      WHEN regexp_matches({t}, '^[0-9]{{4}}$') THEN try_strptime({t} || '-1-1', '%Y-%m-%d') END"""
+    return (f"coalesce(CASE WHEN year({d}) BETWEEN 1900 AND year(current_date) + 5 "
+            f"THEN strftime({d}, '%Y-%m-%d') END, '')")
+
+
+FLATTEN_DEVICES_SQL = f"""
+WITH t AS (SELECT record_id,
+  {_J.format(p='$.k_number')} AS k, {_J.format(p='$.device_name')} AS name,
+  {_J.format(p='$.advisory_committee_description')} AS spec, {_J.format(p='$.product_code')} AS code,
+  {_J.format(p='$.country_code')} AS c1, {_J.format(p='$.state')} AS c2, {_J.format(p='$.city')} AS c3,
+  {_jd('$.decision_date')} AS day, {_J.format(p='$.decision_description')} AS st
+  FROM registry_payloads WHERE source = 'device' AND {_PARSED})
+SELECT record_id, 'DEV-' || k AS industry_id, name AS product_name,
+  CASE WHEN code <> '' THEN (CASE WHEN spec <> '' THEN spec ELSE 'Unknown' END) || ' (' || code || ')'
+       ELSE (CASE WHEN spec <> '' THEN spec ELSE 'Unknown' END) END AS category,
+  coalesce(nullif(concat_ws(' / ', nullif(c1, ''), nullif(c2, ''), nullif(c3, '')), ''), '未公开') AS registrant_region,
+  day AS approval_date, CASE WHEN st <> '' THEN st ELSE 'Unknown' END AS status
+FROM t
+"""
+
+FLATTEN_TRIALS_SQL = f"""
+WITH t AS (SELECT record_id, json_extract(payload, '$.protocolSection') AS ps FROM registry_payloads
+           WHERE source = 'trial' AND {_PARSED}),
+i AS (SELECT record_id, ps,
+  list_filter(CAST(coalesce(json_extract(ps, '$.armsInterventionsModule.interventions'), '[]') AS JSON[]),
+              lambda x: upper(coalesce(json_extract_string(x, '$.type'), '')) IN ('DRUG', 'BIOLOGICAL')
+                        AND coalesce(json_extract_string(x, '$.name'), '') <> '') AS drugs,
+  list_filter(list_transform(CAST(coalesce(json_extract(ps, '$.contactsLocationsModule.locations'), '[]') AS JSON[]),
+              lambda x: json_extract_string(x, '$.country')), lambda c: coalesce(c, '') <> '') AS countries,
+  list_transform(CAST(coalesce(json_extract(ps, '$.designModule.phases'), '[]') AS VARCHAR[]), lambda p: upper(p)) AS phases
+  FROM t)
+SELECT record_id, 'RND-' || upper(coalesce(json_extract_string(ps, '$.identificationModule.nctId'), '')) AS industry_id,
+  array_to_string(list_distinct_ordered, '；') AS product_name,
+  CASE WHEN len(phases) > 0 THEN array_to_string(phases, ' / ') ELSE 'NA' END AS category,
+  coalesce(nullif(array_to_string(countries_first3, ' / '), ''), '未公开') AS registrant_region
+FROM (SELECT *,
+  list_filter(list_transform(drugs[1:3], lambda x: json_extract_string(x, '$.name')),
+              lambda x, idx: list_position(list_transform(drugs[1:3], lambda y: json_extract_string(y, '$.name')), x) = idx)
+    AS list_distinct_ordered,
+  list_filter(countries, lambda x, idx: list_position(countries, x) = idx)[1:3] AS countries_first3
+  FROM i)
+"""
