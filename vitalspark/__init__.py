@@ -18,3 +18,18 @@ Layout:
 """
 
 __all__ = ["functions", "operators", "sources", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Send this package's functions and classes to executors inside the task (by value), so
+    Python workers run them without the package being installed on every machine."""
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
