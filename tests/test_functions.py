@@ -19,8 +19,8 @@ def one_col(spark, values, expr, dtype="string"):
 
 
 def test_clean_text_rules_and_idempotence(spark):
-    got = one_col(spark, ["<b>a</b>\t　b", None, "  x\x01y  ", "a　　b"], clean_text)
-    assert got == ["a b", "", "xy", "a b"]
+    got = one_col(spark, ["<b>a</b>\t　b", None, "  x\x01y  ", "a　　b", "a \x01 b"], clean_text)
+    assert got == ["a b", "", "xy", "a b", "a b"]
     twice = one_col(spark, got, clean_text)
     assert twice == got
 

@@ -51,12 +51,15 @@ def has_text(c) -> Column:
 def clean_text(c) -> Column:
     """Remove ``<...>`` tags, collapse white space, drop control characters, trim.
 
-    NULL becomes empty text.  Entities are not decoded.
+    NULL becomes empty text.  Entities are not decoded.  Applying it twice equals applying it once.
     """
     c = F.coalesce(_col(c), F.lit(""))
     c = F.regexp_replace(c, _TAG, "")
     c = collapse_ws(c)
     c = F.regexp_replace(c, _CONTROL, "")
+    # Removing a control character can leave two spaces side by side; collapsing once more
+    # keeps the rule idempotent (a no-op when no control character sat between spaces).
+    c = collapse_ws(c)
     return strip_ws(c)
 
 
