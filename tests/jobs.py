@@ -62,4 +62,5 @@ ORACLES = {
     "read_registry_records": (registry.read_registry_records, registry.READ_REGISTRY_RECORDS_SQL),
     "flatten_devices": (registry.flatten_devices, registry.FLATTEN_DEVICES_SQL),
     "flatten_trials": (registry.flatten_trials, registry.FLATTEN_TRIALS_SQL),
+    "flatten_listings": (registry.flatten_listings, registry.FLATTEN_LISTINGS_SQL),
 }

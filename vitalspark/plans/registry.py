@@ -393,3 +393,16 @@ FROM (SELECT *,
   list_filter(countries, lambda x, idx: list_position(countries, x) = idx)[1:3] AS countries_first3
   FROM i)
 """
+
+FLATTEN_LISTINGS_SQL = f"""
+WITH t AS (SELECT record_id,
+  {_J.format(p='$.product_ndc')} AS ndc, {_J.format(p='$.brand_name')} AS brand, {_J.format(p='$.generic_name')} AS generic,
+  {_J.format(p='$.product_type')} AS ptype, {_J.format(p='$.marketing_category')} AS mcat,
+  {_jd('$.marketing_start_date')} AS start_day, {_jd('$.listing_expiration_date')} AS expiry
+  FROM registry_payloads WHERE source = 'listing' AND {_PARSED})
+SELECT record_id, 'MFG-' || ndc AS industry_id, CASE WHEN brand <> '' THEN brand ELSE generic END AS product_name,
+  concat_ws(' / ', CASE WHEN ptype <> '' THEN ptype ELSE 'Unknown' END, nullif(mcat, '')) AS category,
+  start_day AS approval_date,
+  CASE WHEN expiry <> '' AND CAST(expiry AS DATE) >= current_date THEN '有效至 ' || expiry ELSE '目录已过期' END AS status
+FROM t
+"""
