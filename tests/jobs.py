@@ -63,4 +63,5 @@ ORACLES = {
     "flatten_devices": (registry.flatten_devices, registry.FLATTEN_DEVICES_SQL),
     "flatten_trials": (registry.flatten_trials, registry.FLATTEN_TRIALS_SQL),
     "flatten_listings": (registry.flatten_listings, registry.FLATTEN_LISTINGS_SQL),
+    "flatten_drugs": (registry.flatten_drugs, registry.FLATTEN_DRUGS_SQL),
 }

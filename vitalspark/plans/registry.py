@@ -406,3 +406,41 @@ SELECT record_id, 'MFG-' || ndc AS industry_id, CASE WHEN brand <> '' THEN brand
   CASE WHEN expiry <> '' AND CAST(expiry AS DATE) >= current_date THEN '有效至 ' || expiry ELSE '目录已过期' END AS status
 FROM t
 """
+
+
+def _ap_day(v: str) -> str:
+    """Whole-value ``yyyyMMdd`` or ``yyyy-M-d`` date of expression ``v`` (years 1900..today+5)."""
+    t = f"trim(coalesce({v}, ''))"
+    return (f"CASE WHEN regexp_matches({t}, '^[0-9]{{8}}$') AND year(try_strptime({t}, '%Y%m%d')) "
+            f"BETWEEN 1900 AND year(current_date) + 5 THEN try_strptime({t}, '%Y%m%d')::DATE "
+            f"WHEN regexp_matches({t}, '^[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}$') AND year(try_strptime({t}, '%Y-%m-%d')) "
+            f"BETWEEN 1900 AND year(current_date) + 5 THEN try_strptime({t}, '%Y-%m-%d')::DATE END")
+
+
+FLATTEN_DRUGS_SQL = f"""
+WITH t AS (
+  SELECT record_id, upper({_J.format(p='$.application_number')}) AS app,
+         CAST(coalesce(json_extract(payload, '$.products'), '[]') AS JSON[]) AS prods,
+         list_min(list_filter(list_transform(
+           list_filter(CAST(coalesce(json_extract(payload, '$.submissions'), '[]') AS JSON[]),
+                       lambda x: upper(coalesce(json_extract_string(x, '$.submission_status'), '')) = 'AP'),
+           lambda x: {_ap_day("json_extract_string(x, '$.submission_status_date')")}),
+           lambda d: d IS NOT NULL)) AS day
+  FROM registry_payloads WHERE source = 'drug' AND {_PARSED}),
+p AS (SELECT record_id, app, day, unnest(prods) AS prod, unnest(generate_series(0, len(prods) - 1)) AS position
+      FROM t WHERE app <> '' AND day IS NOT NULL AND len(prods) > 0),
+f AS (SELECT record_id, position, app, day,
+        trim(regexp_replace(coalesce(json_extract_string(prod, '$.product_number'), ''), '\\s+', ' ', 'g')) AS num,
+        trim(regexp_replace(coalesce(json_extract_string(prod, '$.brand_name'), ''), '\\s+', ' ', 'g')) AS brand,
+        trim(regexp_replace(coalesce(json_extract_string(prod, '$.active_ingredients[0].name'), ''), '\\s+', ' ', 'g')) AS ingredient,
+        trim(regexp_replace(coalesce(json_extract_string(prod, '$.dosage_form'), ''), '\\s+', ' ', 'g')) AS dosage,
+        trim(regexp_replace(coalesce(json_extract_string(prod, '$.route'), ''), '\\s+', ' ', 'g')) AS route,
+        trim(regexp_replace(coalesce(json_extract_string(prod, '$.marketing_status'), ''), '\\s+', ' ', 'g')) AS st
+      FROM p)
+SELECT record_id, CAST(position AS INTEGER) AS position,
+       'DRUG-' || app || '-' || CASE WHEN num <> '' THEN num ELSE '001' END AS industry_id,
+       CASE WHEN brand <> '' THEN brand ELSE ingredient END AS product_name,
+       concat_ws(' / ', app, nullif(dosage, ''), nullif(route, '')) AS category,
+       strftime(day, '%Y-%m-%d') AS approval_date, CASE WHEN st <> '' THEN st ELSE 'Unknown' END AS status
+FROM f
+"""
