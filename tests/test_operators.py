@@ -89,7 +89,7 @@ def test_html_parser_tolerates_unclosed_tags_and_scripts():
     assert r["tables"] == [[["inner"]]]
     span = [e for e in r["elements"] if e["tag"] == "span"][0]
     info = [e for e in r["elements"] if "info" in e["classes"]][0]
-    assert info["idx"] in span["path"] and span["text"] == "2024-01-02"
+    assert info["idx"] in span["path"] and r["raw_text"][span["start"]:span["end"]] == "2024-01-02"
 
 
 def test_page_past_the_end_and_positions(spark):

@@ -7,8 +7,10 @@ The pass turns each page into plain data that Spark expressions can select from:
   with single spaces;
 * ``anchors`` - every ``<a href>`` in document order with its text;
 * ``metas`` - ``<meta name content>`` pairs;
-* ``elements`` - every element with tag, classes, id, style, ancestor indices and text
-  (script and style content excluded), for CSS-like selection in Spark;
+* ``raw_text`` - all text outside script and style, entities decoded, once per page;
+* ``elements`` - every element with tag, classes, id, style, ancestor indices and the
+  character span of its text within ``raw_text`` (so nested elements do not repeat text), for
+  CSS-like selection in Spark;
 * ``tables`` - tables without a nested table, as rows of trimmed cell texts.
 
 The tokenizer tolerates unclosed tags: an end tag closes the nearest open element of
@@ -33,10 +35,11 @@ ELEMENT = T.StructType([
     T.StructField("idx", T.IntegerType()), T.StructField("tag", T.StringType()),
     T.StructField("classes", T.ArrayType(T.StringType())), T.StructField("id", T.StringType()),
     T.StructField("style", T.StringType()), T.StructField("path", T.ArrayType(T.IntegerType())),
-    T.StructField("text", T.StringType()),
+    T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),
 ])
 PARSED_FIELDS = [
     T.StructField("text", T.StringType()),
+    T.StructField("raw_text", T.StringType()),
     T.StructField("anchors", T.ArrayType(T.StructType([T.StructField("href", T.StringType()),
                                                         T.StructField("text", T.StringType())]))),
     T.StructField("metas", T.ArrayType(T.StructType([T.StructField("name", T.StringType()),
@@ -113,8 +116,11 @@ class _PageParser(HTMLParser):
         def text_of(el):
             return "".join(self.chunks[el["start"]:el["end"]])
 
+        offsets = [0]
+        for chunk in self.chunks:
+            offsets.append(offsets[-1] + len(chunk))
         elements = [{"idx": e["idx"], "tag": e["tag"], "classes": e["classes"], "id": e["id"], "style": e["style"],
-                     "path": e["path"], "text": text_of(e)} for e in self.elements]
+                     "path": e["path"], "start": offsets[e["start"]], "end": offsets[e["end"]]} for e in self.elements]
         anchors = [{"href": e["href"], "text": text_of(e)} for e in self.elements if e["has_href"]]
         by_idx = {e["idx"]: e for e in self.elements}
         inner = {p for e in self.elements if e["tag"] == "table" for p in e["path"] if by_idx[p]["tag"] == "table"}
@@ -131,8 +137,8 @@ class _PageParser(HTMLParser):
                     cells_of.setdefault(tr, []).append(text_of(e).strip())
         tables = [[cells_of.get(tr, []) for tr in rows_of.get(e["idx"], [])]
                   for e in self.elements if e["tag"] == "table" and e["idx"] not in inner]
-        return {"text": " ".join(self.visible), "anchors": anchors, "metas": self.metas,
-                "elements": elements, "tables": tables}
+        return {"text": " ".join(self.visible), "raw_text": "".join(self.chunks), "anchors": anchors,
+                "metas": self.metas, "elements": elements, "tables": tables}
 
 
 def _nearest(path: list[int], by_idx: dict, tag: str):

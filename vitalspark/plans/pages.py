@@ -63,6 +63,11 @@ def _matches(el: Column, elements: Column, tag: str | None, cls: str | None, anc
     return cond
 
 
+def el_text(e: Column) -> Column:
+    """Text of a parsed element: its span of the page's ``raw_text``."""
+    return F.substring(F.col("raw_text"), e["start"] + 1, e["end"] - e["start"])
+
+
 def first_element(elements: Column, tag=None, cls=None, anc_cls=None, el_id=None) -> Column:
     """The first element (document order) matching a simple selector, or NULL."""
     return F.get(F.filter(elements, lambda e: _matches(e, elements, tag, cls, anc_cls, el_id)), 0)
@@ -103,14 +108,14 @@ def publish_date_candidates(elements: Column, metas: Column, text: Column) -> Co
     """First date that parses among metas, date elements, hidden divs, a 发布时间 label and
     the first Chinese date in the text."""
     cands = [extract_date(meta_content(metas, m)) for m in DATE_METAS]
-    cands += [extract_date(first_element(elements, t, c, a)["text"]) for t, c, a in DATE_SELECTORS]
+    cands += [extract_date(el_text(first_element(elements, t, c, a))) for t, c, a in DATE_SELECTORS]
     hidden = F.filter(elements, lambda e: (e["tag"] == "div") & F.coalesce(
         F.regexp_replace(e["style"], "\\s", "").contains("display:none"), F.lit(False)))
-    cands.append(F.get(F.filter(F.transform(hidden, lambda e: extract_date(e["text"])), lambda d: d != ""), 0))
+    cands.append(F.get(F.filter(F.transform(hidden, lambda e: extract_date(el_text(e))), lambda d: d != ""), 0))
     label = "发布时间[：:]\\s*([0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2})"
     labelled = F.filter(elements, lambda e: e["tag"].isin("h5", "h4", "h6", "span", "p", "div")
-                        & F.coalesce(e["text"].rlike(label), F.lit(False)))
-    cands.append(extract_date(F.regexp_extract(F.get(labelled, 0)["text"], label, 1)))
+                        & F.coalesce(el_text(e).rlike(label), F.lit(False)))
+    cands.append(extract_date(F.regexp_extract(el_text(F.get(labelled, 0)), label, 1)))
     cands.append(extract_date(F.regexp_extract(text, "([0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日)", 1)))
     return F.coalesce(*[F.when(c != "", c) for c in cands], F.lit(""))
 
@@ -121,9 +126,9 @@ def summary_candidates(elements: Column, metas: Column, limit: int = 200) -> Col
     cands = [clean_text(meta_content(metas, "description"))]
     for sel in SUMMARY_CONTAINERS:
         box = first_element(elements, el_id=sel[1:]) if sel.startswith("#") else first_element(elements, cls=sel[1:])
-        para = clean_text(first_descendant(elements, box, "p")["text"])
+        para = clean_text(el_text(first_descendant(elements, box, "p")))
         cands.append(F.when(box.isNotNull() & (F.length(para) > 10), para))
-    long_p = F.filter(F.transform(F.filter(elements, lambda e: e["tag"] == "p"), lambda e: clean_text(e["text"])),
+    long_p = F.filter(F.transform(F.filter(elements, lambda e: e["tag"] == "p"), lambda e: clean_text(el_text(e))),
                       lambda t: F.length(t) > 15)
     cands.append(F.get(long_p, 0))
     best = F.coalesce(*[F.when(F.coalesce(c, F.lit("")) != "", c) for c in cands], F.lit(""))
@@ -202,7 +207,7 @@ def validate_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
     p = parsed_pages(spark, tables_dir)
     pattern = "(?U)(?<!图片)来源[：:]\\s*(.+?)(?:\\s|$)"
     from_text = F.when(F.col("text").rlike(PUBLISHER_PATTERN), F.regexp_extract("text", PUBLISHER_PATTERN, 1))
-    sel = F.coalesce(*[first_element(F.col("elements"), t, c, a)["text"] for t, c, a in PUBLISHER_SELECTORS])
+    sel = F.coalesce(*[el_text(first_element(F.col("elements"), t, c, a)) for t, c, a in PUBLISHER_SELECTORS])
     from_sel = F.when(F.coalesce(sel, F.lit("")).rlike(pattern), F.regexp_extract(strip_ws(sel), pattern, 1))
     raw = F.coalesce(from_text, from_sel)
     cand = F.regexp_replace(F.substring(strip_ws(raw), 1, 50), TRAILING_PUNCT, "")
