@@ -64,4 +64,8 @@ ORACLES = {
     "flatten_trials": (registry.flatten_trials, registry.FLATTEN_TRIALS_SQL),
     "flatten_listings": (registry.flatten_listings, registry.FLATTEN_LISTINGS_SQL),
     "flatten_drugs": (registry.flatten_drugs, registry.FLATTEN_DRUGS_SQL),
+    "scale_units": (medical.scale_units, medical.SCALE_UNITS_SQL),
+    "normalize_dates": (medical.normalize_dates, medical.NORMALIZE_DATES_SQL),
+    "take_quota": (registry.take_quota, registry.TAKE_QUOTA_SQL),
+    "filter_article_urls": (pages.filter_article_urls, pages.FILTER_ARTICLE_URLS_SQL),
 }

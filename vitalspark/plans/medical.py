@@ -268,3 +268,22 @@ SELECT DISTINCT product_name, category,
        trim(regexp_replace(category, '[\\s\\x{3000}]+', ' ', 'g')) AS category_norm
 FROM product_raw
 """
+
+SCALE_UNITS_SQL = """
+WITH d AS (SELECT DISTINCT hospital_beds FROM medical_raw),
+t AS (SELECT hospital_beds, replace(trim(hospital_beds), ',', '') AS s FROM d)
+SELECT hospital_beds,
+  CASE WHEN regexp_matches(s, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$') THEN CAST(round_even(CAST(s AS DECIMAL(38, 10)), 0) AS BIGINT) END AS value,
+  (hospital_beds IS NULL OR s IN ('', '-', '--', '...') OR regexp_matches(s, '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$')) AS ok
+FROM t
+"""
+
+NORMALIZE_DATES_SQL = """
+WITH d AS (SELECT DISTINCT approval_date, trim(approval_date) AS t FROM product_raw),
+p AS (SELECT approval_date, CASE
+    WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$') THEN try_strptime(t, '%Y-%m-%d')
+    WHEN regexp_matches(t, '^[0-9]{8}$') THEN try_strptime(t, '%Y%m%d')
+    WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{1,2}$') THEN try_strptime(t || '-1', '%Y-%m-%d')
+    WHEN regexp_matches(t, '^[0-9]{4}$') THEN try_strptime(t || '-1-1', '%Y-%m-%d') END AS d FROM d)
+SELECT approval_date, CASE WHEN year(d) BETWEEN 1900 AND year(current_date) + 5 THEN CAST(d AS DATE) END AS approval_day FROM p
+"""

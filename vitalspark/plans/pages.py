@@ -322,3 +322,15 @@ def build_article_records(spark: SparkSession, tables_dir: str, min_title: int =
     return rec.select(F.col("link").alias("url"), "title", site.alias("site"), F.coalesce("publish_date", F.lit("")).alias("publish_date"),
                       F.coalesce("publisher", site).alias("source"), F.coalesce("summary", F.lit("")).alias("summary"),
                       "detail_page_id")
+
+
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
+
+FILTER_ARTICLE_URLS_SQL = """
+WITH u AS (SELECT DISTINCT url, regexp_replace(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)', 1), ';[^/]*$', '') AS path
+           FROM web_pages)
+SELECT url FROM u
+WHERE (contains(path, '.htm') OR contains(path, 'content_'))
+  AND NOT (ends_with(path, '/') AND length(path) - length(replace(path, '/', '')) <= 2)
+  AND NOT (contains(url, 'javascript:') OR contains(url, 'mailto:') OR contains(url, '#') OR contains(url, 'english/') OR contains(url, 'EN/'))
+"""

@@ -444,3 +444,13 @@ SELECT record_id, CAST(position AS INTEGER) AS position,
        strftime(day, '%Y-%m-%d') AS approval_date, CASE WHEN st <> '' THEN st ELSE 'Unknown' END AS status
 FROM f
 """
+
+TAKE_QUOTA_SQL = f"""
+WITH r AS ({READ_REGISTRY_RECORDS_SQL}),
+p AS (SELECT r.record_id, r.source, r.main_id, g.fetched_at FROM r JOIN registry_payloads g USING (record_id)
+      WHERE r.parsed AND regexp_matches(coalesce(r.main_id, ''), '[^\\s]')),
+f AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, main_id ORDER BY fetched_at, record_id) AS k FROM p) WHERE k = 1),
+n AS (SELECT source, record_id, CAST(row_number() OVER (PARTITION BY source ORDER BY fetched_at, record_id) AS INTEGER) AS rank FROM f)
+SELECT source, rank, record_id FROM n
+WHERE rank <= CASE source WHEN 'device' THEN 150 WHEN 'drug' THEN 150 WHEN 'listing' THEN 100 WHEN 'trial' THEN 100 ELSE 0 END
+"""
