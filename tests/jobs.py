@@ -68,4 +68,7 @@ ORACLES = {
     "normalize_dates": (medical.normalize_dates, medical.NORMALIZE_DATES_SQL),
     "take_quota": (registry.take_quota, registry.TAKE_QUOTA_SQL),
     "filter_article_urls": (pages.filter_article_urls, pages.FILTER_ARTICLE_URLS_SQL),
+    "union_registry_sources": (registry.union_registry_sources, registry.UNION_REGISTRY_SOURCES_SQL),
+    "reconcile_layers": (warehouse.reconcile_layers, warehouse.RECONCILE_LAYERS_SQL),
+    "validate_medical_panel": (medical.validate_medical_panel, medical.VALIDATE_MEDICAL_PANEL_SQL),
 }

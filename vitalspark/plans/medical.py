@@ -287,3 +287,26 @@ p AS (SELECT approval_date, CASE
     WHEN regexp_matches(t, '^[0-9]{4}$') THEN try_strptime(t || '-1-1', '%Y-%m-%d') END AS d FROM d)
 SELECT approval_date, CASE WHEN year(d) BETWEEN 1900 AND year(current_date) + 5 THEN CAST(d AS DATE) END AS approval_day FROM p
 """
+
+VALIDATE_MEDICAL_PANEL_SQL = """
+WITH c AS (SELECT *, TRY_CAST(trim(year) AS INTEGER) AS y FROM medical_raw
+           WHERE NOT (record_id IS NULL AND year IS NULL AND province IS NULL)
+             AND TRY_CAST(trim(year) AS INTEGER) BETWEEN 2014 AND 2023),
+ids AS (SELECT record_id, count(*) AS n FROM c WHERE record_id IS NOT NULL GROUP BY record_id)
+SELECT 'unique_ids' AS rule, CAST(coalesce((SELECT sum(n) FROM ids WHERE n > 1), 0) AS BIGINT) AS value
+UNION ALL SELECT 'negative_counts', count(*) FROM c WHERE
+  coalesce(TRY_CAST(trim(medical_health_institutions) AS BIGINT) < 0, false) OR coalesce(TRY_CAST(trim(hospitals) AS BIGINT) < 0, false)
+  OR coalesce(TRY_CAST(trim(primary_healthcare_institutions) AS BIGINT) < 0, false)
+  OR coalesce(TRY_CAST(trim(specialized_public_health_institutions) AS BIGINT) < 0, false)
+  OR coalesce(TRY_CAST(trim(medical_health_beds) AS BIGINT) < 0, false) OR coalesce(TRY_CAST(trim(hospital_beds) AS BIGINT) < 0, false)
+  OR coalesce(TRY_CAST(trim(primary_healthcare_beds) AS BIGINT) < 0, false)
+  OR coalesce(TRY_CAST(trim(health_technicians) AS BIGINT) < 0, false)
+  OR coalesce(TRY_CAST(trim(licensed_assistant_physicians) AS BIGINT) < 0, false)
+  OR coalesce(TRY_CAST(trim(registered_nurses) AS BIGINT) < 0, false)
+  OR coalesce(TRY_CAST(trim(permanent_population) AS BIGINT) < 0, false)
+UNION ALL SELECT 'share_range', count(*) FROM c WHERE
+  coalesce(TRY_CAST(trim(hospital_beds_share) AS DOUBLE) NOT BETWEEN 0 AND 1, false)
+  OR coalesce(TRY_CAST(trim(primary_institution_share) AS DOUBLE) NOT BETWEEN 0 AND 1, false)
+UNION ALL SELECT 'provinces', count(DISTINCT province) FROM c
+UNION ALL SELECT 'years', count(DISTINCT y) FROM c
+"""

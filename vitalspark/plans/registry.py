@@ -454,3 +454,14 @@ n AS (SELECT source, record_id, CAST(row_number() OVER (PARTITION BY source ORDE
 SELECT source, rank, record_id FROM n
 WHERE rank <= CASE source WHEN 'device' THEN 150 WHEN 'drug' THEN 150 WHEN 'listing' THEN 100 WHEN 'trial' THEN 100 ELSE 0 END
 """
+
+UNION_REGISTRY_SOURCES_SQL = f"""
+SELECT industry_id, product_name, approval_date, 0 AS source_rank FROM product_raw
+UNION ALL SELECT industry_id, product_name, approval_date, 1 FROM ({FLATTEN_DEVICES_SQL})
+UNION ALL SELECT industry_id, product_name, approval_date, 2 FROM ({FLATTEN_DRUGS_SQL})
+UNION ALL SELECT industry_id, product_name, approval_date, 3 FROM ({FLATTEN_LISTINGS_SQL})
+UNION ALL SELECT industry_id, product_name, approval_day, 4 FROM (
+  SELECT *, {_jd('$.protocolSection.statusModule.startDateStruct.date')} AS approval_day
+  FROM registry_payloads WHERE source = 'trial' AND {_PARSED}) t
+  JOIN ({FLATTEN_TRIALS_SQL}) f USING (record_id)
+"""

@@ -485,3 +485,16 @@ SELECT strftime(day, '%Y-%m') AS publish_month, content_type, category, count(*)
        count(DISTINCT source) AS source_count
 FROM s WHERE rn = 1 GROUP BY 1, 2, 3
 """
+
+RECONCILE_LAYERS_SQL = f"""
+SELECT 'medical' AS subject, (SELECT count(*) FROM medical_raw) AS raw_rows,
+       (SELECT count(*) FROM ({MEDICAL_CLEAN_SQL})) AS cleaned_rows, (SELECT count(*) FROM ({MEDICAL_SUMMARY_SQL})) AS summary_rows
+UNION ALL SELECT 'health_stat', (SELECT count(*) FROM indicator_raw),
+       (SELECT sum(indicator_count) FROM ({HEALTH_STAT_SUMMARY_SQL})), (SELECT count(*) FROM ({HEALTH_STAT_SUMMARY_SQL}))
+UNION ALL SELECT 'industry', (SELECT count(*) FROM product_raw),
+       (SELECT sum(total_product_count) FROM ({INDUSTRY_SUMMARY_SQL})), (SELECT count(*) FROM ({INDUSTRY_SUMMARY_SQL}))
+UNION ALL SELECT 'weather', (SELECT count(*) FROM weather_raw),
+       (SELECT sum(record_days) FROM ({WEATHER_SUMMARY_SQL})), (SELECT count(*) FROM ({WEATHER_SUMMARY_SQL}))
+UNION ALL SELECT 'contents', (SELECT count(*) FROM articles_raw),
+       (SELECT sum(article_total) FROM ({CONTENTS_SUMMARY_SQL})), (SELECT count(*) FROM ({CONTENTS_SUMMARY_SQL}))
+"""
