@@ -82,13 +82,15 @@ def incremental_apply(base: DataFrame, snapshot: DataFrame, versions: DataFrame,
     ``versions`` holds, per resource_id, the (changed_at, change_id, op) of the latest change
     applied (deletes included), so a late older change never overwrites a newer one.  ``seen``
     maps change fingerprints to their first change_id, so a redelivered change keeps its original
-    id.  Only resources whose latest change moves are recomputed, each from its base row."""
+    id.  Only resources whose latest change moves are recomputed, each from its base row.  The
+    inputs may be restricted to the rows that can be affected (the touched buckets); the outputs
+    are then the new content of those same rows."""
     fp = batch.withColumn("_fp", change_fingerprint(batch))
     first_id = fp.groupBy("_fp").agg(F.min("change_id").alias("_batch_first"))
     known = seen.select(F.col("fp").alias("_fp"), F.col("change_id").alias("_seen_id"))
     fp = (fp.join(first_id, "_fp").join(known, "_fp", "left")
           .withColumn("change_id", F.least(F.col("_batch_first"), F.coalesce(F.col("_seen_id"), F.col("_batch_first")))))
-    new_seen = (seen.unionByName(fp.select(F.col("_fp").alias("fp"), "change_id"))
+    new_seen = (seen.select("fp", "change_id").unionByName(fp.select(F.col("_fp").alias("fp"), "change_id"))
                 .groupBy("fp").agg(F.min("change_id").alias("change_id")))
     latest = latest_changes(fp.select(*batch.columns).distinct())
     prev = versions.select("resource_id", F.struct("changed_at", "change_id").alias("_v"))
@@ -98,35 +100,6 @@ def incremental_apply(base: DataFrame, snapshot: DataFrame, versions: DataFrame,
     touched = newer.select("resource_id")
     recomputed = apply_latest(base.join(touched, "resource_id", "left_semi"), newer)
     new_snapshot = snapshot.join(touched, "resource_id", "left_anti").unionByName(recomputed.select(*snapshot.columns))
-    new_versions = (versions.join(touched, "resource_id", "left_anti")
+    new_versions = (versions.select("resource_id", "changed_at", "change_id", "op").join(touched, "resource_id", "left_anti")
                     .unionByName(newer.select("resource_id", "changed_at", "change_id", "op")))
     return new_snapshot, new_versions, new_seen
-
-
-def update_by_key(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Set the columns present in ``changes`` on the rows of ``table`` with a matching key
-    (non-NULL new values only); other rows and columns are unchanged."""
-    cols = [c for c in changes.columns if c != key and c in table.columns]
-    ch = changes.dropDuplicates([key]).select(key, *[F.col(c).alias(f"_new_{c}") for c in cols])
-    j = table.join(ch, key, "left")
-    return j.select(*[F.coalesce(F.col(f"_new_{c}"), F.col(c)).cast(table.schema[c].dataType).alias(c) if c in cols
-                      else F.col(c) for c in table.columns])
-
-
-def upsert_rows(table: DataFrame, rows: DataFrame, key: str, update_cols: list[str]) -> DataFrame:
-    """Insert rows with new keys; for existing keys update only ``update_cols``."""
-    matched = F.col("_in_rows").isNotNull()
-    r = rows.withColumn("_in_rows", F.lit(True))
-    j = table.withColumn("_in_table", F.lit(True)).join(
-        r.select(key, "_in_rows", *[F.col(c).alias(f"_new_{c}") for c in rows.columns if c != key]), key, "full_outer")
-    out = []
-    for c in table.columns:
-        if c == key:
-            out.append(F.col(c))
-        elif f"_new_{c}" in j.columns and (c in update_cols):
-            out.append(F.when(matched, F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        elif f"_new_{c}" in j.columns:
-            out.append(F.when(F.col("_in_table").isNull(), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c))
-        else:
-            out.append(F.col(c))
-    return j.select(*out)

@@ -16,7 +16,7 @@ from vitalspark.operators import catalog as ops
 from vitalspark.operators.dedup import dense_rank_ids
 from vitalspark.operators.lookups import attach, small_side
 from vitalspark.operators.rules import keyword_match
-from vitalspark.plans.layers import write_layer, write_report
+from vitalspark.plans.layers import Layer, PartitionedLayer, write_layer, write_report
 from vitalspark.session import fresh_path, job_path
 from vitalspark.tables import load
 
@@ -101,77 +101,75 @@ def catalog_delete(spark: SparkSession, tables_dir: str, protected: list | None
 # --------------------------------------------------------------------------- snapshot store
 
 
-class CatalogStore:
-    """A versioned catalogue: each version N is three folders (snapshot, versions, seen) with a
-    unique tag, and an append-only ``commits`` table names the applied batches and the tag of
-    each version.  Version 0 is the base catalogue; every later version equals the base merged
-    with all changes applied so far.  A batch is committed after its version is fully written,
-    so a stopped run resumes from the last commit and a batch is never applied twice.  Nothing
-    is overwritten or deleted; old versions stay readable."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
+def bucket_of(c, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(c) if isinstance(c, str) else c), F.lit(buckets)).cast("int")
 
-    def _path(self, *parts) -> str:
-        return "/".join([self.root, *[str(p) for p in parts]])
 
-    def commits(self) -> DataFrame | None:
+class CatalogStore:
+    """A versioned catalogue kept in hash buckets of resource_id.
+
+    The base catalogue is stored once; the current snapshot, the latest applied change per
+    resource (``versions``) and the fingerprints of seen changes (``seen``) are partitioned
+    layers whose buckets are replaced by committed versions.  A batch reads and rewrites only the
+    buckets its changes touch, then records its id; a recorded batch is never applied again, and
+    a batch stopped before it is recorded can run again (the merge is idempotent).  Nothing is
+    overwritten or deleted; the current snapshot always equals the base merged with all changes
+    applied so far."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        self.spark, self.root, self.buckets = spark, root.rstrip("/"), buckets
+        self.base_layer = Layer(spark, f"{self.root}/base")
+        self.snap = PartitionedLayer(spark, f"{self.root}/snapshot", "bucket")
+        self.vers = PartitionedLayer(spark, f"{self.root}/versions", "bucket")
+        self.seen = PartitionedLayer(spark, f"{self.root}/seen", "bucket")
+
+    def _batches(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._path("commits"))
+            return self.spark.read.parquet(f"{self.root}/batches")
         except Exception:
             return None
 
-    def current_version(self) -> int | None:
-        c = self.commits()
-        if c is None:
-            return None
-        row = c.agg(F.max("version").alias("v")).first()
-        return None if row is None or row.v is None else int(row.v)
-
-    def _tag(self, version: int) -> str:
-        return self.commits().filter(F.col("version") == version).select("tag").first().tag
-
     def applied(self, batch_id: str) -> bool:
-        c = self.commits()
-        return c is not None and c.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        b = self._batches()
+        return b is not None and b.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def init(self, base: DataFrame) -> None:
-        """Version 0 is the base catalogue (no-op when the store already exists)."""
-        if self.current_version() is not None:
+        """Store the base catalogue (no-op when the store already exists)."""
+        if self.base_layer.exists():
             return
-        tag = f"v0-{uuid.uuid4().hex[:8]}"
-        base.write.parquet(self._path("snapshot", tag))
-        self.spark.createDataFrame([], "resource_id bigint, changed_at timestamp, change_id bigint, op string").write.parquet(
-            self._path("versions", tag))
-        self.spark.createDataFrame([], "fp string, change_id bigint").write.parquet(self._path("seen", tag))
-        self._commit("init", 0, tag)
-
-    def _commit(self, batch_id: str, version: int, tag: str) -> None:
-        row = [(batch_id, version, tag, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-        (self.spark.createDataFrame(row, "batch_id string, version int, tag string, committed_at timestamp_ntz")
-         .coalesce(1).write.mode("append").parquet(self._path("commits")))
-
-    def snapshot(self, version: int | None = None) -> DataFrame:
-        v = self.current_version() if version is None else version
-        return self.spark.read.parquet(self._path("snapshot", self._tag(v)))
+        self.base_layer.write(base)
+        self.snap.write_partitions(base.withColumn("bucket", bucket_of("resource_id", self.buckets)))
+
+    def _record(self, batch_id: str) -> None:
+        row = [(batch_id, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
+        (self.spark.createDataFrame(row, "batch_id string, committed_at timestamp_ntz")
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/batches"))
+
+    def snapshot(self) -> DataFrame:
+        return self.snap.read().drop("bucket")
+
+    def _touched(self, layer: PartitionedLayer, buckets: list, empty: str) -> DataFrame:
+        if not layer.exists():
+            return self.spark.createDataFrame([], empty)
+        return layer.read().filter(F.col("bucket").isin(buckets)).drop("bucket")
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
         """Apply one batch of changes; returns False when the batch was already applied."""
         if self.applied(batch_id):
             return False
-        v = self.current_version()
-        tag = self._tag(v)
-        snap = self.spark.read.parquet(self._path("snapshot", tag))
-        versions = self.spark.read.parquet(self._path("versions", tag))
-        seen = self.spark.read.parquet(self._path("seen", tag))
-        base = self.snapshot(0)
+        base = self.base_layer.read()
+        batch = batch.select("change_id", "resource_id", "op", "changed_at", *ops.CHANGE_VALUE_COLUMNS)
+        fps = batch.select(ops.change_fingerprint(batch).alias("fp"))
+        res_buckets = sorted({r[0] for r in batch.select(bucket_of("resource_id", self.buckets)).distinct().collect()})
+        fp_buckets = sorted({r[0] for r in fps.select(bucket_of("fp", self.buckets)).distinct().collect()})
+        snap = self._touched(self.snap, res_buckets, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in base.schema))
+        versions = self._touched(self.vers, res_buckets, "resource_id bigint, changed_at timestamp, change_id bigint, op string")
+        seen = self._touched(self.seen, fp_buckets, "fp string, change_id bigint")
         new_snap, new_versions, new_seen = ops.incremental_apply(base, snap, versions, seen, batch)
-        nv = v + 1
-        new_tag = f"v{nv}-{uuid.uuid4().hex[:8]}"
-        new_snap.write.parquet(self._path("snapshot", new_tag))
-        new_versions.write.parquet(self._path("versions", new_tag))
-        new_seen.write.parquet(self._path("seen", new_tag))
-        self._commit(batch_id, nv, new_tag)
+        self.snap.write_partitions(new_snap.withColumn("bucket", bucket_of("resource_id", self.buckets)), parts=res_buckets)
+        self.vers.write_partitions(new_versions.withColumn("bucket", bucket_of("resource_id", self.buckets)), parts=res_buckets)
+        self.seen.write_partitions(new_seen.withColumn("bucket", bucket_of("fp", self.buckets)), parts=fp_buckets)
+        self._record(batch_id)
         return True
 
 

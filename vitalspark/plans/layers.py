@@ -87,14 +87,15 @@ class PartitionedLayer(Layer):
         super().__init__(spark, path)
         self.column = column
 
-    def write_partitions(self, df: DataFrame, version: str | None = None) -> str:
-        """Write the new content of every partition present in ``df`` and commit them."""
+    def write_partitions(self, df: DataFrame, version: str | None = None, parts: list | None = None) -> str:
+        """Write the new content of every partition present in ``df`` and commit them.  ``parts``
+        names partitions to commit even when they end up empty (their rows were all removed)."""
         version = version or new_version()
         rows = df.withColumn("_version", F.lit(version))
         rows.write.parquet(f"{self.path}/{version}")
-        parts = [r[0] for r in self.spark.read.parquet(f"{self.path}/{version}")
-                 .select(F.col(self.column).cast("string")).distinct().collect()]
-        self._commit(version, parts)
+        written = {r[0] for r in self.spark.read.parquet(f"{self.path}/{version}")
+                   .select(F.col(self.column).cast("string")).distinct().collect()}
+        self._commit(version, sorted(written | {str(p) for p in (parts or [])}))
         return version
 
     def current_parts(self) -> DataFrame | None:
