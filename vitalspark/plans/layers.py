@@ -88,14 +88,19 @@ class PartitionedLayer(Layer):
         self.column = column
 
     def write_partitions(self, df: DataFrame, version: str | None = None, parts: list | None = None) -> str:
-        """Write the new content of every partition present in ``df`` and commit them.  ``parts``
-        names partitions to commit even when they end up empty (their rows were all removed)."""
+        """Write the new content of partitions and commit them: those present in ``df``, or, when
+        given, exactly ``parts`` (which must cover every partition of ``df``; partitions left
+        empty, because all their rows were removed, are committed empty)."""
         version = version or new_version()
         rows = df.withColumn("_version", F.lit(version))
         rows.write.parquet(f"{self.path}/{version}")
-        written = {r[0] for r in self.spark.read.parquet(f"{self.path}/{version}")
-                   .select(F.col(self.column).cast("string")).distinct().collect()}
-        self._commit(version, sorted(written | {str(p) for p in (parts or [])}))
+        if parts is None:
+            committed = {r[0] for r in self.spark.read.parquet(f"{self.path}/{version}")
+                         .select(F.col(self.column).cast("string")).distinct().collect()}
+        else:
+            # The caller names every partition the rows can fall in (a superset is fine).
+            committed = {str(p) for p in parts}
+        self._commit(version, sorted(committed))
         return version
 
     def current_parts(self) -> DataFrame | None:
