@@ -71,4 +71,6 @@ ORACLES = {
     "union_registry_sources": (registry.union_registry_sources, registry.UNION_REGISTRY_SOURCES_SQL),
     "reconcile_layers": (warehouse.reconcile_layers, warehouse.RECONCILE_LAYERS_SQL),
     "validate_medical_panel": (medical.validate_medical_panel, medical.VALIDATE_MEDICAL_PANEL_SQL),
+    "contents_monthly_extended": (warehouse.contents_monthly_extended, warehouse.CONTENTS_MONTHLY_EXTENDED_SQL),
+    "industry_distinct_rows": (warehouse.industry_distinct_rows, warehouse.INDUSTRY_DISTINCT_SQL),
 }

@@ -498,3 +498,17 @@ UNION ALL SELECT 'weather', (SELECT count(*) FROM weather_raw),
 UNION ALL SELECT 'contents', (SELECT count(*) FROM articles_raw),
        (SELECT sum(article_total) FROM ({CONTENTS_SUMMARY_SQL})), (SELECT count(*) FROM ({CONTENTS_SUMMARY_SQL}))
 """
+
+CONTENTS_MONTHLY_EXTENDED_SQL = CONTENTS_SUMMARY_SQL.replace(
+    "count(DISTINCT source) AS source_count",
+    "count(DISTINCT source) AS source_count, min(day) AS first_publish_date, max(day) AS last_publish_date, "
+    "count(DISTINCT day) AS record_days")
+
+INDUSTRY_DISTINCT_SQL = f"""
+SELECT DISTINCT industry_id, industry_type, product_name, category, registrant_region,
+       {_ISO_OR_MONTH.format(c='approval_date')} AS approval_date, status, source, source_url
+FROM product_raw
+WHERE industry_id IS NOT NULL AND industry_type IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL
+  AND approval_date IS NOT NULL AND status IS NOT NULL AND industry_type IN ('医疗器械', '药品制造', '药品研发')
+  AND {_ISO_OR_MONTH.format(c='approval_date')} IS NOT NULL
+"""
