@@ -73,4 +73,7 @@ ORACLES = {
     "validate_medical_panel": (medical.validate_medical_panel, medical.VALIDATE_MEDICAL_PANEL_SQL),
     "contents_monthly_extended": (warehouse.contents_monthly_extended, warehouse.CONTENTS_MONTHLY_EXTENDED_SQL),
     "industry_distinct_rows": (warehouse.industry_distinct_rows, warehouse.INDUSTRY_DISTINCT_SQL),
+    "contents_distinct_rows": (warehouse.contents_distinct_rows, warehouse.CONTENTS_DISTINCT_SQL),
+    "medical_distinct_rows": (warehouse.medical_distinct_rows, warehouse.MEDICAL_DISTINCT_SQL),
+    "medical_strict_panel": (warehouse.medical_strict_panel, warehouse.MEDICAL_STRICT_SQL),
 }

@@ -512,3 +512,43 @@ WHERE industry_id IS NOT NULL AND industry_type IS NOT NULL AND product_name IS
   AND approval_date IS NOT NULL AND status IS NOT NULL AND industry_type IN ('医疗器械', '药品制造', '药品研发')
   AND {_ISO_OR_MONTH.format(c='approval_date')} IS NOT NULL
 """
+
+CONTENTS_DISTINCT_SQL = f"""
+SELECT DISTINCT content_id, content_type, title, category, {_ISO_OR_MONTH.format(c='publish_date')} AS publish_date,
+       source, source_url, status
+FROM articles_raw
+WHERE content_id IS NOT NULL AND content_type IS NOT NULL AND title IS NOT NULL AND category IS NOT NULL
+  AND publish_date IS NOT NULL AND source IS NOT NULL AND source_url IS NOT NULL AND status IS NOT NULL
+  AND content_type IN ('news', 'policy', 'knowledge') AND status = 'published'
+  AND {_ISO_OR_MONTH.format(c='publish_date')} IS NOT NULL
+"""
+
+MEDICAL_DISTINCT_SQL = """
+SELECT record_id, TRY_CAST(trim(year) AS INTEGER) AS year, province,
+       TRY_CAST(trim(medical_health_institutions) AS BIGINT) AS medical_health_institutions,
+       TRY_CAST(trim(registered_nurses) AS BIGINT) AS registered_nurses,
+       TRY_CAST(trim(hospital_beds_share) AS DOUBLE) AS hospital_beds_share
+FROM medical_raw
+WHERE record_id IS NOT NULL AND year IS NOT NULL AND province IS NOT NULL
+  AND TRY_CAST(trim(year) AS INTEGER) BETWEEN 2014 AND 2023
+"""
+
+MEDICAL_STRICT_SQL = """
+SELECT province, y AS year, record_id, TRY_CAST(trim(medical_health_beds) AS BIGINT) AS medical_health_beds FROM (
+  SELECT *, TRY_CAST(trim(year) AS INTEGER) AS y,
+         row_number() OVER (PARTITION BY province, TRY_CAST(trim(year) AS INTEGER)
+           ORDER BY record_id NULLS FIRST, year, province_code NULLS FIRST, medical_health_institutions, hospitals NULLS FIRST,
+                    primary_healthcare_institutions NULLS FIRST, specialized_public_health_institutions NULLS FIRST,
+                    medical_health_beds, hospital_beds NULLS FIRST, primary_healthcare_beds NULLS FIRST,
+                    health_technicians NULLS FIRST, licensed_assistant_physicians, registered_nurses,
+                    permanent_population NULLS FIRST, beds_per_1000_people NULLS FIRST, physicians_per_1000_people NULLS FIRST,
+                    nurses_per_1000_people NULLS FIRST, institutions_per_10000_people NULLS FIRST,
+                    hospital_beds_share NULLS FIRST, primary_institution_share NULLS FIRST, source NULLS FIRST,
+                    update_date NULLS FIRST) AS rn
+  FROM medical_raw
+  WHERE province IS NOT NULL AND year IS NOT NULL AND TRY_CAST(trim(year) AS INTEGER) BETWEEN 2014 AND 2023
+    AND TRY_CAST(trim(medical_health_institutions) AS BIGINT) IS NOT NULL
+    AND TRY_CAST(trim(medical_health_beds) AS BIGINT) IS NOT NULL
+    AND TRY_CAST(trim(licensed_assistant_physicians) AS BIGINT) IS NOT NULL
+    AND TRY_CAST(trim(registered_nurses) AS BIGINT) IS NOT NULL) WHERE rn = 1
+"""
