@@ -39,3 +39,17 @@ def test_coverage_counts(spark, sf001):
     assert rows["ALL"].failed == sum(1 for r in web if r.http_status != 200)
     assert rows["ALL"].distinct_urls == len({r.url for r in web})
     assert sum(r.fetched for s, r in rows.items() if s != "ALL") == len(web)
+
+
+def test_page_jobs_keep_one_row_per_fetched_page_and_unique_keys(spark, sf001):
+    ok_pages = spark.read.parquet(os.path.join(sf001, "web_pages.parquet")).filter("http_status = 200").count()
+    for job in (pages.extract_page_facts, pages.extract_publisher, pages.extract_publish_date, pages.extract_summary):
+        df = job(spark, sf001)
+        assert df.count() == ok_pages == df.select("page_id").distinct().count()
+    links = pages.resolve_links(spark, sf001)
+    assert links.count() == links.select("page_id", "position").distinct().count()
+    assert links.filter(~links.link.rlike("^https?://") | links.link.contains("#")).count() == 0
+    arts = pages.extract_links(spark, sf001)
+    assert arts.count() == arts.select("link").distinct().count()
+    tables = pages.extract_leaf_tables(spark, sf001).collect()
+    assert all(len(t.cells) >= 2 and max(len(r) for r in t.cells) >= 2 for t in tables)
