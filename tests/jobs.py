@@ -76,4 +76,5 @@ ORACLES = {
     "contents_distinct_rows": (warehouse.contents_distinct_rows, warehouse.CONTENTS_DISTINCT_SQL),
     "medical_distinct_rows": (warehouse.medical_distinct_rows, warehouse.MEDICAL_DISTINCT_SQL),
     "medical_strict_panel": (warehouse.medical_strict_panel, warehouse.MEDICAL_STRICT_SQL),
+    "check_chart_tables": (dashboard.check_chart_tables, dashboard.CHECK_CHART_TABLES_SQL),
 }

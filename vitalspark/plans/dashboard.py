@@ -202,3 +202,13 @@ SELECT publish_month AS month,
        CAST(coalesce(sum(article_total) FILTER (WHERE content_type = 'knowledge'), 0) AS BIGINT) AS knowledge
 FROM ({warehouse.CONTENTS_SUMMARY_SQL}) s GROUP BY publish_month
 """
+
+CHECK_CHART_TABLES_SQL = f"""
+SELECT 'institution_by_region' AS chart, count(*) AS rows, 2 AS cols, CAST(NULL AS VARCHAR) AS first_month,
+       CAST(NULL AS VARCHAR) AS last_month, count(*) > 0 AND coalesce(sum(count), 0) > 1000000 AS ok
+FROM ({INSTITUTION_BY_REGION_SQL})
+UNION ALL SELECT 'institution_type', count(*), 2, NULL, NULL, count(*) > 0 FROM ({INSTITUTION_TYPE_SQL})
+UNION ALL SELECT 'medical_resources_chart', count(*), 4, NULL, NULL, count(*) > 0 FROM ({MEDICAL_RESOURCES_CHART_SQL})
+UNION ALL SELECT 'content_trend', count(*), 4, min(month), max(month), count(*) > 0 FROM ({CONTENT_TREND_SQL})
+UNION ALL SELECT 'resource_category_counts', count(*), 3, NULL, NULL, count(*) > 0 FROM ({catalog.RESOURCE_CATEGORY_COUNTS_SQL})
+"""
