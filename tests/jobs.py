@@ -77,4 +77,5 @@ ORACLES = {
     "medical_distinct_rows": (warehouse.medical_distinct_rows, warehouse.MEDICAL_DISTINCT_SQL),
     "medical_strict_panel": (warehouse.medical_strict_panel, warehouse.MEDICAL_STRICT_SQL),
     "check_chart_tables": (dashboard.check_chart_tables, dashboard.CHECK_CHART_TABLES_SQL),
+    "weather_incremental_warehouse": (weather.weather_incremental_warehouse, weather.INCREMENTAL_WAREHOUSE_SQL),
 }

@@ -296,3 +296,6 @@ p AS (SELECT record_date, CASE WHEN regexp_matches(t, '^[0-9]{4}-[0-9]{2}-[0-9]{
 SELECT record_date, strftime(day, '%Y-%m') AS month, CAST(year(day) AS VARCHAR) || '-Q' || CAST(quarter(day) AS VARCHAR) AS quarter
 FROM p WHERE day IS NOT NULL
 """
+
+INCREMENTAL_WAREHOUSE_SQL = ("SELECT record_quarter, region, avg_temperature, record_days FROM ("
+                             + warehouse.WEATHER_SUMMARY_SQL + ")")

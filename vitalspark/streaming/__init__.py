@@ -13,3 +13,4 @@ after a failure:
 * the catalogue uses :class:`vitalspark.plans.catalog.CatalogStore`, which records the
   batches it applied.
 """
+

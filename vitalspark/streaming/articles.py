@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vitalspark.functions.urls import is_http_url, without_fragment
 from vitalspark.streaming.sinks import merge_extreme, write_batch_partition
+from vitalspark.plans.articles import KEEP_FIRST_URL_SQL
 
 # Buckets of the URL table; a micro-batch rewrites only the buckets its URLs fall in.
 URL_BUCKETS = 64
@@ -32,3 +33,7 @@ def start_first_url(spark: SparkSession, landing: str, schema, checkpoint: str,
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+# Expected final table (DuckDB SQL over the whole input): the batch first-URL rule.
+FIRST_URL_STREAM_SQL = KEEP_FIRST_URL_SQL

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vitalspark.plans.catalog import CatalogStore
+from vitalspark.plans.catalog import CATALOG_CHANGE_MERGE_SQL
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()), T.StructField("resource_id", T.LongType()),
@@ -29,3 +30,7 @@ def start_change_stream(spark: SparkSession, landing: str, checkpoint: str, stor
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+# Expected final catalogue (DuckDB SQL over the whole input): the batch change merge.
+CHANGE_STREAM_SQL = CATALOG_CHANGE_MERGE_SQL

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 
 from vitalspark.sources.registry import main_id, parse_payloads
 from vitalspark.streaming.sinks import write_batch_partition
+from vitalspark.plans.registry import READ_REGISTRY_RECORDS_SQL
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()), T.StructField("source", T.StringType()),
@@ -36,3 +37,7 @@ def start_ingest(spark: SparkSession, landing: str, checkpoint: str, parsed_path
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+# Expected final parsed table (DuckDB SQL over the whole input).
+INGEST_STREAM_SQL = "SELECT record_id, source, main_id FROM (" + READ_REGISTRY_RECORDS_SQL + ") WHERE parsed"

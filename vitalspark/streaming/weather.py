@@ -12,6 +12,7 @@ from vitalspark.functions.numbers import finite_or_null, round_half_even
 from vitalspark.plans.weather import EXACT
 from vitalspark.plans.layers import Layer
 from vitalspark.streaming.sinks import merge_extreme, read_table
+from vitalspark.plans.weather import HOURLY_LATEST_READING_SQL, WEATHER_COLLECT_MONTHLY_SQL
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("record_time", T.TimestampNTZType()), T.StructField("region", T.StringType()),
@@ -94,3 +95,9 @@ def read_latest(spark: SparkSession, target: str) -> DataFrame:
 
 def read_monthly(spark: SparkSession, target: str) -> DataFrame:
     return Layer(spark, target).read()
+
+
+# Expected final tables (DuckDB SQL over the whole input): streams end equal to the batch jobs.
+MONTHLY_STREAM_SQL = WEATHER_COLLECT_MONTHLY_SQL
+LATEST_STREAM_SQL = ("SELECT representative_station, record_time, region, temperature, retrieved_at FROM ("
+                     + HOURLY_LATEST_READING_SQL + ")")
