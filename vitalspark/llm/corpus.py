@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitalspark.tables import load
 
@@ -34,3 +35,14 @@ def is_held_out(doc_id: Column) -> Column:
 def bounded_sample(rows: DataFrame, key: Column, limit: int, seed: int = 7) -> DataFrame:
     """At most ``limit`` rows, the same ones on every run: those with the least hash of ``key``."""
     return rows.orderBy(F.xxhash64(key, F.lit(seed)), key).limit(limit)
+
+
+def sample_per_class(rows: DataFrame, label: str, key: str, limit: int, seed: int = 3) -> DataFrame:
+    """About ``limit`` rows of each class, the same ones on every run: those with the least hash of ``key``.
+
+    Only keys are ranked, and every task passes on no more than ``limit`` of a class.
+    Rows that repeat a chosen key come along.
+    """
+    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(key, F.lit(seed)), key))
+    chosen = rows.select(label, key).distinct().withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+    return rows.join(chosen, [label, key])

@@ -198,26 +198,41 @@ def link_sets(sets: DataFrame, docs: DataFrame, width: int, threshold: int) -> D
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
-    """The near-duplicate group of each row: (doc_id, text_hash, n_shingles, component_id, kept).
+    """The near-duplicate group of each row: (doc_id, text_hash, n_shingles, component_id, kept, first).
 
     Rows are linked if their sets of ``width``-word shingles overlap by ``threshold``
     percent or more.  ``component_id`` is the least id that links reach, and ``kept``
     marks the row that has it.  Texts without words, NULL ones too, are linked with
-    nothing and kept.  Rows that repeat an id are judged by their own texts.
+    nothing and kept.  Rows that repeat an id are judged by their own texts; ``first``
+    marks just one text of each group even then.
     """
     rows = cut_lineage(sketch(docs, width))
     sets = cut_lineage(rows.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("least_id"), F.min(F.struct("doc_id", "text_hash")).alias("sample"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("sample"),
         F.any_value("n_shingles").alias("n_shingles"), F.any_value("registers").alias("registers"), F.any_value("bands").alias("bands")))
     linked = link_sets(sets, docs, width, threshold)
-    placed = sets.join(linked, sets.set_id == linked.id, "left").select("set_id", "least_id", F.coalesce("component", "set_id").alias("component"))
-    least = placed.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    groups = placed.join(least, "component").select("set_id", "component_id")
-    component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
+    placed = sets.join(linked, sets.set_id == linked.id, "left").select("set_id", "sample", F.coalesce("component", "set_id").alias("component"))
+    firsts = placed.groupBy("component").agg(F.min("sample").alias("first"))
+    groups = placed.join(firsts, "component").select("set_id", "first")
+    alone = F.col("set_id").isNull()
+    component = F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    first = F.col("doc_id").eqNullSafe(component) & (alone | (F.col("text_hash") == F.col("first.text_hash")))
     return (rows.select("doc_id", "text_hash", "n_shingles", "set_id").join(groups, "set_id", "left")
-            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")))
+            .select("doc_id", "text_hash", "n_shingles", component.alias("component_id"),
+                    F.col("doc_id").eqNullSafe(component).alias("kept"), first.alias("first")))
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group and all other columns unchanged.
+
+    Rows that repeat both id and text count as copies, also when the text is empty.
+    """
+    chosen = near_duplicates(docs, width, threshold).where("first").select("doc_id", "text_hash").distinct().alias("c")
+    keyed = docs.withColumn("_text_hash", F.xxhash64("text")).alias("d")
+    return (keyed.join(chosen, F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.col("d._text_hash") == F.col("c.text_hash")), "left_semi")
+            .dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash"))
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents, on 3-word shingles at 85 percent."""
-    return near_duplicates(read_documents(spark, tables_dir, "doc_id", "text"), width=3, threshold=85).drop("text_hash")
+    return near_duplicates(read_documents(spark, tables_dir, "doc_id", "text"), width=3, threshold=85).drop("text_hash", "first")
