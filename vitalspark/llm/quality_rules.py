@@ -99,6 +99,17 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "t
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)))
 
 
+def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The documents that pass, with their own columns.
+
+    Rows are unpacked from an array that is empty for the others.  A filter would be
+    moved below the counts and work them out again for every word.
+    """
+    own = F.struct(*(F.col(f"_row.`{name}`") for name in docs.columns))
+    judged = apply_rules(docs.select(F.struct(*docs.columns).alias("_row"), "text"), rules)
+    return judged.select(F.inline(F.when(F.col("kept"), F.array(own))))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The counts and the verdict of every document."""
     return apply_rules(read_documents(spark, tables_dir, "doc_id", "text")).select(
