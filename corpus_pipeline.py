@@ -15,14 +15,14 @@ from pyspark.sql import functions as F
 from vitalspark.llm.minhash_dedup import drop_near_duplicates
 from vitalspark.llm.mixing import mix_documents
 from vitalspark.llm.piece_tokens import MODEL_FILE, encode_texts, read_model, token_count
-from vitalspark.llm.quality_rules import apply_rules
+from vitalspark.llm.quality_rules import keep_good
 from vitalspark.llm.secret_scan import labelled_strings, redact, scan_texts, train_weights
 from vitalspark.session import fresh_path
 from vitalspark.tables import table_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return apply_rules(docs).where("kept").select(docs.columns)
+    return keep_good(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
