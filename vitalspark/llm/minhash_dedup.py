@@ -8,7 +8,7 @@ agree by chance, and then exactly, on the full sets.
 
 Equal sets are joined beforehand, so a group of copies counts as one text.  Large
 groups of near copies are not compared pairwise either: every text of a band is
-first compared with the band's least one, and only texts that are still
+first compared with its most central one, and only texts that are still
 unconnected after that are compared with the others.
 """
 
@@ -28,8 +28,10 @@ from vitalspark.session import cut_lineage
 
 REGISTERS, BAND, MANTISSA_BITS = 128, 6, 3
 BANDS = REGISTERS // BAND
-#: How far below the threshold an estimate may lie; over four standard errors of 128 registers.
-SLACK = 0.15
+#: How far below the threshold an estimate may lie: three standard errors of 128 registers.
+SLACK = 0.1
+#: How often the texts of a band are compared with one of them before the rest is compared pair by pair.
+STAR_ROUNDS = 2
 MAX_WORD_HASHES = 400_000
 
 
@@ -142,14 +144,16 @@ def alike(threshold: int) -> Column:
     return (100 * least >= threshold * most) & (estimate(F.col("x.registers"), F.col("y.registers")) >= threshold / 100 - SLACK)
 
 
-def confirm(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
-    """The pairs (a, b) of set ids whose full sets overlap by ``threshold`` percent or more."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = ends.join(sets.select("set_id", "sample.*"), "set_id")
-    texts = cut_lineage(docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text")).alias("d")
-                        .join(wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash")))
-                        .groupBy("set_id").agg(F.any_value("text").alias("text")))
+def texts_of(sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """(set_id, text): one text for each set, from the documents."""
+    wanted = sets.select("set_id", "sample.*")
+    found = (docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text")).alias("d")
+             .join(wanted.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")) & (F.col("d.text_hash") == F.col("w.text_hash"))))
+    return cut_lineage(found.groupBy("set_id").agg(F.any_value("text").alias("text")))
+
 
+def confirm(pairs: DataFrame, texts: DataFrame, width: int, threshold: int) -> DataFrame:
+    """The pairs (a, b) of set ids whose full sets overlap by ``threshold`` percent or more."""
     @F.pandas_udf("boolean")
     def overlap(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         last, held = None, set()
@@ -172,29 +176,41 @@ def link_sets(sets: DataFrame, docs: DataFrame, width: int, threshold: int) -> D
     """(id, component) for all sets that are linked with another one."""
     known = sets.select("set_id", "n_shingles", "registers")
     members = sets.select("set_id", F.explode("bands").alias("band"))
-    hubs = members.groupBy("band").agg(F.min("set_id").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = cut_lineage(members.join(hubs, "band"))
-
-    def candidates(pairs: DataFrame) -> DataFrame:
-        return cut_lineage(pairs.distinct().join(known.alias("x"), F.col("a") == F.col("x.set_id"))
-                           .join(known.alias("y"), F.col("b") == F.col("y.set_id")).where(alike(threshold)).select("a", "b"))
-
-    stars = candidates(members.where("set_id != hub").select(F.col("hub").alias("a"), F.col("set_id").alias("b")))
-    links = cut_lineage(confirm(stars, sets, docs, width, threshold))
-
-    # What is left: pairs in a band whose ends are not connected yet.  Each has an end outside the band's largest component.
-    found = connect(links)
-    placed = (members.join(found, members.set_id == found.id, "left")
-              .select("band", "set_id", F.coalesce("component", "set_id").alias("component")))
-    main = (placed.groupBy("band", "component").count().groupBy("band")
-            .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    placed = cut_lineage(placed.join(main, "band").join(known, "set_id")
-                         .select("band", "set_id", "component", "main", "n_shingles", "registers"))
+    shared = members.groupBy("band").count().where("count > 1")
+    members = cut_lineage(members.join(shared, "band"))
+    # The set that meets most others stands in the middle of its group.
+    central = members.groupBy("set_id").agg(F.sum("count").alias("met"))
+    members = cut_lineage(members.join(central, "set_id").select("band", "set_id", "met"))
+    texts = texts_of(sets.join(central, "set_id", "left_semi"), docs)
+
+    def unconnected(links: DataFrame | None) -> DataFrame:
+        """The members of bands that hold several components, with the band's largest one."""
+        placed = members.withColumn("component", F.col("set_id"))
+        if links is not None:
+            placed = members.join(connect(links), F.col("set_id") == F.col("id"), "left").select(
+                *members.columns, F.coalesce("component", "set_id").alias("component"))
+        main = (placed.groupBy("band", "component").count().groupBy("band")
+                .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+        return cut_lineage(placed.join(main.drop("n"), "band"))
+
+    links = None
+    for _ in range(STAR_ROUNDS):
+        placed = unconnected(links)
+        hub = F.max_by(F.struct("set_id", "component"), F.struct(F.col("component") != F.col("main"), "met", "set_id"))
+        stars = (placed.join(placed.groupBy("band").agg(hub.alias("hub")), "band").where("component != hub.component")
+                 .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
+        likely = (stars.join(known.alias("x"), F.col("a") == F.col("x.set_id")).join(known.alias("y"), F.col("b") == F.col("y.set_id"))
+                  .where(alike(threshold)).select("a", "b"))
+        found = cut_lineage(confirm(likely, texts, width, threshold))
+        links = found if links is None else links.union(found)
+
+    # What is left: pairs in a band that are not connected yet.  One end of each lies outside the band's largest component.
+    placed = cut_lineage(unconnected(links).join(known, "set_id"))
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id")))
     rest = cut_lineage(x.join(y, (F.col("x.band") == F.col("y.band")) & apart & alike(threshold))
                        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    return connect(links.union(confirm(rest, sets, docs, width, threshold)))
+    return connect(links.union(confirm(rest, texts, width, threshold)))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
