@@ -25,8 +25,9 @@ def to_long(c) -> Column:
 
 
 def to_double(c) -> Column:
-    """Trimmed numeric text to DOUBLE (``NaN`` included); junk is NULL."""
-    return try_cast(strip_ws(_col(c)), "double")
+    """Trimmed plain number, or ``NaN``, to DOUBLE; anything else, such as ``12d`` or ``Infinity``, is NULL."""
+    text = strip_ws(_col(c))
+    return F.when(text.rlike(r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"), try_cast(text, "double"))
 
 
 def is_plain_int(c) -> Column:

@@ -18,7 +18,7 @@ from vitalspark.operators.lookups import attach, small_side
 from vitalspark.operators.rules import keyword_match
 from vitalspark.plans.layers import write_layer, write_report
 from vitalspark.session import fresh_path, job_path
-from vitalspark.tables import load
+from vitalspark.tables import load, read_if_present
 
 PUBLISHED = "已发布"
 DRAFT = "草稿"
@@ -116,10 +116,7 @@ class CatalogStore:
         return "/".join([self.root, *[str(p) for p in parts]])
 
     def commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self._path("commits"))
-        except Exception:
-            return None
+        return read_if_present(self.spark, self._path("commits"))
 
     def current_version(self) -> int | None:
         c = self.commits()

@@ -21,6 +21,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitalspark.tables import read_if_present
+
 log = logging.getLogger("vitalspark")
 
 COMMIT_SCHEMA = "version string, part string, committed_at timestamp_ntz"
@@ -41,10 +43,7 @@ class Layer:
         self.spark, self.path = spark, path.rstrip("/")
 
     def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_commits")
-        except Exception:
-            return None
+        return read_if_present(self.spark, f"{self.path}/_commits")
 
     def _commit(self, version: str, parts: list[str] | None = None) -> None:
         now = _now()

@@ -18,7 +18,7 @@ from vitalspark.plans import warehouse
 from vitalspark.plans.layers import PartitionedLayer, write_layer, write_report
 from vitalspark.session import cut_lineage, fresh_path, job_path
 from vitalspark.sources.raw import WEATHER_COLUMNS, read_raw_table
-from vitalspark.tables import load
+from vitalspark.tables import load, read_if_present
 
 MEASURES = ["temperature", "humidity", "precipitation", "wind_speed"]
 EXPECTED_TIMEZONE = "Asia/Shanghai"
@@ -196,10 +196,8 @@ class WeatherIncremental:
         self.summary_layer = PartitionedLayer(spark, f"{self.root}/summary", "record_quarter")
 
     def _recorded(self) -> set:
-        try:
-            return {r.batch_id for r in self.spark.read.parquet(f"{self.root}/batches").select("batch_id").collect()}
-        except Exception:
-            return set()
+        batches = read_if_present(self.spark, f"{self.root}/batches")
+        return set() if batches is None else {r.batch_id for r in batches.select("batch_id").collect()}
 
     def add_batch(self, raw: DataFrame, batch_id: str) -> bool:
         if batch_id in self._recorded():

@@ -41,14 +41,19 @@ def _split_header(line: str) -> list[str]:
 
 def export_inventory(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """One row per file: path, encoding (UTF-8 when the bytes are valid UTF-8, else GB18030)
-    and the file's first 4 KiB (enough for its header line)."""
+    and the bytes of the file's first line, one character for each."""
     files = spark.read.format("binaryFile").load(paths)
     return files.select("path", F.when(F.is_valid_utf8(F.col("content")), "UTF-8").otherwise("GB18030").alias("encoding"),
-                        F.substring(F.col("content"), 1, 4096).alias("head"))
+                        F.substring_index(F.decode(F.col("content"), "ISO-8859-1"), "\n", 1).alias("head"))
 
 
-def _header_line(head: bytes, encoding: str) -> str:
-    text = bytes(head).decode("utf-8-sig" if encoding == "UTF-8" else "gb18030", errors="ignore")
+def _unique(names: list[str]) -> list[str]:
+    """Repeated header names get a number, so every column stays."""
+    return [n if names.index(n) == i else f"{n} ({names[:i].count(n) + 1})" for i, n in enumerate(names)]
+
+
+def _header_line(head: str, encoding: str) -> str:
+    text = head.encode("latin-1").decode("utf-8-sig" if encoding == "UTF-8" else "gb18030", errors="ignore")
     return text.splitlines()[0] if text else ""
 
 
@@ -67,7 +72,7 @@ def read_export_files(spark: SparkSession, paths: list[str] | str) -> DataFrame:
         raw_names = _split_header(header)
         if not raw_names:
             continue
-        names = [clean_header(n) for n in raw_names]
+        names = _unique([clean_header(n) for n in raw_names])
         schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(names))])
         df = (spark.read.schema(schema).option("header", True).option("encoding", encoding).option("escape", '"')
               .option("multiLine", True).csv(files).withColumn("file", F.col("_metadata.file_path")))

@@ -20,6 +20,7 @@ def export_csv(df: DataFrame, path: str, columns: list[str], null_as: str = "",
         out = out.withColumnRenamed(columns[0], BOM + columns[0])
     (out.coalesce(1).write.option("header", True).option("nullValue", null_as)
      .option("emptyValue", '""').option("quote", '"').option("escape", '"').option("quoteAll", False)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("encoding", "UTF-8").csv(path))
     return path
 
