@@ -1,10 +1,14 @@
 """Finding near-duplicate texts with HyperMinHash registers.
 
-A text is the set of its word shingles.  For each of 128 hash functions a
-register keeps the number of leading zeros of the least hash and the three bits
-after them, one byte in all.  Texts that agree in every register of a band are
-compared: first by an estimate from the registers, corrected for registers that
-agree by chance, and then exactly, on the full sets.
+A text is the set of its word shingles.  A register keeps the number of leading
+zeros of the least hash and a few bits after them.  Texts that agree in every
+register of a band are compared: first by an estimate, and then exactly, on the
+full sets.
+
+Bands take the least hash under each of 128 hash functions.  The estimate takes
+the least hash in each of 2,048 buckets, which describes a short text almost
+completely.  Those registers are folded into 1,024 parity bits, and the estimate
+is corrected for registers that meet in one bit.
 
 Equal sets are joined beforehand, so a group of copies counts as one text.  Large
 groups of near copies are not compared pairwise either: every text of a band is
@@ -28,8 +32,10 @@ from vitalspark.session import cut_lineage
 
 REGISTERS, BAND, MANTISSA_BITS = 128, 6, 3
 BANDS = REGISTERS // BAND
-#: How far below the threshold an estimate may lie: three standard errors of 128 registers.
-SLACK = 0.1
+BUCKET_BITS, BUCKET_MANTISSA_BITS, PARITY_BITS = 11, 8, 1024
+BUCKETS = 1 << BUCKET_BITS
+#: By how many standard errors an estimate may miss the threshold.
+SLACK = 3
 #: How often the texts of a band are compared with one of them before the rest is compared pair by pair.
 STAR_ROUNDS = 2
 MAX_WORD_HASHES = 400_000
@@ -48,6 +54,14 @@ def shingles(text: str | None, width: int) -> set[tuple[bytes, ...]]:
     return set(zip(*(found[i:] for i in range(width))))
 
 
+def compress(least: np.ndarray, mantissa_bits: int) -> np.ndarray:
+    """Registers of 64-bit hashes: up to 31 leading zeros, then the bits after the first one."""
+    exponent = np.frexp(least.astype(np.float64))[1]
+    zeros = np.clip(64 - exponent, 0, 31)
+    after = np.where(exponent > mantissa_bits, least >> np.maximum(exponent - 1 - mantissa_bits, 0).astype(np.uint64), least)
+    return zeros << mantissa_bits | (after & np.uint64((1 << mantissa_bits) - 1)).astype(np.int64)
+
+
 class Sketcher:
     """Turns texts into shingle hashes and registers; word hashes are kept between texts."""
 
@@ -80,27 +94,22 @@ class Sketcher:
             for i, factor in enumerate(self.factors):
                 # The high half of a product depends on all lower bits; folding it in once more mixes the low half.
                 least[i] = min(least[i], (block * factor).min())
-        exponent = np.frexp(least.astype(np.float64))[1]
-        zeros = np.clip(64 - exponent, 0, 31)
-        after = np.where(exponent > MANTISSA_BITS, least >> np.maximum(exponent - 1 - MANTISSA_BITS, 0).astype(np.uint64), least)
-        return (zeros << MANTISSA_BITS | (after & np.uint64((1 << MANTISSA_BITS) - 1)).astype(np.int64)).astype(np.uint8)
+        return compress(least, MANTISSA_BITS).astype(np.uint8)
 
-
-def chance_agreement() -> float:
-    """How often two registers of unrelated sets of like size agree.
-
-    A least hash of n is nearly exponential with rate n; two of them share a cell of the
-    registers with the sum of the cells' squared chances.
-    """
-    octaves = np.arange(-12, 24)[:, None]
-    edges = (2.0 ** octaves) * (1 + np.arange((1 << MANTISSA_BITS) + 1) / (1 << MANTISSA_BITS))
-    chances = np.exp(-edges[:, :-1]) - np.exp(-edges[:, 1:])
-    return float((chances ** 2).sum())
+    def parity(self, hashes: np.ndarray) -> np.ndarray:
+        """The registers of all buckets that hold a hash, each of which flips one of the parity bits."""
+        buckets = (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
+        least = np.flatnonzero(np.diff(buckets, prepend=-1))
+        registers = compress(hashes[least] << np.uint64(BUCKET_BITS), BUCKET_MANTISSA_BITS)
+        mixed = (registers << BUCKET_BITS | buckets[least]).astype(np.uint64) * self.factors[0]
+        mixed = (mixed ^ (mixed >> np.uint64(32))) * self.factors[1]
+        flips = np.bincount((mixed >> np.uint64(32)).astype(np.int64) % PARITY_BITS, minlength=PARITY_BITS)
+        return np.packbits((flips & 1).astype(np.uint8)).view(np.int64)
 
 
 def sketch(docs: DataFrame, width: int) -> DataFrame:
-    """(doc_id, text_hash, n_shingles, set_id, registers, bands) of each row; registers are eight to a long."""
-    schema = ("doc_id bigint, text_hash bigint, n_shingles bigint, set_id binary, registers array<bigint>, bands array<bigint>")
+    """(doc_id, text_hash, n_shingles, set_id, parity, bands) of each row."""
+    schema = ("doc_id bigint, text_hash bigint, n_shingles bigint, set_id binary, parity array<bigint>, bands array<bigint>")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sketcher = Sketcher(width)
@@ -114,34 +123,36 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
                     continue
                 registers = sketcher.registers(hashes)
                 bands = registers[:BANDS * BAND].reshape(BANDS, BAND).astype(np.int64) @ weights
-                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), registers.view(np.int64),
+                rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), sketcher.parity(hashes),
                              bands | np.arange(BANDS, dtype=np.int64) << 8 * BAND))
-            n, ids, registers, bands = zip(*rows) if rows else ((),) * 4
+            n, ids, parity, bands = zip(*rows) if rows else ((),) * 4
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": n,
-                                "set_id": ids, "registers": registers, "bands": bands})
+                                "set_id": ids, "parity": parity, "bands": bands})
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(run, schema)
 
 
-def estimate(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity from registers, without those that agree by chance.
+def most_flips(n: Column, m: Column, similarity: float) -> Column:
+    """How many parity bits may differ between sets of ``n`` and ``m`` shingles that are so similar.
 
-    Unequal bytes are counted eight at a time: each byte of the XOR is folded into its lowest bit.
+    Registers that only one set has flip a bit each; two that meet in one bit cancel
+    out, which the exponential corrects.  Three standard errors are added.
     """
-    different = F.lit(0)
-    for i in range(REGISTERS // 8):
-        x = a[i].bitwiseXOR(b[i])
-        for shift in (4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift))
-        different = different + F.bit_count(x.bitwiseAND(F.lit(0x0101010101010101)))
-    chance = chance_agreement()
-    return (1 - different / REGISTERS - chance) / (1 - chance)
+    def filled(size: Column) -> Column:
+        return BUCKETS * (1 - F.exp(-size / BUCKETS))
+
+    unshared = filled(n) + filled(m) - 2 * similarity * filled((n + m) / (1 + similarity))
+    kept = F.exp(-2 * unshared / PARITY_BITS)
+    from_buckets = 2 * unshared * filled((n + m) / 2) / BUCKETS * kept * kept
+    from_bits = PARITY_BITS / 4 * (1 - kept * kept * (1 + 4 * unshared / PARITY_BITS))
+    return PARITY_BITS / 2 * (1 - kept) + 1 + SLACK * F.sqrt(from_buckets + from_bits)
 
 
 def alike(threshold: int) -> Column:
     """Whether texts ``x`` and ``y`` may reach ``threshold`` percent, judged by sizes and registers."""
-    least, most = F.least("x.n_shingles", "y.n_shingles"), F.greatest("x.n_shingles", "y.n_shingles")
-    return (100 * least >= threshold * most) & (estimate(F.col("x.registers"), F.col("y.registers")) >= threshold / 100 - SLACK)
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    flips = sum((F.bit_count(F.col("x.parity")[i].bitwiseXOR(F.col("y.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return (100 * F.least(n, m) >= threshold * F.greatest(n, m)) & (flips <= most_flips(n, m, threshold / 100))
 
 
 def texts_of(sets: DataFrame, docs: DataFrame) -> DataFrame:
@@ -174,7 +185,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, threshold: int) -> D
 
 def link_sets(sets: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
     """(id, component) for all sets that are linked with another one."""
-    known = sets.select("set_id", "n_shingles", "registers")
+    known = sets.select("set_id", "n_shingles", "parity")
     members = sets.select("set_id", F.explode("bands").alias("band"))
     shared = members.groupBy("band").count().where("count > 1")
     members = cut_lineage(members.join(shared, "band"))
@@ -225,7 +236,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> Dat
     rows = cut_lineage(sketch(docs, width))
     sets = cut_lineage(rows.where("set_id is not null").groupBy("set_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("sample"),
-        F.any_value("n_shingles").alias("n_shingles"), F.any_value("registers").alias("registers"), F.any_value("bands").alias("bands")))
+        F.any_value("n_shingles").alias("n_shingles"), F.any_value("parity").alias("parity"), F.any_value("bands").alias("bands")))
     linked = link_sets(sets, docs, width, threshold)
     placed = sets.join(linked, sets.set_id == linked.id, "left").select("set_id", "sample", F.coalesce("component", "set_id").alias("component"))
     firsts = placed.groupBy("component").agg(F.min("sample").alias("first"))
