@@ -39,17 +39,21 @@ def attach_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attach(res, cats, "category_id", "cate_id", ["cate_name"]).select("resource_id", "category_id", "cate_name")
 
 
-def resource_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Published resources per enabled category; the status test belongs to the join, so a
-    category without published resources shows 0."""
+def category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Published resources per enabled category (name, value, sort, cate_id); the status test
+    belongs to the join, so a category without published resources shows 0."""
     cats = load(spark, tables_dir, "resource_category", ["cate_id", "cate_name", "sort", "status"]).filter("status = 1")
     counts = (_resources(spark, tables_dir, ["category_id", "resource_status"])
               .filter(F.col("resource_status") == PUBLISHED)
               .groupBy("category_id").agg(F.count(F.lit(1)).alias("n")))
     joined = cats.join(counts, cats.cate_id == counts.category_id, "left")
-    return (joined.select(F.col("cate_name").alias("name"), F.coalesce("n", F.lit(0)).cast("bigint").alias("value"),
-                          "sort", "cate_id")
-            .orderBy("sort", "cate_id").drop("cate_id"))
+    return joined.select(F.col("cate_name").alias("name"), F.coalesce("n", F.lit(0)).cast("bigint").alias("value"),
+                         "sort", "cate_id")
+
+
+def resource_category_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The resource category chart in display order."""
+    return category_counts(spark, tables_dir).orderBy("sort", "cate_id").drop("cate_id")
 
 
 def catalog_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,6 +175,12 @@ class CatalogStore:
         self._commit(batch_id, nv, new_tag)
         return True
 
+    def apply_new(self, feed: DataFrame) -> bool:
+        """Apply what a growing feed holds beyond the changes applied so far; False if that is nothing."""
+        seen = self.spark.read.parquet(self._path("seen", self._tag(self.current_version()))).select("fp")
+        new = feed.withColumn("fp", ops.change_fingerprint(feed)).join(seen, "fp", "left_anti").select(*feed.columns)
+        return not new.isEmpty() and self.apply(new, f"feed-{uuid.uuid4().hex}")
+
 
 CATALOG_COLUMNS = ["resource_id", "resource_name", "resource_status", "security_level", "record_count"]
 
@@ -178,12 +188,11 @@ CATALOG_COLUMNS = ["resource_id", "resource_name", "resource_status", "security_
 def catalog_change_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply the whole change feed to the catalogue and write the new snapshot.
 
-    The feed is applied through a :class:`CatalogStore`; rerunning with the same
-    ``store_root`` finds the batch committed and applies nothing twice."""
+    The feed is applied through a :class:`CatalogStore`; a later run with the same
+    ``store_root`` applies only the changes that have come since."""
     store = CatalogStore(spark, store_root or fresh_path(spark, "catalog", "store"))
     store.init(_resources(spark, tables_dir))
-    changes = load(spark, tables_dir, "resource_changes")
-    store.apply(changes, "full-feed")
+    store.apply_new(load(spark, tables_dir, "resource_changes"))
     return store.snapshot().select(*CATALOG_COLUMNS)
 
 

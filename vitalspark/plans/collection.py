@@ -4,6 +4,7 @@ quality reports, raw-table registration and the article type classifier."""
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +27,8 @@ from vitalspark.tables import load
 
 def register_raw_tables(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Create the raw-layer tables (all text) over their data if absent; rows per table.  By
-    default each source folder gets its own raw database (``ods_<folder>``)."""
-    import re
-
-    database = database or "ods_" + re.sub(r"[^0-9A-Za-z]+", "_", tables_dir.rstrip("/").rsplit("/", 1)[-1]).strip("_").lower()
+    default each source folder gets its own raw database, named after its whole path."""
+    database = database or "ods_" + hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
     rows = register(spark, tables_dir, database, location=job_path(spark, "catalog_db", f"{database}.db"))
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 

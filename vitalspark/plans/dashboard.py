@@ -6,6 +6,8 @@ The charts add annual stock figures over all years on purpose (the dashboard sho
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from vitalspark.plans.layers import write_layer
 from vitalspark.session import job_path
 
 ARTICLE_TYPES = ["news", "policy", "knowledge"]
+INSTITUTION_TYPES = ["医院", "基层医疗卫生机构", "专业公共卫生机构"]
 
 
 def _zero_sum(c: str) -> F.Column:
@@ -37,10 +40,8 @@ def chart_medical_resources(summary: DataFrame) -> DataFrame:
 def chart_institution_type(cleaned: DataFrame) -> DataFrame:
     totals = cleaned.agg(_zero_sum("hospitals").alias("h"), _zero_sum("primary_healthcare_institutions").alias("p"),
                          _zero_sum("specialized_public_health_institutions").alias("s"))
-    return totals.select(F.explode(F.array(
-        F.struct(F.lit("医院").alias("name"), F.col("h").alias("value")),
-        F.struct(F.lit("基层医疗卫生机构").alias("name"), F.col("p").alias("value")),
-        F.struct(F.lit("专业公共卫生机构").alias("name"), F.col("s").alias("value")))).alias("kv")).select("kv.*")
+    return totals.select(F.inline(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col(total).alias("value")) for name, total in zip(INSTITUTION_TYPES, "hps")])))
 
 
 def chart_content_trend(summary: DataFrame) -> DataFrame:
@@ -112,6 +113,29 @@ def chart_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series_arrays(chart, "region", ["region", "beds", "doctors", "nurses"])
 
 
+def chart_lines(chart: DataFrame, name: str, label: str, values: list[str], order: list[F.Column]) -> DataFrame:
+    """One row (chart, series, labels, values) for each value column of a chart table, in ``order``."""
+    row = F.struct(*[key.alias(f"_order{i}") for i, key in enumerate(order)], F.col(label).alias("_label"), *values)
+    packed = chart.agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    series = [F.struct(F.lit(v).alias("series"), F.col("rows._label").alias("labels"), F.col(f"rows.{v}").alias("values"))
+              for v in values]
+    return packed.select(F.lit(name).alias("chart"), F.inline(F.array(*series)))
+
+
+def dashboard_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All five dashboard charts as parallel label and value arrays, one row per series."""
+    charts = chart_tables(spark, tables_dir)
+    type_order = F.array_position(F.array(*map(F.lit, INSTITUTION_TYPES)), F.col("name"))
+    lines = [
+        chart_lines(charts["institution_by_region"], "institution_by_region", "region", ["count"], [F.col("region")]),
+        chart_lines(charts["institution_type"], "institution_type", "name", ["value"], [type_order]),
+        chart_lines(charts["medical_resources_chart"], "medical_resources", "region", ["beds", "doctors", "nurses"], [F.col("region")]),
+        chart_lines(charts["content_trend"], "content_trend", "month", ARTICLE_TYPES, [F.col("month")]),
+        chart_lines(catalog.category_counts(spark, tables_dir), "resource_category", "name", ["value"], [F.col("sort"), F.col("cate_id")]),
+    ]
+    return reduce(DataFrame.unionByName, lines)
+
+
 def chart_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     _, med_clean, med_summary = warehouse.medical_layers(spark, tables_dir)
     contents_summary = warehouse.contents_layers(spark, tables_dir)[2]

@@ -41,6 +41,9 @@ RAW_TABLES = {
     "articles_raw": COLLECTED_CONTENT_COLUMNS,
 }
 
+# Typed columns that the crawler adds behind the collected ones.
+STAMP_COLUMNS = {"articles_raw": ["crawl_seq", "fetched_at"]}
+
 
 def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
@@ -79,15 +82,20 @@ def read_inferred_csv(spark: SparkSession, path: str, schema: T.StructType | Non
 
 def register_raw_tables(spark: SparkSession, tables_dir: str, database: str = "ods",
                         location: str | None = None) -> list[tuple[str, int]]:
-    """Create the raw-layer database and one table per raw table over its data, each with the
-    declared all-text schema, only when absent; return (table, rows) per table."""
+    """Create the raw-layer database and one table per raw table over its data, all columns
+    text, only when absent; return (table, rows) per table.  Where the crawler stamped rows
+    with typed columns, the table is a view that casts them."""
     db_clause = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{db_clause}")
     out = []
     for name, cols in RAW_TABLES.items():
-        ddl = ", ".join(f"`{c}` STRING" for c in cols)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet "
-                  f"OPTIONS (path '{table_path(tables_dir, name)}')")
+        path = table_path(tables_dir, name)
+        if name in STAMP_COLUMNS:
+            texts = ", ".join(f"CAST(`{c}` AS STRING) AS `{c}`" for c in [*cols, *STAMP_COLUMNS[name]])
+            spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{name} AS SELECT {texts} FROM parquet.`{path}`")
+        else:
+            ddl = ", ".join(f"`{c}` STRING" for c in cols)
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({ddl}) USING parquet OPTIONS (path '{path}')")
         out.append((name, spark.table(f"{database}.{name}").count()))
     return out
 
