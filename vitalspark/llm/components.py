@@ -23,6 +23,7 @@ def connect(links: DataFrame) -> DataFrame:
     before = None
     while True:
         edges = cut_lineage(_to_smaller(_to_larger(edges)))
+        free_shuffle_files(edges)
         state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break
@@ -30,6 +31,15 @@ def connect(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(edges.select("b", "b")).distinct()
 
 
+def free_shuffle_files(table: DataFrame) -> None:
+    """Have Spark delete the shuffle files that no table needs any more.
+
+    Spark deletes them when the driver collects garbage, which a driver with little
+    to do may put off for half an hour while the rounds fill the disks.
+    """
+    table.sparkSession.sparkContext._jvm.System.gc()
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from the larger to the smaller end."""
     return links.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()

@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm.components import connect
+from vitalspark.llm.components import connect, free_shuffle_files
 from vitalspark.llm.corpus import read_documents
 from vitalspark.session import cut_lineage
 
@@ -194,34 +194,38 @@ def link_sets(sets: DataFrame, docs: DataFrame, width: int, threshold: int) -> D
     members = cut_lineage(members.join(central, "set_id").select("band", "set_id", "met"))
     texts = texts_of(sets.join(central, "set_id", "left_semi"), docs)
 
-    def unconnected(links: DataFrame | None) -> DataFrame:
+    def unconnected(components: DataFrame | None) -> DataFrame:
         """The members of bands that hold several components, with the band's largest one."""
         placed = members.withColumn("component", F.col("set_id"))
-        if links is not None:
-            placed = members.join(connect(links), F.col("set_id") == F.col("id"), "left").select(
+        if components is not None:
+            placed = members.join(components, F.col("set_id") == F.col("id"), "left").select(
                 *members.columns, F.coalesce("component", "set_id").alias("component"))
         main = (placed.groupBy("band", "component").count().groupBy("band")
                 .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("n")).where("n > 1"))
         return cut_lineage(placed.join(main.drop("n"), "band"))
 
-    links = None
+    def extend(components: DataFrame | None, found: DataFrame) -> DataFrame:
+        """The components after more links; those known so far stand for all earlier links."""
+        return cut_lineage(connect(found if components is None else found.union(components.select("id", "component"))))
+
+    components = None
     for _ in range(STAR_ROUNDS):
-        placed = unconnected(links)
+        placed = unconnected(components)
         hub = F.max_by(F.struct("set_id", "component"), F.struct(F.col("component") != F.col("main"), "met", "set_id"))
         stars = (placed.join(placed.groupBy("band").agg(hub.alias("hub")), "band").where("component != hub.component")
                  .select(F.col("hub.set_id").alias("a"), F.col("set_id").alias("b")).distinct())
         likely = (stars.join(known.alias("x"), F.col("a") == F.col("x.set_id")).join(known.alias("y"), F.col("b") == F.col("y.set_id"))
                   .where(alike(threshold)).select("a", "b"))
-        found = cut_lineage(confirm(likely, texts, width, threshold))
-        links = found if links is None else links.union(found)
+        components = extend(components, confirm(likely, texts, width, threshold))
+        free_shuffle_files(components)
 
     # What is left: pairs in a band that are not connected yet.  One end of each lies outside the band's largest component.
-    placed = cut_lineage(unconnected(links).join(known, "set_id"))
+    placed = cut_lineage(unconnected(components).join(known, "set_id"))
     x, y = placed.where("component != main").alias("x"), placed.alias("y")
     apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id")))
     rest = cut_lineage(x.join(y, (F.col("x.band") == F.col("y.band")) & apart & alike(threshold))
                        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
-    return connect(links.union(confirm(rest, texts, width, threshold)))
+    return extend(components, confirm(rest, texts, width, threshold))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: int = 80) -> DataFrame:
