@@ -26,8 +26,9 @@ def test_clean_text_rules_and_idempotence(spark):
 
 
 def test_clean_title_drops_dates_breadcrumbs_labels(spark):
-    got = one_col(spark, ["2024-03-05 标题甲", "2024年3月5日  标题乙", "首页>标题丙", "中心要闻>标题丁", "ＡＢＣ１２３"], clean_title)
-    assert got == ["标题甲", "标题乙", "标题丙", "标题丁", "ABC123"]
+    got = one_col(spark, ["2024-03-05 标题甲", "2024年3月5日  标题乙", "首页>标题丙", "甲中心要闻 乙中心要闻", "ＡＢＣ１２３",
+                         "2024.3.5 2023/1/2 标题", "首页 标题", None], clean_title)
+    assert got == ["标题甲", "标题乙", "标题丙", "甲 乙", "ABC123", "2023/1/2 标题", "首页 标题", ""]
 
 
 def test_normalize_text_nfkc_and_idempotent(spark):

@@ -4,6 +4,7 @@ import os
 from collections import deque
 from urllib.parse import urlparse
 
+from vitalspark.functions.html import parse_pages
 from vitalspark.plans import pages
 
 
@@ -53,3 +54,19 @@ def test_page_jobs_keep_one_row_per_fetched_page_and_unique_keys(spark, sf001):
     assert arts.count() == arts.select("link").distinct().count()
     tables = pages.extract_leaf_tables(spark, sf001).collect()
     assert all(len(t.cells) >= 2 and max(len(r) for r in t.cells) >= 2 for t in tables)
+
+
+def test_fields_of_made_up_pages(spark):
+    long = "第一段正文足够长，可以用来作为这个网页的内容摘要。"
+    rows = [
+        (1, '<meta name="viewtime" content="2020-01-01"><meta name="PubDate" content="2021-02-03 09:00">'
+            f'<meta name="description" content="简介"><p>{long}</p>', "2021-02-03", "简介"),
+        (2, f'<span class="pub-date">2022年3月4日</span><p>短</p><p>{long}</p>', "2022-03-04", long),
+        (3, f"<div>来源：甲报 发布时间：2023年5月6日</div><p>{long * 10}</p>", "2023-05-06", (long * 10)[:200] + "…"),
+        (4, "<p>2024年1月1日的活动</p>", "", ""),
+        (5, "", "", ""),
+    ]
+    parsed = parse_pages(spark.createDataFrame([r[:2] for r in rows], "page_id bigint, html string"))
+    got = parsed.select("page_id", pages.publish_date_of(parsed.elements, parsed.metas, parsed.text).alias("day"),
+                        pages.summary_of(parsed.elements, parsed.metas).alias("summary")).orderBy("page_id").collect()
+    assert [(r.page_id, r.day, r.summary) for r in got] == [(r[0], r[2], r[3]) for r in rows]

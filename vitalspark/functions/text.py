@@ -75,15 +75,15 @@ def normalize_text(c, null_as_empty: bool = False) -> Column:
     return F.coalesce(out, F.lit("")) if null_as_empty else out
 
 
+#: yyyy-M-d, yyyy/M/d, yyyy.M.d or yyyy年M月d日 at the start, with the spaces after it.
+_LEADING_DATE = r"(?U)^[0-9]{4}(?:([-/.])[0-9]{1,2}\1[0-9]{1,2}|年[0-9]{1,2}月[0-9]{1,2}日)\s*"
+
+
 def clean_title(c) -> Column:
-    """Crawled-title cleaning: NFKC, :func:`clean_text`, then drop a leading date,
+    """Crawled-title cleaning: NFKC, :func:`clean_text`, then drop one leading date,
     a leading ``首页>`` breadcrumb and every ``中心要闻`` section label."""
-    t = clean_text(nfkc(F.coalesce(_col(c), F.lit(""))))
-    t = F.regexp_replace(t, "(?U)^[0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2}" + WS + "*", "")
-    t = F.regexp_replace(t, "(?U)^[0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日" + WS + "*", "")
-    t = F.regexp_replace(t, "(?U)^首页" + WS + "*[>\\s]+" + WS + "*", "")
-    t = F.regexp_replace(t, "(?U)[>\\s]*中心要闻[>\\s]*", "")
-    return strip_ws(t)
+    title = F.regexp_replace(clean_text(nfkc(_col(c))), _LEADING_DATE, "")
+    return strip_ws(F.replace(F.regexp_replace(title, "^首页>", ""), F.lit("中心要闻"), F.lit("")))
 
 
 def truncate(c, n: int, suffix: str = "", null_as_empty: bool = True) -> Column:

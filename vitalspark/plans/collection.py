@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,7 +107,8 @@ def content_report(annotated: DataFrame) -> DataFrame:
              F.count_if(kept & (F.col("summary_c") == "")).alias("empty_summary"),
              F.count_if(kept & ~has_text("source")).alias("empty_source")]
     checks = {
-        "check_ids_unique": F.lit(True),
+        # Ids are numbered by crawl_seq, so two rows that share one would share their id.
+        "check_ids_unique": F.count_if(kept) == F.countDistinct(F.when(kept, F.col("crawl_seq"))),
         "check_urls_unique": F.count_if(kept) == F.countDistinct(F.when(kept, F.col("url"))),
         "check_titles_nonempty": F.count_if(kept & (F.col("title_c") == "")) == 0,
         "check_urls_http": F.count_if(kept & ~F.col("url").rlike("^https?://")) == 0,
@@ -146,74 +148,83 @@ INDUSTRY_TYPE = {"device": "医疗器械", "drug": "药品制造", "listing": "
 TARGET_RECORDS = 500
 
 
-def harmonized_registry(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None,
-                        quotas: dict | None = None) -> DataFrame:
+def parsed_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All payloads, parsed once and materialised for the four sources and the report."""
+    return cut_lineage(R.parse_payloads(R.payloads(spark, tables_dir)).select("record_id", "source", "fetched_at", "parsed", "rec"))
+
+
+def harmonized_registry(parsed: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
     """Flattened records of all four sources with type, class, harmonised status and a
     disposition (kept / duplicate / dropped) per industry id, first complete record wins.
-    ``quotas`` optionally keeps only the first N identified records per source."""
-    recs = R.parse_payloads(R.payloads(spark, tables_dir)).filter("parsed")
-    if quotas:
-        taken = R.take_quota(spark, tables_dir, quotas).select("record_id")
-        recs = recs.join(taken, "record_id", "left_semi")
-    # Four source branches read the parsed records: parse once and materialise.
-    meta = cut_lineage(recs.select("record_id", "source", "fetched_at", "rec"))
-    dev = R.devices(meta.filter(F.col("source") == "device"), as_of).withColumn("source", F.lit("device"))
-    dev = dev.withColumn("class", C.device_group("category")).withColumn("status_h", C.device_status("status"))
-    drg = R.drugs(meta.filter(F.col("source") == "drug"), as_of).drop("position").withColumn("source", F.lit("drug"))
-    drg = drg.withColumn("class", C.drug_class(F.substring_index("category", " / ", 1))).withColumn("status_h", C.drug_status("status"))
-    lst = R.listings(meta.filter(F.col("source") == "listing"), as_of).withColumn("source", F.lit("listing"))
-    lst = lst.withColumn("class", C.listing_class("category")).withColumn(
-        "status_h", F.when(F.col("status").contains("过期"), "已过期").otherwise("有效"))
-    trl = R.trials(meta.filter(F.col("source") == "trial"), as_of).withColumn("source", F.lit("trial"))
-    trl = trl.join(meta.select("record_id", F.col("rec.protocolSection.statusModule.overallStatus").alias("_st")), "record_id")
-    trl = trl.withColumn("class", C.trial_class(F.split("category", " / "))).withColumn("status_h", C.trial_status("_st")).drop("_st")
-    rows = dev.unionByName(drg, allowMissingColumns=True).unionByName(lst, allowMissingColumns=True).unionByName(trl, allowMissingColumns=True)
-    rows = rows.join(meta.select("record_id", "fetched_at"), "record_id")
-    rows = rows.withColumn("industry_type", C.lookup(INDUSTRY_TYPE, F.col("source")))
+    Exact repeats count once; an id without a number of its own is NULL."""
+    trial_state = F.col("rec.protocolSection.statusModule.overallStatus")
+    records = parsed.filter("parsed").withColumn("trial_state", trial_state)
+    carry = ("source", "fetched_at", "trial_state")
+
+    def of(source: str) -> DataFrame:
+        return records.filter(F.col("source") == source)
+
+    listing_state = F.when(F.col("status").contains("过期"), "已过期").otherwise("有效")
+    parts = [
+        R.devices(of("device"), as_of, carry).withColumns({"class": C.device_group("category"), "status_h": C.device_status("status")}),
+        R.drugs(of("drug"), as_of, carry).withColumns({
+            "class": C.drug_class(F.substring_index("category", " / ", 1)), "status_h": C.drug_status("status")}),
+        R.listings(of("listing"), as_of, carry).withColumns({"class": C.listing_class("category"), "status_h": listing_state}),
+        R.trials(of("trial"), as_of, carry).withColumns({
+            "class": C.trial_class(F.split("category", " / ")), "status_h": C.trial_status("trial_state")}),
+    ]
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).drop("trial_state")
+    rows = rows.withColumns({
+        "industry_id": F.when(~F.col("industry_id").rlike("^[A-Z]+-$"), F.col("industry_id")),
+        "registrant_region": F.coalesce("registrant_region", F.lit(R.UNDISCLOSED)),
+        "industry_type": C.lookup(INDUSTRY_TYPE, F.col("source")),
+    }).distinct()
     complete = has_text("industry_id") & has_text("product_name") & has_text("approval_date")
-    return R.first_complete(rows, F.upper(F.col("industry_id")), complete).drop("_id")
+    # The products of one record share its time and number; their place in it decides, then what they say.
+    order = ("fetched_at", "record_id", "position", "product_name", "approval_date", "category", "status", "registrant_region", "industry_id")
+    return R.first_complete(rows, F.upper(F.col("industry_id")), complete, order).drop("_id")
 
 
 def registry_harmonize(spark: SparkSession, tables_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """One harmonised product registry from the four sources (kept records, sorted by type,
     date, id), written with its quality report."""
-    all_rows = cut_lineage(harmonized_registry(spark, tables_dir, as_of))
+    parsed = parsed_registry(spark, tables_dir)
+    all_rows = cut_lineage(harmonized_registry(parsed, as_of))
     kept = all_rows.filter(F.col("disposition") == "kept").select(
-        "industry_id", "industry_type", "product_name", F.col("class").alias("category"),
-        F.coalesce("registrant_region", F.lit(R.UNDISCLOSED)).alias("registrant_region"), "approval_date",
+        "industry_id", "industry_type", "product_name", F.col("class").alias("category"), "registrant_region", "approval_date",
         F.col("status_h").alias("status"), "source").orderBy("industry_type", "approval_date", "industry_id")
     out = write_layer(kept, job_path(spark, "registry", "harmonized"))
-    write_layer(industry_report(spark, tables_dir, all_rows), job_path(spark, "registry", "quality_report"))
+    write_layer(industry_report(parsed, all_rows), job_path(spark, "registry", "quality_report"))
     return out
 
 
-def industry_report(spark: SparkSession, tables_dir: str, rows: DataFrame) -> DataFrame:
-    """(section, key, value) rows: raw and clean counts, distributions, missing values,
-    duplicates, invalid dates, undisclosed regions, target reached."""
-    raw = R.parse_payloads(R.payloads(spark, tables_dir))
-    kept = rows.filter(F.col("disposition") == "kept")
-    head = raw.agg(F.count(F.lit(1)).alias("raw_records"), F.count_if(~F.col("parsed")).alias("unparsed_records"))
-    body = rows.agg(F.count_if(F.col("disposition") == "kept").alias("clean_records"),
-                    F.count_if(F.col("disposition") == "duplicate").alias("duplicates"),
-                    F.count_if(F.col("disposition") == "dropped").alias("dropped"),
-                    F.count_if((F.col("disposition") == "kept") & (F.col("approval_date") == "")).alias("invalid_dates"),
-                    F.count_if((F.col("disposition") == "kept") & (F.col("registrant_region") == R.UNDISCLOSED)).alias("undisclosed_regions"),
-                    (F.count_if(F.col("disposition") == "kept") >= TARGET_RECORDS).cast("int").alias("target_reached"))
-    counts = []
-    for df in (head, body):
-        counts.append(df.select(F.explode(F.array(*[F.struct(F.lit("count").alias("section"), F.lit(c).alias("key"),
-                                                             F.col(c).cast("bigint").alias("value")) for c in df.columns])).alias("r")).select("r.*"))
-    dist = value_distribution(kept.withColumnRenamed("class", "category_class"), ["industry_type", "category_class", "status_h"])
-    dist = dist.select(F.concat(F.lit("distribution:"), F.col("column_name")).alias("section"), F.col("value").alias("key"), F.col("n").alias("value"))
-    missing = kept.select(F.explode(F.array(*[F.struct(F.lit(c).alias("key"), (~has_text(c)).alias("m"))
-                                              for c in ["industry_id", "product_name", "approval_date", "status", "registrant_region"]])).alias("x"))
-    missing = missing.groupBy(F.col("x.key").alias("key")).agg(F.count_if("x.m").alias("value")).select(F.lit("missing").alias("section"), "key", "value")
-    return counts[0].unionByName(counts[1]).unionByName(dist).unionByName(missing)
+def industry_report(parsed: DataFrame, rows: DataFrame) -> DataFrame:
+    """(section, key, value) rows about the payloads and the harmonised ``rows``.
+
+    Missing values and invalid dates are counted over all rows, before incomplete ones
+    are dropped; distributions and undisclosed regions over the kept ones.
+    """
+    def as_rows(counts: DataFrame, section: str) -> DataFrame:
+        return counts.unpivot([], counts.columns, "key", "value").select(F.lit(section).alias("section"), "key", "value")
+
+    kept = F.col("disposition") == "kept"
+    payloads = parsed.agg(F.count(F.lit(1)).alias("raw_records"), F.count_if(~F.col("parsed")).alias("unparsed_records"))
+    counts = rows.agg(
+        F.count_if(kept).alias("clean_records"), F.count_if(F.col("disposition") == "duplicate").alias("duplicates"),
+        F.count_if(F.col("disposition") == "dropped").alias("dropped"), F.count_if(~has_text("approval_date")).alias("invalid_dates"),
+        F.count_if(kept & (F.col("registrant_region") == R.UNDISCLOSED)).alias("undisclosed_regions"),
+        (F.count_if(kept) >= TARGET_RECORDS).cast("bigint").alias("target_reached"))
+    missing = rows.agg(*(F.count_if(~has_text(column)).alias(name) for name, column in {
+        "industry_id": "industry_id", "product_name": "product_name", "approval_date": "approval_date", "status": "status_h"}.items()))
+    spread = value_distribution(rows.filter(kept).withColumnRenamed("class", "category_class"), ["industry_type", "category_class", "status_h"])
+    spread = spread.select(F.concat(F.lit("distribution:"), "column_name").alias("section"), F.col("value").alias("key"), F.col("n").alias("value"))
+    return as_rows(payloads, "count").union(as_rows(counts, "count")).union(spread).union(as_rows(missing, "missing"))
 
 
 def industry_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registry quality report over the harmonised records."""
-    return industry_report(spark, tables_dir, cut_lineage(harmonized_registry(spark, tables_dir)))
+    parsed = parsed_registry(spark, tables_dir)
+    return industry_report(parsed, cut_lineage(harmonized_registry(parsed)))
 
 
 # --------------------------------------------------------------------------- classifier

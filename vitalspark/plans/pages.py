@@ -19,20 +19,14 @@ from vitalspark.operators.dedup import first_per_key
 from vitalspark.session import cut_lineage, spread
 from vitalspark.tables import load
 
-# Meta names that carry a publication time, in priority order.
-DATE_METAS = ["firstpublishedtime", "lastmodifiedtime", "publishdate", "PubDate", "weibo:article:create_at"]
-# CSS selectors of date elements, in priority order: (tag or None, class, ancestor class or None).
-DATE_SELECTORS = [(None, "pages-date", None), (None, "date", None), ("span", None, "info"), ("span", None, "source"),
-                  ("time", None, "article-info"), (None, "time", None), (None, "pubTime", None)]
-# Article body containers searched for a first paragraph, in priority order (class, or id when prefixed #).
-SUMMARY_CONTAINERS = [".pages-content", ".TRS_Editor", ".trs_editor_view", ".wzboxtext", ".article",
-                      ".article-content", ".content", ".con", "#xw_box", ".text", ".detail-con"]
-# Selectors tried for a publisher when the text has no 来源 label.
-PUBLISHER_SELECTORS = [(None, "source", None), ("span", None, "info"), (None, "article-source", None)]
-# Words that mark a copyright notice rather than a publisher.
-COPYRIGHT_WORDS = ["版权", "免责", "所有文字", "音视频", "稿件"]
+#: Words that mark a copyright notice rather than a publisher.
+COPYRIGHT_WORDS = "版权|免责|所有文字|音视频|稿件"
 PUBLISHER_PATTERN = "(?U)(?<!图片)来源[：:]\\s*(.*?)(?:\\s*发布时间|\\s+[0-9]{4}(?=\\s)|\\s*$)"
 TRAILING_PUNCT = "[，。、；：！？,.;:!?]+$"
+#: A date after a label such as 发布时间： or 日期：
+LABELLED_DATE = "(?U)(?:时间|日期)[：:]\\s*([0-9]{4}\\s*[-/.年][0-9\\s]{1,4}[-/.月][0-9\\s]{1,4}日?)"
+#: Paragraphs with fewer characters are captions, bylines or navigation.
+LONG_PARAGRAPH = 20
 
 
 def pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,21 +40,7 @@ def parsed_pages(spark: SparkSession, tables_dir: str, ok_only: bool = True) ->
     return parse_pages(spread(df))
 
 
-# --------------------------------------------------------------------------- element selection
-
-
-def _matches(el: Column, elements: Column, tag: str | None, cls: str | None, anc_cls: str | None,
-             el_id: str | None = None) -> Column:
-    cond = F.lit(True)
-    if tag:
-        cond = cond & (el["tag"] == tag)
-    if cls:
-        cond = cond & F.array_contains(el["classes"], cls)
-    if el_id:
-        cond = cond & (F.coalesce(el["id"], F.lit("")) == el_id)
-    if anc_cls:
-        cond = cond & F.exists(el["path"], lambda p: F.array_contains(F.get(elements, p)["classes"], anc_cls))
-    return cond
+# --------------------------------------------------------------------------- field rules
 
 
 def el_text(e: Column) -> Column:
@@ -68,71 +48,46 @@ def el_text(e: Column) -> Column:
     return F.substring(F.col("raw_text"), e["start"] + 1, e["end"] - e["start"])
 
 
-def first_element(elements: Column, tag=None, cls=None, anc_cls=None, el_id=None) -> Column:
-    """The first element (document order) matching a simple selector, or NULL."""
-    return F.get(F.filter(elements, lambda e: _matches(e, elements, tag, cls, anc_cls, el_id)), 0)
+def labelled_publisher(text: Column) -> Column:
+    """Text after the first ``来源：`` not preceded by ``图片``, up to ``发布时间``, a spaced 4-digit
+    number or the end; trimmed, cut to 50, trailing punctuation removed; NULL when absent."""
+    raw = F.when(text.rlike(PUBLISHER_PATTERN), F.regexp_extract(text, PUBLISHER_PATTERN, 1))
+    return F.regexp_replace(F.substring(strip_ws(raw), 1, 50), TRAILING_PUNCT, "")
 
 
-def first_descendant(elements: Column, ancestor: Column, tag: str) -> Column:
-    return F.get(F.filter(elements, lambda e: (e["tag"] == tag) & F.array_contains(e["path"], ancestor["idx"])), 0)
+def is_latin(name: Column) -> Column:
+    """No CJK character, and ASCII letters make up more than half."""
+    return ~name.rlike("[\\x{4e00}-\\x{9fff}]") & (2 * F.regexp_count(name, F.lit("[A-Za-z]")) > F.length(name))
 
 
-def meta_content(metas: Column, name: str) -> Column:
-    return F.get(F.filter(metas, lambda m: m["name"] == name), 0)["content"]
+def publisher_from_text(text: Column) -> Column:
+    """The labelled publisher, NULL when under 2 characters or Latin-looking."""
+    name = labelled_publisher(text)
+    return F.when((F.length(name) >= 2) & ~is_latin(name), name)
 
 
-# --------------------------------------------------------------------------- field rules
+def publish_date_of(elements: Column, metas: Column, text: Column) -> Column:
+    """The first date found in the page's own statements about its time, else empty text.
 
+    Metas named after a date or time come first, those about publishing before others;
+    then elements that are marked as a date or time; then a labelled date in the text.
+    """
+    def first_date(texts: Column) -> Column:
+        return F.get(F.filter(F.transform(texts, extract_date), lambda day: day != ""), 0)
 
-def publisher_from_text(text: Column) -> Column:
-    """Text after the first ``来源：`` not preceded by ``图片``, up to ``发布时间``, a spaced 4-digit
-    number or the end; trimmed, cut to 50, trailing punctuation removed; NULL when absent, under
-    2 characters, or Latin-looking without any CJK character."""
-    raw = F.when(text.rlike(PUBLISHER_PATTERN), F.regexp_extract(text, PUBLISHER_PATTERN, 1))
-    cut = F.regexp_replace(F.substring(strip_ws(raw), 1, 50), TRAILING_PUNCT, "")
-    return F.when(publisher_ok(cut), cut)
-
-
-def publisher_ok(p: Column, copyright_words: list[str] | None = None) -> Column:
-    n = F.length(p)
-    cjk = n - F.length(F.regexp_replace(p, "[\\x{4e00}-\\x{9fff}]", ""))
-    ascii_letters = n - F.length(F.regexp_replace(p, "[A-Za-z]", ""))
-    latin = (ascii_letters > 0) & (cjk == 0) & (ascii_letters > n * 0.5)
-    ok = p.isNotNull() & (n >= 2) & ~latin
-    for w in copyright_words or []:
-        ok = ok & ~p.contains(w)
-    return ok
-
-
-def publish_date_candidates(elements: Column, metas: Column, text: Column) -> Column:
-    """First date that parses among metas, date elements, hidden divs, a 发布时间 label and
-    the first Chinese date in the text."""
-    cands = [extract_date(meta_content(metas, m)) for m in DATE_METAS]
-    cands += [extract_date(el_text(first_element(elements, t, c, a))) for t, c, a in DATE_SELECTORS]
-    hidden = F.filter(elements, lambda e: (e["tag"] == "div") & F.coalesce(
-        F.regexp_replace(e["style"], "\\s", "").contains("display:none"), F.lit(False)))
-    cands.append(F.get(F.filter(F.transform(hidden, lambda e: extract_date(el_text(e))), lambda d: d != ""), 0))
-    label = "发布时间[：:]\\s*([0-9]{4}[-/.][0-9]{1,2}[-/.][0-9]{1,2})"
-    labelled = F.filter(elements, lambda e: e["tag"].isin("h5", "h4", "h6", "span", "p", "div")
-                        & F.coalesce(el_text(e).rlike(label), F.lit(False)))
-    cands.append(extract_date(F.regexp_extract(el_text(F.get(labelled, 0)), label, 1)))
-    cands.append(extract_date(F.regexp_extract(text, "([0-9]{4}年[0-9]{1,2}月[0-9]{1,2}日)", 1)))
-    return F.coalesce(*[F.when(c != "", c) for c in cands], F.lit(""))
-
-
-def summary_candidates(elements: Column, metas: Column, limit: int = 200) -> Column:
-    """Meta description; else the first paragraph (over 10 characters) of the first present body
-    container; else any paragraph over 15 characters; cut to ``limit`` plus an ellipsis."""
-    cands = [clean_text(meta_content(metas, "description"))]
-    for sel in SUMMARY_CONTAINERS:
-        box = first_element(elements, el_id=sel[1:]) if sel.startswith("#") else first_element(elements, cls=sel[1:])
-        para = clean_text(el_text(first_descendant(elements, box, "p")))
-        cands.append(F.when(box.isNotNull() & (F.length(para) > 10), para))
-    long_p = F.filter(F.transform(F.filter(elements, lambda e: e["tag"] == "p"), lambda e: clean_text(el_text(e))),
-                      lambda t: F.length(t) > 15)
-    cands.append(F.get(long_p, 0))
-    best = F.coalesce(*[F.when(F.coalesce(c, F.lit("")) != "", c) for c in cands], F.lit(""))
-    return truncate(best, limit, "…")
+    timed = F.filter(metas, lambda m: F.lower(m["name"]).rlike("date|time"))
+    published = F.filter(timed, lambda m: F.lower(m["name"]).contains("pub"))
+    marked = F.filter(elements, lambda e: (e["tag"] == "time") | F.exists(e["classes"], lambda c: F.lower(c).rlike("date|time")))
+    return F.coalesce(first_date(F.transform(F.concat(published, timed), lambda m: m["content"])),
+                      first_date(F.transform(marked, el_text)),
+                      extract_date(F.regexp_extract(text, LABELLED_DATE, 1)), F.lit(""))
+
+
+def summary_of(elements: Column, metas: Column, limit: int = 200) -> Column:
+    """The description meta, else the first long paragraph; cut to ``limit`` plus an ellipsis."""
+    described = clean_text(F.get(F.filter(metas, lambda m: F.lower(m["name"]) == "description"), 0)["content"])
+    paragraph = F.get(F.filter(elements, lambda e: (e["tag"] == "p") & (e["end"] - e["start"] >= LONG_PARAGRAPH)), 0)
+    return truncate(F.when(described != "", described).otherwise(clean_text(el_text(paragraph))), limit, "…")
 
 
 def anchor_text(c: Column) -> Column:
@@ -202,32 +157,25 @@ def extract_publisher(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_publishers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publisher candidates (labelled text, else the source selectors) vetted against length,
-    copyright wording and Latin-only text, with the reason a candidate is rejected."""
-    p = parsed_pages(spark, tables_dir)
-    pattern = "(?U)(?<!图片)来源[：:]\\s*(.+?)(?:\\s|$)"
-    from_text = F.when(F.col("text").rlike(PUBLISHER_PATTERN), F.regexp_extract("text", PUBLISHER_PATTERN, 1))
-    sel = F.coalesce(*[el_text(first_element(F.col("elements"), t, c, a)) for t, c, a in PUBLISHER_SELECTORS])
-    from_sel = F.when(F.coalesce(sel, F.lit("")).rlike(pattern), F.regexp_extract(strip_ws(sel), pattern, 1))
-    raw = F.coalesce(from_text, from_sel)
-    cand = F.regexp_replace(F.substring(strip_ws(raw), 1, 50), TRAILING_PUNCT, "")
-    reason = (F.when(raw.isNull(), "no_label").when(F.length(cand) < 2, "too_short")
-              .when(~publisher_ok(cand, COPYRIGHT_WORDS) & publisher_ok(cand), "copyright")
-              .when(~publisher_ok(cand), "latin_text"))
-    return p.select("page_id", "site", cand.alias("candidate"), reason.alias("reason")).withColumn(
-        "publisher", F.when(F.col("reason").isNull(), F.col("candidate")))
+    """The labelled publisher of each page, or the reason why it can't be one: no label, too
+    short, Latin text or the wording of a copyright notice."""
+    named = parsed_pages(spark, tables_dir).select("page_id", "site", labelled_publisher(F.col("text")).alias("candidate"))
+    name = F.col("candidate")
+    reason = (F.when(name.isNull(), "no_label").when(F.length(name) < 2, "too_short")
+              .when(is_latin(name), "latin_text").when(name.rlike(COPYRIGHT_WORDS), "copyright"))
+    return named.withColumn("reason", reason).withColumn("publisher", F.when(F.col("reason").isNull(), name))
 
 
 def extract_publish_date(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Publication date of each page from metas, date elements, hidden divs or labelled text."""
+    """Publication date of each page from metas, date elements or labelled text."""
     p = parsed_pages(spark, tables_dir)
-    return p.select("page_id", publish_date_candidates(F.col("elements"), F.col("metas"), F.col("text")).alias("publish_date"))
+    return p.select("page_id", publish_date_of(F.col("elements"), F.col("metas"), F.col("text")).alias("publish_date"))
 
 
 def extract_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Short summary of each page from its description meta or first long paragraph."""
     p = parsed_pages(spark, tables_dir)
-    return p.select("page_id", summary_candidates(F.col("elements"), F.col("metas")).alias("summary"))
+    return p.select("page_id", summary_of(F.col("elements"), F.col("metas")).alias("summary"))
 
 
 def leaf_tables(parsed: DataFrame) -> DataFrame:
@@ -313,9 +261,9 @@ def build_article_records(spark: SparkSession, tables_dir: str, min_title: int =
     links = first_per_key(links, ["link"], ["page_id", "position"]).select("link", "title", F.col("site").alias("list_site"))
     details = parsed.select(
         F.col("url").alias("link"), F.col("page_id").alias("detail_page_id"), "site",
-        publish_date_candidates(F.col("elements"), F.col("metas"), F.col("text")).alias("publish_date"),
+        publish_date_of(F.col("elements"), F.col("metas"), F.col("text")).alias("publish_date"),
         publisher_from_text(F.col("text")).alias("publisher"),
-        summary_candidates(F.col("elements"), F.col("metas")).alias("summary"))
+        summary_of(F.col("elements"), F.col("metas")).alias("summary"))
     details = first_per_key(details, ["link"], ["detail_page_id"])
     rec = links.join(details, "link", "left")
     site = F.coalesce(F.col("site"), url_host("link"))

@@ -68,8 +68,9 @@ DEVICE_FIELDS = ["k_number", "device_name", "advisory_committee_description", "p
                  "city", "decision_date", "decision_description"]
 
 
-def devices(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
-    """Device clearance records -> registry rows (text fields NFKC-normalised, missing empty)."""
+def devices(records: DataFrame, as_of: _dt.date | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Device clearance records -> registry rows (text fields NFKC-normalised, missing empty).
+    ``carry`` names columns of the records to keep, here and in the other three."""
     df = nfkc_fields(records, {f: F.col(f"rec.{f}") for f in DEVICE_FIELDS})
 
     def n(f):
@@ -80,7 +81,7 @@ def devices(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
     region = join_nonempty(" / ", n("country_code"), n("state"), n("city"))
     status = n("decision_description")
     return df.select(
-        "record_id",
+        "record_id", *carry,
         F.concat(F.lit("DEV-"), n("k_number")).alias("industry_id"),
         n("device_name").alias("product_name"),
         F.when(code != "", F.concat(specialty, F.lit(" ("), code, F.lit(")"))).otherwise(specialty).alias("category"),
@@ -89,7 +90,7 @@ def devices(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
         F.when(status != "", status).otherwise("Unknown").alias("status"))
 
 
-def drugs(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
+def drugs(records: DataFrame, as_of: _dt.date | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Drug application records -> one registry row per product, dated by the earliest valid
     approval (AP) submission; no application or no such date gives no rows."""
     subs = F.coalesce(F.col("rec.submissions"), F.array())
@@ -97,7 +98,7 @@ def drugs(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
     days = F.filter(F.transform(approved, lambda sub: normalize_date(sub["submission_status_date"], as_of)),
                     lambda d: d.isNotNull())
     first = records.withColumn("_approval", F.array_min(days)).filter(F.col("_approval").isNotNull())
-    prods = first.select("record_id", "_approval", F.col("rec.application_number").alias("_app_raw"),
+    prods = first.select("record_id", *carry, "_approval", F.col("rec.application_number").alias("_app_raw"),
                          F.posexplode(F.coalesce(F.col("rec.products"), F.array())).alias("position", "p"))
     prods = nfkc_fields(prods, {"app": F.col("_app_raw"), "number": F.col("p.product_number"), "brand": F.col("p.brand_name"),
                                 "ingredient": F.get(F.col("p.active_ingredients"), 0)["name"], "dosage": F.col("p.dosage_form"),
@@ -109,7 +110,7 @@ def drugs(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
     app = F.upper(n("app"))
     number, brand, status = n("number"), n("brand"), n("status")
     return prods.filter(app != "").select(
-        "record_id", F.col("position").cast("int"),
+        "record_id", *carry, F.col("position").cast("int"),
         F.concat(F.lit("DRUG-"), app, F.lit("-"), F.when(number != "", number).otherwise("001")).alias("industry_id"),
         F.when(brand != "", brand).otherwise(n("ingredient")).alias("product_name"),
         join_nonempty(" / ", app, n("dosage"), n("route")).alias("category"),
@@ -121,7 +122,7 @@ LISTING_FIELDS = ["product_ndc", "product_type", "marketing_category", "brand_na
                   "marketing_start_date", "listing_expiration_date"]
 
 
-def listings(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
+def listings(records: DataFrame, as_of: _dt.date | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Drug listing records -> registry rows with validity as of ``as_of``."""
     as_of = as_of or _dt.date.today()
     df = nfkc_fields(records, {f: F.col(f"rec.{f}") for f in LISTING_FIELDS})
@@ -132,7 +133,7 @@ def listings(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
     brand, generic, ptype = n("brand_name"), n("generic_name"), n("product_type")
     expiry = normalize_date(n("listing_expiration_date"), as_of)
     return df.select(
-        "record_id",
+        "record_id", *carry,
         F.concat(F.lit("MFG-"), n("product_ndc")).alias("industry_id"),
         F.when(brand != "", brand).otherwise(generic).alias("product_name"),
         join_nonempty(" / ", F.when(ptype != "", ptype).otherwise("Unknown"), n("marketing_category")).alias("category"),
@@ -141,7 +142,7 @@ def listings(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
         .otherwise("目录已过期").alias("status"))
 
 
-def trials(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
+def trials(records: DataFrame, as_of: _dt.date | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Clinical trial records -> registry rows: drug/biological interventions (first three, then
     repeats dropped), phases, up to three distinct countries, start date."""
     ps = "rec.protocolSection"
@@ -156,7 +157,7 @@ def trials(records: DataFrame, as_of: _dt.date | None = None) -> DataFrame:
                                      lambda loc: loc["country"]), lambda c: F.coalesce(c, F.lit("")) != "")
     region = F.array_join(F.slice(F.array_distinct(countries), 1, 3), " / ")
     return records.select(
-        "record_id",
+        "record_id", *carry,
         F.concat(F.lit("RND-"), F.upper(F.coalesce(F.col(f"{ps}.identificationModule.nctId"), F.lit("")))).alias("industry_id"),
         names.alias("product_name"),
         F.when(F.size(phases) > 0, F.array_join(phases, " / ")).otherwise("NA").alias("category"),
@@ -222,12 +223,12 @@ def harmonize_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- dedup, quotas, union
 
 
-def first_complete(records: DataFrame, id_col: F.Column, complete: F.Column) -> DataFrame:
-    """Disposition per record: ``kept`` for the first complete record of its id (by fetched_at,
-    record_id), ``duplicate`` for every later record, ``dropped`` for incomplete records with no
+def first_complete(records: DataFrame, id_col: F.Column, complete: F.Column,
+                   order: tuple[str, ...] = ("fetched_at", "record_id")) -> DataFrame:
+    """Disposition per record: ``kept`` for the first complete record of its id (by ``order``), ``duplicate`` for every later record, ``dropped`` for incomplete records with no
     earlier complete one and for records without an id.  An aggregate plus a join, so a hot id
     is reduced map-side."""
-    df = records.withColumn("_id", id_col).withColumn("_complete", complete).withColumn("_o", F.struct("fetched_at", "record_id"))
+    df = records.withColumn("_id", id_col).withColumn("_complete", complete).withColumn("_o", F.struct(*order))
     firsts = (df.filter(F.col("_id").isNotNull() & F.col("_complete")).groupBy("_id")
               .agg(F.min("_o").alias("_first")))
     j = df.join(firsts, "_id", "left")

@@ -38,12 +38,17 @@ MAIN_ID = {
 
 
 def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add ``rec`` (the parsed struct) and ``parsed`` (one complete JSON object)."""
+    """Add ``rec`` (the parsed struct) and ``parsed`` (one complete JSON object).
+
+    A field of another type than declared is NULL and leaves the record parsed.
+    """
     rec = F.from_json(F.col(payload_col), " ".join(REGISTRY_SCHEMA.split()), {"columnNameOfCorruptRecord": "_corrupt"})
+    # Read as the only element of a list, a text with a second object or a loose end is no list of one.
     text = F.col(payload_col)
-    whole = text.rlike("^\\s*\\{") & text.rlike("\\}\\s*$")
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_any: string>>")
+    whole = text.rlike("^\\s*\\{") & text.rlike("\\}\\s*$") & (F.size(objects) == 1)
     return (payloads.withColumn("rec", rec)
-            .withColumn("parsed", F.coalesce(F.col("rec").isNotNull() & F.col("rec._corrupt").isNull() & whole, F.lit(False))))
+            .withColumn("parsed", F.coalesce(whole, F.lit(False))))
 
 
 def main_id(source: Column | str = "source") -> Column:
