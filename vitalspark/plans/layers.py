@@ -17,15 +17,18 @@ import json
 import logging
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from vitalspark.tables import read_if_present
 
 log = logging.getLogger("vitalspark")
 
-COMMIT_SCHEMA = "version string, part string, committed_at timestamp_ntz"
+COMMIT_SCHEMA = "version string, part string, committed_at timestamp_ntz, schema string"
 
 
 def _now() -> _dt.datetime:
@@ -45,9 +48,9 @@ class Layer:
     def _commits(self) -> DataFrame | None:
         return read_if_present(self.spark, f"{self.path}/_commits")
 
-    def _commit(self, version: str, parts: list[str] | None = None) -> None:
+    def _commit(self, version: str, parts: list[str] | None = None, schema: str | None = None) -> None:
         now = _now()
-        rows = [(version, p, now) for p in (parts or [""])]
+        rows = [(version, p, now, schema) for p in (parts or [""])]
         self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
 
     def current_version(self) -> str | None:
@@ -80,44 +83,48 @@ class Layer:
 
 
 class PartitionedLayer(Layer):
-    """A layer whose partitions (values of ``column``) are replaced individually."""
+    """A layer whose partitions (values of ``column``) are replaced individually.
+
+    Each version has one folder per partition, and a read names the folders it needs, so
+    its cost follows the partitions asked for and not the number of versions ever written.
+    """
 
     def __init__(self, spark: SparkSession, path: str, column: str):
         super().__init__(spark, path)
         self.column = column
 
-    def write_partitions(self, df: DataFrame, version: str | None = None, parts: list | None = None) -> str:
-        """Write the new content of partitions and commit them: those present in ``df``, or, when
-        given, exactly ``parts`` (which must cover every partition of ``df``; partitions left
-        empty, because all their rows were removed, are committed empty)."""
-        version = version or new_version()
-        rows = df.withColumn("_version", F.lit(version))
-        rows.write.parquet(f"{self.path}/{version}")
-        if parts is None:
-            committed = {r[0] for r in self.spark.read.parquet(f"{self.path}/{version}")
-                         .select(F.col(self.column).cast("string")).distinct().collect()}
-        else:
-            # The caller names every partition the rows can fall in (a superset is fine).
-            committed = {str(p) for p in parts}
-        self._commit(version, sorted(committed))
-        return version
-
-    def current_parts(self) -> DataFrame | None:
-        c = self._commits()
-        if c is None:
-            return None
-        return (c.groupBy("part").agg(F.max_by("version", F.struct("committed_at", "version")).alias("version")))
+    def _folders(self, schema: StructType, versions: list[str]) -> DataFrame:
+        """The rows of some versions with ``_version`` and ``_part``, both taken from folder names."""
+        whole = StructType(schema.fields + [StructField("_version", StringType()), StructField("_part", StringType())])
+        return (self.spark.read.schema(whole).option("basePath", self.path)
+                .parquet(*[f"{self.path}/_version={version}" for version in versions]))
 
-    def read(self, schema=None, fmt: str = "parquet", **options) -> DataFrame:
-        parts = self.current_parts()
-        if parts is None:
+    def write_partitions(self, df: DataFrame) -> None:
+        """Replace the partitions that occur in ``df`` by its rows; NULL counts as empty text."""
+        version = new_version()
+        part = F.concat(F.lit("="), F.coalesce(F.col(self.column).cast("string"), F.lit("")))
+        df.withColumn("_part", part).write.partitionBy("_part").parquet(f"{self.path}/_version={version}")
+        written = self._folders(df.schema, [version]).select("_part").distinct().collect()
+        self._commit(version, sorted(r[0] for r in written), df.schema.json())
+
+    def read(self, parts: list | None = None) -> DataFrame:
+        """The current rows, of all partitions or only of those whose values are in ``parts``."""
+        commits = self._commits()
+        if commits is None:
             raise FileNotFoundError(f"no committed version under {self.path}")
-        versions = [r.version for r in parts.select("version").distinct().collect()]
-        data = self.spark.read.parquet(*[f"{self.path}/{v}" for v in versions])
-        # One row per partition value: small, so the filter is a broadcast semi join.
-        keep = F.broadcast(parts.select(F.col("part").alias("_part"), F.col("version").alias("_v")))
-        return (data.join(keep, (F.col(self.column).cast("string") == F.col("_part")) & (F.col("_version") == F.col("_v")),
-                          "left_semi").drop("_version"))
+        newest = F.max_by(F.struct("version", "schema"), F.struct("committed_at", "version")).alias("newest")
+        # One row per partition value.
+        current = commits.groupBy("part").agg(newest).select("part", "newest.*").orderBy("version").collect()
+        schema = StructType.fromJson(json.loads(current[-1].schema))
+        wanted = None if parts is None else {f"={'' if p is None else p}" for p in parts}
+        held: dict[str, list[str]] = {}
+        for row in current:
+            if row.part and (wanted is None or row.part in wanted):
+                held.setdefault(row.version, []).append(row.part)
+        if not held:
+            return self.spark.createDataFrame([], schema)
+        chosen = [(F.col("_version") == version) & F.col("_part").isin(names) for version, names in held.items()]
+        return self._folders(schema, list(held)).where(reduce(or_, chosen)).drop("_version", "_part")
 
 
 @dataclass

@@ -210,7 +210,7 @@ class WeatherIncremental:
         if touched:
             merged = new
             if self.cleaned_layer.exists():
-                stored = self.cleaned_layer.read().filter(F.col("record_quarter").isin(touched))
+                stored = self.cleaned_layer.read(touched)
                 merged = stored.unionByName(new)
             survivors = cut_lineage(least_row_per_key(
                 merged, [iso_date_or_month(F.col("record_date"), trim=True).alias("d"), "region"], WEATHER_COLUMNS))

@@ -26,8 +26,8 @@ def merge_extreme(batch: DataFrame, path: str, keys: list[str], order: list[Colu
 
     new = best(batch)
     if layer.exists():
-        touched = new.select(partition).distinct()
-        old = layer.read().join(F.broadcast(touched), partition, "left_semi").select(*cols)
+        touched = [r[0] for r in batch.select(partition).distinct().collect()]
+        old = layer.read(touched).select(*cols)
         new = best(old.unionByName(new))
     layer.write_partitions(cut_lineage(new))
 
