@@ -184,3 +184,16 @@ def test_disguised_insults_are_restored():
         assert scorer.text(text) > 0.5
     for text in (None, "", "a good thing", "route 66 in 1999"):
         assert scorer.text(text) < 0.5
+
+
+def test_every_word_of_a_disguised_stretch_is_scored():
+    # Made-up sentences.
+    toxic = ["you are an idiot and so on"] * 20 + ["what a stupid thing to say"] * 20
+    model = toxicity.fit(toxic, ["you are right and so on", "what a thing to say"] * 20)
+    scorer = toxicity.Scorer(model)
+    for text in ("what a s t u p i d thing", "y o u a r e a n i d i o t", "an i d i o t.", "an i d i o t!", "(i d i o t)",
+                 "right,1d10t", "right!1d10t", "right,and,so,on," * 10 + "1d10t", "a n d s o o n " * 10 + "i d i o t"):
+        assert scorer.text(text) > 0.5, text
+    for text in ("y o u a r e r i g h t", "right,and,so,on," * 10 + "1999"):
+        assert scorer.text(text) < 0.5, text
+    assert toxicity.restore_stretch(model, "y o u a r e a n 1 d 1 0 t") == ["you", "are", "an", "idiot"]
