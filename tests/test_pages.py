@@ -70,3 +70,24 @@ def test_fields_of_made_up_pages(spark):
     got = parsed.select("page_id", pages.publish_date_of(parsed.elements, parsed.metas, parsed.text).alias("day"),
                         pages.summary_of(parsed.elements, parsed.metas).alias("summary")).orderBy("page_id").collect()
     assert [(r.page_id, r.day, r.summary) for r in got] == [(r[0], r[2], r[3]) for r in rows]
+
+
+def test_pages_are_read_past_unknown_marked_sections(spark):
+    # Made-up pages; the number in the last one has too many digits for the parser.
+    rest = "<p>b</p><a href='/x'>link</a><table><tr><td>1</td></tr></table>"
+    rows = [(0, f"<p>a</p><![foo[x]]>{rest}"), (1, f"<p>a</p><![ x>{rest}"), (2, f"<p>a</p>{rest}"),
+            (3, f"<p>a</p>&#{'1' * 5000};{rest}")]
+    parsed = parse_pages(spark.createDataFrame(rows, "page_id bigint, html string")).orderBy("page_id").collect()
+    for page in parsed[:3]:
+        assert (page.text, page.parse_error) == ("a b link 1", None)
+        assert [a.href for a in page.anchors] == ["/x"] and page.tables == [[["1"]]]
+    assert parsed[3].text == "a" and parsed[3].parse_error.startswith("ValueError")
+
+
+def test_audit_names_pages_that_cannot_be_read(spark, tmp_path):
+    # Made-up pages.
+    rows = [(1, "https://a.example/1", "a", "2025-01-01", 200, "<p>a</p>"),
+            (2, "https://a.example/2", "a", "2025-01-01", 200, f"<p>a</p>&#{'1' * 5000};<p>b</p>")]
+    spark.createDataFrame(rows, "page_id bigint, url string, site string, fetched_at string, http_status int, html string") \
+        .write.parquet(str(tmp_path / "web_pages.parquet"))
+    assert {r.url[-1]: r.page_status for r in pages.audit_dataset_catalog(spark, str(tmp_path)).collect()} == {"1": "ok", "2": "parse_error"}

@@ -11,10 +11,12 @@ The pass turns each page into plain data that Spark expressions can select from:
 * ``elements`` - every element with tag, classes, id, style, ancestor indices and the
   character span of its text within ``raw_text`` (so nested elements do not repeat text), for
   CSS-like selection in Spark;
-* ``tables`` - tables without a nested table, as rows of trimmed cell texts.
+* ``tables`` - tables without a nested table, as rows of trimmed cell texts;
+* ``parse_error`` - why the page could not be read to its end, else NULL; the other parts
+  then hold what stands before that place.
 
 The tokenizer tolerates unclosed tags: an end tag closes the nearest open element of
-that name and a stray end tag is ignored.
+that name and a stray end tag is ignored.  A marked section of an unknown kind is skipped.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ PARSED_FIELDS = [
                                                       T.StructField("content", T.StringType())]))),
     T.StructField("elements", T.ArrayType(ELEMENT)),
     T.StructField("tables", T.ArrayType(T.ArrayType(T.ArrayType(T.StringType())))),
+    T.StructField("parse_error", T.StringType()),
 ]
 
 
@@ -61,6 +64,12 @@ class _PageParser(HTMLParser):
         self.hidden_depth = 0
         self.cdata_depth = 0
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # an unknown kind: browsers read it as a comment up to the next ">"
+            return self.parse_bogus_comment(i, report)
+
     def handle_starttag(self, tag, attrs):
         a = dict(attrs)
         if tag == "meta":
@@ -151,13 +160,14 @@ def _nearest(path: list[int], by_idx: dict, tag: str):
 def parse_html(html: str | None) -> dict:
     """Parse one page; an empty or missing page gives empty parts."""
     p = _PageParser()
+    error = None
     if html:
         try:
             p.feed(html)
             p.close()
-        except Exception:
-            pass
-    return p.result()
+        except Exception as e:
+            error = f"{type(e).__name__}: {e}"
+    return p.result() | {"parse_error": error}
 
 
 def parse_pages(pages: DataFrame, html_col: str = "html", keep: list[str] | None = None) -> DataFrame:
