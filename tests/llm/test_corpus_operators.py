@@ -158,6 +158,17 @@ def test_vectors_by_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(100, 105))
 
 
+def test_pairs_near_the_threshold_are_found(spark):
+    rng = np.random.default_rng(5)
+    first, other = rng.standard_normal((2, 4000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= (first * other).sum(axis=1, keepdims=True) * first
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    second = 0.9001 * first + np.sqrt(1 - 0.9001 ** 2) * other
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate([first, second]))], "vec_id bigint, embedding array<double>")
+    assert embedding_dedup.near_duplicate_vectors(vectors).where("n_links > 0").count() >= 2 * 3980
+
+
 def test_output_codes_learn_languages():
     codes = language_id.codewords(4, 15)
     assert min((codes[a] != codes[b]).sum() for a in range(4) for b in range(a)) >= 6

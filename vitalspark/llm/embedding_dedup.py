@@ -23,7 +23,7 @@ from vitalspark.llm.components import connect
 from vitalspark.session import cut_lineage
 from vitalspark.tables import load
 
-TABLES, BITS = 24, 12
+TABLES, BITS = 40, 12
 THRESHOLD = 0.9
 #: Vectors of a bucket that are compared at once.
 BLOCK = 1000
@@ -114,8 +114,8 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = THRESHOLD, tab
 
     Vectors are linked at a cosine of ``threshold`` or more.  NULL and zero vectors
     and those with NULL or non-finite parts are linked with nothing, as are vectors
-    of different lengths.  ``component_id`` is the least id reached.  With 24 tables
-    of 12 signs, a pair at a cosine of exactly 0.9 is found in 98 of 100 cases, a
+    of different lengths.  ``component_id`` is the least id reached.  With 40 tables
+    of 12 signs, a pair at a cosine of exactly 0.9 is found in 998 of 1,000 cases, a
     closer one more often.
     """
     rows = cut_lineage(hash_vectors(vectors, tables, bits))
