@@ -11,6 +11,10 @@ from vitalspark.tables import load
 SPACE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 FOLDS = 5
+#: Of how many classes a sample is drawn at most.
+MAX_CLASSES = 200
+#: How many times more ids than needed are ranked, as hashes are not spread evenly.
+SPARE = 4
 
 
 def read_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -32,17 +36,23 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % FOLDS == 0, F.lit(True))
 
 
-def bounded_sample(rows: DataFrame, key: Column, limit: int, seed: int = 7) -> DataFrame:
-    """At most ``limit`` rows, the same ones on every run: those with the least hash of ``key``."""
-    return rows.orderBy(F.xxhash64(key, F.lit(seed)), key).limit(limit)
+def sample_ids(rows: DataFrame, key: str, limit: int, by: str | None = None, seed: int = 7) -> DataFrame:
+    """At most ``limit`` ids of each class of ``by`` as (id, class), the same ones on every run: those with the least hash.
 
-
-def sample_per_class(rows: DataFrame, label: str, key: str, limit: int, seed: int = 3) -> DataFrame:
-    """About ``limit`` rows of each class, the same ones on every run: those with the least hash of ``key``.
-
-    Only keys are ranked, and every task passes on no more than ``limit`` of a class.
-    Rows that repeat a chosen key come along.
+    Only ids are read.  Most are left out by their hash alone, so the task that ranks a
+    class gets few more than it keeps, however large the class is.  NULL ids and
+    classes have no part, nor have classes beyond the ``MAX_CLASSES`` largest.
     """
-    place = F.row_number().over(Window.partitionBy(label).orderBy(F.xxhash64(key, F.lit(seed)), key))
-    chosen = rows.select(label, key).distinct().withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
-    return rows.join(chosen, [label, key])
+    rows = rows.select(F.col(key).alias("id"), (F.col(by) if by else F.lit(0)).alias("class")).where("id is not null and class is not null")
+    sizes = rows.groupBy("class").agg(F.approx_count_distinct("id").alias("ids")).orderBy(F.desc("ids"), "class").limit(MAX_CLASSES)
+    order = F.xxhash64("id", F.lit(seed))
+    share = SPARE * limit / F.col("ids")
+    few = rows.join(F.broadcast(sizes), "class").where(F.shiftrightunsigned(order, 33) < share * (1 << 31)).select("id", "class").distinct()
+    place = F.row_number().over(Window.partitionBy("class").orderBy(order, "id"))
+    return few.withColumn("place", place).where(F.col("place") <= limit).select("id", "class")
+
+
+def fetch_sample(rows: DataFrame, key: str, ids: DataFrame, column: str) -> DataFrame:
+    """(id, class, ``column``) of the sampled ``ids``, one row for each; only these rows leave their tasks."""
+    found = rows.select(F.col(key).alias("id"), column).where(F.col(column).isNotNull())
+    return found.join(F.broadcast(ids), "id").groupBy("id", "class").agg(F.min(column).alias(column))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from vitalspark.llm.corpus import bounded_sample
+from vitalspark.llm.corpus import fetch_sample, sample_ids
 from vitalspark.llm.whole_vectors import pack, round_down, unpack
 from vitalspark.session import cut_lineage
 
@@ -49,7 +49,7 @@ BLOCK = "size int, n int, ids binary, labels binary, packed binary"
 def choose_directions(vectors: DataFrame) -> dict[int, np.ndarray]:
     """Unit directions for each vector length: sampled rows, each as far as possible from those before it."""
     by_size: dict[int, list[np.ndarray]] = {}
-    for row in bounded_sample(vectors.select("vec_id", "embedding"), F.col("vec_id"), DIRECTION_SAMPLE).collect():
+    for row in fetch_sample(vectors, "vec_id", sample_ids(vectors, "vec_id", DIRECTION_SAMPLE), "embedding").orderBy("id").collect():
         values = round_down(row.embedding, STEPS_PER_UNIT)
         if values is not None and values.any():
             by_size.setdefault(len(values), []).append(values / np.linalg.norm(values))

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm.corpus import is_held_out, read_documents, sample_per_class
+from vitalspark.llm.corpus import fetch_sample, is_held_out, read_documents, sample_ids
 from vitalspark.llm.linear_text import code_points, fit_logistic, ngram_counts
 
 BUCKETS, SIZES = 4096, (1, 2, 3)
@@ -57,14 +57,17 @@ def features(text: str) -> np.ndarray:
 def train(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> CodeModel:
     """Fit the bit classifiers on a bounded sample of (key, text, lang).
 
-    Rows without a language or text are left out.
+    Rows without a language or text are left out.  Without any other row, the model
+    knows no language.
     """
-    usable = labelled.where("lang is not null and text is not null")
-    rows = sample_per_class(usable, "lang", "key", per_language).select("lang", "text").toPandas()
+    ids = sample_ids(labelled, "key", per_language, by="lang")
+    rows = fetch_sample(labelled, "key", ids, "text").withColumnRenamed("class", "lang").orderBy("id", "lang").toPandas()
     languages = sorted(set(rows["lang"]))
+    if not languages:
+        return CodeModel([], np.zeros((0, 1)), np.zeros((BUCKETS + 1, 1), np.float32), np.ones(1))
     codes = codewords(len(languages), max(15, 4 * len(languages)))
-    inputs = np.stack([features(t) for t in rows["text"]]) if len(rows) else np.zeros((1, BUCKETS + 1))
-    truth = codes[[languages.index(lang) for lang in rows["lang"]]] if len(rows) else np.zeros((1, codes.shape[1]))
+    inputs = np.stack([features(t) for t in rows["text"]])
+    truth = codes[[languages.index(lang) for lang in rows["lang"]]]
     weights = fit_logistic(inputs, (truth + 1) / 2)
     loss = np.log1p(np.exp(-truth * (inputs @ weights))).mean(axis=0)
     return CodeModel(languages, codes, weights.astype(np.float32), 1 / (0.05 + loss))

@@ -12,8 +12,8 @@ is corrected for registers that meet in one bit.
 
 Equal sets are joined beforehand, so a group of copies counts as one text.  Large
 groups of near copies are not compared pairwise either: every text of a band is
-first compared with its most central one, and only texts that are still
-unconnected after that are compared with the others.
+first compared with its most central one.  Texts that are still unconnected after
+that are compared only if they share one of their rarest shingles, as linked texts must.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitalspark.llm.components import connect, free_shuffle_files
 from vitalspark.llm.corpus import read_documents
@@ -36,7 +37,7 @@ BUCKET_BITS, BUCKET_MANTISSA_BITS, PARITY_BITS = 11, 8, 1024
 BUCKETS = 1 << BUCKET_BITS
 #: By how many standard errors an estimate may miss the threshold.
 SLACK = 3
-#: How often the texts of a band are compared with one of them before the rest is compared pair by pair.
+#: How often the texts of a band are compared with one of them before the rest is looked up by rare shingles.
 STAR_ROUNDS = 2
 MAX_WORD_HASHES = 400_000
 
@@ -183,6 +184,39 @@ def confirm(pairs: DataFrame, texts: DataFrame, width: int, threshold: int) -> D
     return with_texts.where(overlap("text_a", "text_b")).select("a", "b")
 
 
+def rarest_shingles(texts: DataFrame, width: int, threshold: int) -> DataFrame:
+    """(set_id, shingle, place): of each text, so many of its rarest shingles that it shares one of them with every text it is linked to.
+
+    A text of n shingles has at least ``threshold`` percent of them in common with a
+    linked one.  Of any n less that many plus one, one is thus shared, and as both texts
+    rank their shingles alike, it is among the rarest of both.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sketcher = Sketcher(width)
+        for batch in batches:
+            yield pd.DataFrame({"set_id": batch["set_id"], "hashes": [sketcher.hashes(text).view(np.int64) for text in batch["text"]]})
+
+    hashed = texts.select("set_id", "text").mapInPandas(run, "set_id binary, hashes array<bigint>")
+    every = cut_lineage(hashed.select("set_id", F.size("hashes").alias("n"), F.explode("hashes").alias("shingle")))
+    # A shingle of one text alone links nothing; it only takes up one of the first places.
+    shared = every.join(every.groupBy("shingle").count().where("count > 1"), "shingle")
+    text = Window.partitionBy("set_id")
+    alone = F.col("n") - F.count(F.lit(1)).over(text)
+    place = alone + F.row_number().over(text.orderBy("count", "shingle"))
+    needed = F.ceil(F.col("n") * threshold / 100)
+    return shared.withColumn("place", place).where(F.col("place") <= F.col("n") - needed + 1).select("set_id", "shingle", "place")
+
+
+def may_share_enough(threshold: int) -> Column:
+    """Whether texts ``x`` and ``y`` can be linked if the shingle they meet at is the first one they share.
+
+    Then all others they share come after it in both.  Linked texts pass at their first one.
+    """
+    n, m = F.col("x.n_shingles"), F.col("y.n_shingles")
+    shared = F.least(n - F.col("x.place"), m - F.col("y.place")) + 1
+    return (100 + threshold) * shared >= threshold * (n + m)
+
+
 def link_sets(sets: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
     """(id, component) for all sets that are linked with another one."""
     known = sets.select("set_id", "n_shingles", "parity")
@@ -219,11 +253,11 @@ def link_sets(sets: DataFrame, docs: DataFrame, width: int, threshold: int) -> D
         components = extend(components, confirm(likely, texts, width, threshold))
         free_shuffle_files(components)
 
-    # What is left: pairs in a band that are not connected yet.  One end of each lies outside the band's largest component.
-    placed = cut_lineage(unconnected(components).join(known, "set_id"))
-    x, y = placed.where("component != main").alias("x"), placed.alias("y")
-    apart = (F.col("x.component") != F.col("y.component")) & ((F.col("y.component") == F.col("y.main")) | (F.col("x.set_id") < F.col("y.set_id")))
-    rest = cut_lineage(x.join(y, (F.col("x.band") == F.col("y.band")) & apart & alike(threshold))
+    # What is left: texts of one band that are not connected yet.
+    apart = unconnected(components).select("set_id", "component").distinct()
+    rare = cut_lineage(rarest_shingles(texts.join(apart, "set_id", "left_semi"), width, threshold).join(apart, "set_id").join(known, "set_id"))
+    rest = cut_lineage(rare.alias("x").join(rare.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.set_id") < F.col("y.set_id"))
+                                            & (F.col("x.component") != F.col("y.component")) & may_share_enough(threshold) & alike(threshold))
                        .select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct())
     return extend(components, confirm(rest, texts, width, threshold))
 

@@ -4,7 +4,7 @@ Only good texts are labelled; the rest of the web is a mixture.  The classifier
 minimises the non-negative unbiased risk: the risk of calling unlabelled text
 bad, less the part of it that good texts account for, which is never allowed to
 fall below zero.  The share of good texts among the unlabelled ones is estimated
-from the labels.
+from both samples.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm.corpus import bounded_sample, is_held_out, read_documents
-from vitalspark.llm.linear_text import code_points, sigmoid
+from vitalspark.llm.corpus import fetch_sample, is_held_out, read_documents, sample_ids
+from vitalspark.llm.linear_text import code_points, fit_logistic, sigmoid
 from vitalspark.tables import load
 
 #: At most this many trusted and as many unlabelled texts are used for fitting.
@@ -74,22 +74,46 @@ def fit(trusted: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int =
     return QualityModel(centre, scale, weights)
 
 
+def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones.
+
+    Above any score, unlabelled texts hold at least their good part of what trusted ones
+    hold, so the least ratio of both shares, with one standard error added, is the
+    estimate.  Scores that tell the two
+    samples apart are fitted on every other text and compared on the rest.
+    """
+    centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0) + 1e-6
+    good, mixed = ((np.hstack([rows, np.ones((len(rows), 1))])) for rows in ((trusted - centre) / scale, (unlabelled - centre) / scale))
+    inputs, truth = np.vstack([good[::2], mixed[::2]]), np.repeat([1.0, 0.0], [len(good[::2]), len(mixed[::2])])
+    weights = fit_logistic(inputs, truth[:, None])[:, 0]
+    good, mixed = good[1::2] @ weights, mixed[1::2] @ weights
+    if not len(good) or not len(mixed):
+        return 0.5
+    bounds = []
+    for limit in np.quantile(good, np.linspace(0, 0.8, 33)):
+        of_good, of_mixed = (good >= limit).mean(), max((mixed >= limit).mean(), 1 / len(mixed))
+        error = np.sqrt((1 - of_good) / (of_good * len(good)) + (1 - of_mixed) / (of_mixed * len(mixed)))
+        bounds.append(of_mixed / of_good * (1 + error))
+    return float(np.clip(min(bounds), 0.01, 0.99))
+
+
 def score_text(model: QualityModel, text: str | None) -> float:
     row = (describe(text) - model.centre) / model.scale
     return float(sigmoid(np.concatenate([row, row ** 2 - 1, [1.0]]) @ model.weights))
 
 
 def train(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE) -> QualityModel:
-    """Fit on bounded samples of trusted documents (``quality`` 1) and of all ``docs``.
+    """Fit on bounded samples of trusted documents (``quality`` 1 in ``labels``) and of all ``docs``.
 
-    ``labels`` has (doc_id, quality); labels of 0 serve only to estimate the prior.
+    Labels of 0 are not used.  Without trusted documents every text scores 0.5.
     """
-    prior = labels.agg(F.avg(F.col("quality").cast("double"))).first()[0]
-    trusted = bounded_sample(docs.join(labels.where("quality = 1").select("doc_id").distinct(), "doc_id"), F.col("doc_id"), limit, seed=1)
-    described = [describe_rows(rows).toPandas()["form"] for rows in (trusted, bounded_sample(docs, F.col("doc_id"), limit, seed=2))]
-    if prior is None or not all(map(len, described)):
-        raise ValueError("no trusted documents to learn from")
-    return fit(*map(np.stack, described), prior=min(max(prior, 0.01), 0.99))
+    samples = [fetch_sample(docs, "doc_id", sample_ids(ids, "doc_id", limit), "text") for ids in (labels.where("quality = 1"), docs)]
+    described = [describe_rows(rows.orderBy("id")).toPandas()["form"] for rows in samples]
+    if not all(map(len, described)):
+        size = len(describe(None))
+        return QualityModel(np.zeros(size), np.ones(size), np.zeros(2 * size + 1))
+    trusted, unlabelled = map(np.stack, described)
+    return fit(trusted, unlabelled, estimate_prior(trusted, unlabelled))
 
 
 def describe_rows(docs: DataFrame) -> DataFrame:

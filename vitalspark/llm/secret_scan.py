@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm.corpus import bind, bounded_sample, read_documents
+from vitalspark.llm.corpus import bind, fetch_sample, read_documents, sample_ids
 
 MARK = "[secret]"
 #: Printable ASCII; the Markov models see one state for each of these characters.
@@ -101,10 +101,10 @@ def labelled_strings(docs: DataFrame, limit: int = TRAINING_DOCUMENTS) -> DataFr
     Ordinary identifiers are the documents' own words that no base pattern matches.
     Random strings are digests of the documents' ids, in hexadecimal and in base 64.
     """
-    some = bounded_sample(docs.select("doc_id", "text"), F.col("doc_id"), limit)
+    some = fetch_sample(docs, "doc_id", sample_ids(docs, "doc_id", limit), "text")
     plain = F.array_distinct(F.regexp_extract_all(F.regexp_replace("text", "|".join(k.pattern for k in BASE), " "),
                                                   F.lit(r"[A-Za-z0-9+/_=-]{6,}"), F.lit(0)))
-    digest = F.sha2(F.col("doc_id").cast("string"), 256)
+    digest = F.sha2(F.col("id").cast("string"), 256)
     return (some.select(F.explode(plain).alias("token"), F.lit(False).alias("is_random"))
             .union(some.select(F.explode(F.array(digest, F.base64(F.unhex(digest)))), F.lit(True))))
 
@@ -173,11 +173,14 @@ def describe(secrets: Column) -> Column:
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def count_of(secrets: Column, kind: Kind) -> Column:
+    return F.size(F.filter(secrets, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The secrets of every document: counts and a digest of the base kinds, and all spans."""
     docs = read_documents(spark, tables_dir, "doc_id", "text")
     found = scan_texts(docs, train_weights(labelled_strings(docs))).select("doc_id", "secrets")
     base = F.filter("secrets", lambda s: s["kind"] < len(BASE))
-    counts = {f"n_{kind.name}": F.size(F.filter("secrets", lambda s, n=n: s["kind"] == n)).cast("long") for n, kind in enumerate(BASE)}
-    return found.select("doc_id", *(count.alias(name) for name, count in counts.items()),
+    return found.select("doc_id", *(count_of(F.col("secrets"), kind).alias(f"n_{kind.name}") for kind in BASE),
                         F.sha2(describe(base).cast("binary"), 256).alias("base_sha256"), describe(F.col("secrets")).alias("spans"))
