@@ -117,8 +117,8 @@ def test_marked_articles_are_read_whole(spark):
             "<![x[y]]><p>One<script>var a='</p>';</script> two</p><ul><li>a<li>b</ul><div class='ad'>Buy</div><table><tr><td>1<td>2</table></article>"
             "<div id='comments'><article>Nice!</article></div></main></form><footer>End</footer>")
     long = "<article><p>" + "word " * 200_000 + "</p>" + "<div>" * 2000 + "deep"
-    pages = [("http://b.example/", page)] * 4 + [(None, page), ("no host", None), ("http://c.example", ""), ("http://d.example", long), ("http://d.example", "<p>a < b</p>")]
+    pages = [("http://b.example/", page)] * 4 + [(None, page), ("no host", None), ("http://c.example", ""), ("http://d.example", long), ("http://d.example", f"<p>a < b&#{'1' * 5000};</p>")]
     texts = read_pages(spark, pages)
     assert {texts[i][0] for i in range(5)} == {"Té\nOne two\na\nb\n1\n2"}
-    assert texts[5] == texts[6] == ("", 0) and texts[7][1] == 1_000_004 and texts[8][0] == "a < b"
+    assert texts[5] == texts[6] == ("", 0) and texts[7][1] == 1_000_004 and texts[8][0] == "a < b\ufffd"
     assert read_pages(spark, []) == {}

@@ -47,6 +47,7 @@ MARKUP = re.compile(r"""<(?:!--(?:.*?--!?>|.*)|[!?][^>]*>?
     |(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>[^>"']*+(?:"[^"]*"[^>"']*+|'[^']*'[^>"']*+)*+(?=>)|[^>]*)>?|/[^>]*>?)""",
                     re.DOTALL | re.IGNORECASE | re.VERBOSE)
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']*)))?""")
+ENDLESS_NUMBER = re.compile(r"&#[0-9]{4000,};?")
 #: Up to their end tags, these hold plain characters instead of markup.
 RAW = frozenset("iframe noscript script style textarea title".split())
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -93,7 +94,7 @@ class Naming(NamedTuple):
 
 def name_element(around: int, tag: str, written: str) -> Naming:
     """Judge an element by its tag and the attributes ``written`` in it; ``around`` is the key of the element around it."""
-    attributes = {name.lower(): unescape(double or single or bare) for name, double, single, bare in ATTRIBUTE.findall(written)}
+    attributes = {name.lower(): decoded(double or single or bare) for name, double, single, bare in ATTRIBUTE.findall(written)}
     role = attributes.get("role", "")
     named = " ".join((attributes.get("class", ""), attributes.get("id", ""), role))
     words = {word.lower() for word in NAME_WORD.findall(named)}
@@ -141,7 +142,7 @@ class PageReader:
 
     def add_text(self, text: str) -> None:
         if self.open[-1].tag not in UNSEEN:
-            self.parts.append(unescape(text) if "&" in text else text)
+            self.parts.append(decoded(text) if "&" in text else text)
             if self.in_link:
                 self.linked += len(text)
 
@@ -209,6 +210,14 @@ class PageReader:
                     break
 
 
+def decoded(text: str) -> str:
+    """The text with its character references decoded."""
+    try:
+        return unescape(text)
+    except ValueError:  # Python refuses to read numbers of thousands of digits; no character has one
+        return unescape(ENDLESS_NUMBER.sub("\ufffd", text))
+
+
 def text_key(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) >> 1
 
