@@ -82,12 +82,3 @@ def test_pages_are_read_past_unknown_marked_sections(spark):
         assert (page.text, page.parse_error) == ("a b link 1", None)
         assert [a.href for a in page.anchors] == ["/x"] and page.tables == [[["1"]]]
     assert parsed[3].text == "a" and parsed[3].parse_error.startswith("ValueError")
-
-
-def test_audit_names_pages_that_cannot_be_read(spark, tmp_path):
-    # Made-up pages.
-    rows = [(1, "https://a.example/1", "a", "2025-01-01", 200, "<p>a</p>"),
-            (2, "https://a.example/2", "a", "2025-01-01", 200, f"<p>a</p>&#{'1' * 5000};<p>b</p>")]
-    spark.createDataFrame(rows, "page_id bigint, url string, site string, fetched_at string, http_status int, html string") \
-        .write.parquet(str(tmp_path / "web_pages.parquet"))
-    assert {r.url[-1]: r.page_status for r in pages.audit_dataset_catalog(spark, str(tmp_path)).collect()} == {"1": "ok", "2": "parse_error"}

@@ -30,6 +30,11 @@ def to_double(c) -> Column:
     return F.when(text.rlike(r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"), try_cast(text, "double"))
 
 
+def to_number(c) -> Column:
+    """Trimmed plain number to DOUBLE; anything else, the text ``NaN`` included, is NULL."""
+    return F.nanvl(to_double(c), F.lit(None).cast("double"))
+
+
 def is_plain_int(c) -> Column:
     return F.coalesce(strip_ws(_col(c)).rlike(PLAIN_INT), F.lit(False))
 

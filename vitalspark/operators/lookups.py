@@ -7,7 +7,7 @@ AQE), so a dimension that grows with the data never lands whole on every executo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (rows) broadcast without asking the planner.
@@ -29,17 +29,40 @@ def attach(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, columns
     return fact.join(small_side(d), fact[fact_key] == F.col("_dk"), "left").drop("_dk")
 
 
-def assign_by_range(df: DataFrame, col: str, ranges: DataFrame, lo: str = "lo", hi: str = "hi",
-                    limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Attach the columns of the range row whose inclusive [lo, hi] contains ``col``; rows in no
-    range keep NULLs.  The range table is broadcast after its size check (a range join has no
-    equi-key to shuffle on)."""
-    r = ranges.withColumnRenamed(lo, "_lo").withColumnRenamed(hi, "_hi")
-    n = r.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"range table has more than {limit} rows; bucket the ranges before joining")
-    j = df.join(F.broadcast(r), (F.col(col) >= F.col("_lo")) & (F.col(col) <= F.col("_hi")), "left")
-    return j.drop("_lo", "_hi")
+def covering_blocks(lo: Column, hi: Column) -> Column:
+    """The inclusive range [lo, hi] as blocks (level, block): block b of level k holds the numbers from b * 2^k on, 2^k of them.
+
+    A range needs at most two blocks of a level, however long it is.  An empty range has none.
+    """
+    lo, end = lo.cast("long"), hi.cast("long") + 1
+
+    def blocks(level: Column) -> Column:
+        first, stop = -F.call_function("shiftright", -lo, level), F.call_function("shiftright", end, level)
+        left = F.when((first < stop) & (first % 2 != 0), first)
+        right = F.when((first < stop) & (stop % 2 != 0), stop - 1)
+        return F.transform(F.array_compact(F.array_distinct(F.array(left, right))), lambda block: F.struct(level.alias("level"), block.alias("block")))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(62)), blocks))
+
+
+def assign_by_range(df: DataFrame, col: str, ranges: DataFrame, lo: str = "lo", hi: str = "hi", by: list[str] | None = None) -> DataFrame:
+    """Attach the columns of the range row whose inclusive [lo, hi] contains the whole number ``col``.
+
+    With ``by``, only ranges with the same values in these columns count.  Rows in no range
+    keep NULLs, and a row in several ranges is repeated.  Ranges are cut into blocks, so
+    that numbers find theirs by an equality join: nothing is broadcast, and neither long
+    nor many ranges make the work grow faster than the tables.
+    """
+    by = by or []
+    kept = [c for c in ranges.columns if c not in (lo, hi, *by)]
+    blocks = ranges.select(*by, F.struct(*kept).alias("_range"), F.explode(covering_blocks(F.col(lo), F.col(hi))).alias("_at"))
+    levels = sorted(row[0] for row in blocks.select("_at.level").distinct().collect())
+    number = F.col(col).cast("long")
+    numbers = df.select(*by, F.col(col)).where(F.col(col).isNotNull()).distinct()
+    placed = numbers.select("*", F.explode(F.array(*(F.struct(F.lit(level).alias("level"), F.shiftright(number, level).alias("block")) for level in levels))
+                                           if levels else F.expr("array(struct(-1 as level, 0L as block))")).alias("_at"))
+    found = placed.join(blocks, [*by, "_at"]).select(*by, col, "_range")
+    return df.join(found, [*by, col], "left").select(*df.columns, *(F.col("_range")[c].alias(c) for c in kept))
 
 
 def map_codes(df: DataFrame, col: str, mapping: DataFrame, key: str, value: str, out: str,

@@ -267,8 +267,8 @@ TYPE_ALIASES = {"news": "news", "policy": "policy", "knowledge": "knowledge", "a
 TYPE_CATEGORY_IDS = {"news": 1, "policy": 2, "knowledge": 3, "application": 1}
 
 
-def import_contents(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Collected articles -> catalogue rows and rejected rows (blank title)."""
+def import_contents(raw: DataFrame, also: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Collected articles -> catalogue rows and rejected rows (blank title); columns in ``also`` are carried along."""
     title = strip_ws(F.col("title"))
     ok = F.coalesce(title != "", F.lit(False))
     ctype = lookup(TYPE_ALIASES, F.col("content_type"), "news")
@@ -280,7 +280,7 @@ def import_contents(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         truncate("source", 100).alias("source"),
         truncate("source_url", 300).alias("source_url"),
         F.when(F.coalesce(F.col("publish_date"), F.lit("")) != "", F.substring("publish_date", 1, 10)).alias("publish_date"),
-        F.when(F.col("status").isin("published", "已发布", "1"), 1).otherwise(0).cast("int").alias("status"))
+        F.when(F.col("status").isin("published", "已发布", "1"), 1).otherwise(0).cast("int").alias("status"), *(also or []))
     rejected = raw.filter(~ok).select("crawl_seq", F.lit("blank_title").alias("reason"))
     return rows, rejected
 

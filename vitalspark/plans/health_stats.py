@@ -4,11 +4,14 @@ retrieved_date), last value wins per (year, category, indicator, source)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalspark.functions.numbers import parse_number
-from vitalspark.sources.exports import HEADER_ALIASES
+from vitalspark.plans.layers import write_report
+from vitalspark.session import fresh_path
+from vitalspark.sources.exports import HEADER_ALIASES, clean_header, export_inventory, plain_path, read_listed_exports
 
 YEAR_HEADER = "^((?:19|20)[0-9]{2})年?$"
 NATIONAL = "全国"
@@ -43,15 +46,15 @@ def with_defaults(rows: DataFrame, defaults: dict | None = None) -> DataFrame:
             if field in d:
                 cond = stem.contains(needle.lower())
                 expr = F.when(cond, F.lit(d[field])) if expr is None else expr.when(cond, F.lit(d[field]))
-        out = out.withColumn(f"_d_{field}", expr if expr is not None else F.lit(""))
+        out = out.withColumn(f"_d_{field}", F.coalesce(expr, F.lit("")) if expr is not None else F.lit(""))
     return out
 
 
 def normalize_exports(rows: DataFrame, defaults: dict | None = None, source_name: str = "") -> DataFrame:
     """Rows of :func:`vitalspark.sources.exports.read_export_files` -> the seven columns.
     Wide files (any header a year) take priority and unpivot every year column; long files
-    need year and value columns.  Unreadable values and rows without a year are skipped;
-    a missing indicator name is reported as ``error`` rows instead of data."""
+    need year and value columns.  Unreadable values and rows without a year or an
+    indicator name are skipped."""
     df = with_defaults(rows, defaults)
     cols, cells = F.col("columns"), F.col("cells")
     region = cell(cells, find_column(cols, "region"))
@@ -75,7 +78,7 @@ def normalize_exports(rows: DataFrame, defaults: dict | None = None, source_name
         F.regexp_extract(year_cell, "((?:19|20)[0-9]{2})", 1).alias("year"), "category", "indicator_name",
         parse_number(cell(cells, find_column(cols, "indicator_value"))).alias("_v"), "unit", "source_url",
         "retrieved_date", "file")
-    out = wide.unionByName(long_).filter((F.col("year") != "") & F.col("_v").isNotNull())
+    out = wide.unionByName(long_).filter((F.col("year") != "") & (F.col("indicator_name") != "") & F.col("_v").isNotNull())
     return out.select("year", "category", "indicator_name", number_text(F.col("_v")).alias("indicator_value"),
                       "unit", "source_url", "retrieved_date", "file")
 
@@ -104,24 +107,112 @@ EXCLUDED_FILES = ["health_statistics.csv", "crawl_status.csv", "phs_dataset_cata
                   "manifest.example.csv"]
 
 
+# What a file name says about the indicator of an export that doesn't name it.
+DEFAULTS_BY_NAME = {
+    "hypertension": {"indicator": "35岁以上人口医生诊断高血压患病率", "unit": "‰"},
+    "high_blood_pressure": {"indicator": "35岁以上人口医生诊断高血压患病率", "unit": "‰"},
+    "高血压": {"indicator": "35岁以上人口医生诊断高血压患病率", "unit": "‰"},
+    "chronic": {"indicator": "慢性病患病率", "unit": "‰"},
+    "慢性病": {"indicator": "慢性病患病率", "unit": "‰"},
+    "diabetes": {"indicator": "糖尿病患病率", "unit": "‰"},
+    "糖尿病": {"indicator": "糖尿病患病率", "unit": "‰"},
+    "infectious": {"unit": "1/10万"},
+    "传染病": {"unit": "1/10万"},
+}
+
+
 def discover_exports(spark, folder: str, defaults: dict | None = None, exclude: list[str] | None = None,
                      source_name: str = "") -> tuple[DataFrame, DataFrame]:
-    """Find ``*.csv`` files under ``folder`` (recursively, known outputs excluded), normalise
-    them and report per file: layout, rows read, records produced and a status (``full`` when
-    every row gave a record, ``partial``, ``none``).  Returns (records, status)."""
-    from vitalspark.sources.exports import read_export_files
+    """Find ``*.csv`` files under ``folder`` (recursively, known outputs excluded) and normalise them.
 
+    Returns (records, status).  Indicator and unit default to what the file name suggests.
+    One file's failure leaves the others alone; its status tells the reason: ``unreadable``,
+    ``no_header``, ``no_year_column``, ``no_value_column``, ``no_indicator`` or ``no_records``.  Otherwise
+    it is ``full`` when every row gave a record, else ``partial``.  Files of no bytes are not listed.
+    """
     exclude = exclude if exclude is not None else EXCLUDED_FILES
-    listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
-               .load(folder).select("path"))
-    keep = [r.path for r in listing.collect() if r.path.rsplit("/", 1)[-1] not in exclude]
-    rows = read_export_files(spark, keep)
+    defaults = DEFAULTS_BY_NAME if defaults is None else defaults
+    inventory = export_inventory(spark, folder, pathGlobFilter="*.csv", recursiveFileLookup="true")
+    listing = [r for r in inventory.collect() if r.path.rsplit("/", 1)[-1].lower() not in exclude]
+    rows = read_listed_exports(spark, listing)
     records = normalize_exports(rows, defaults, source_name)
-    layout = F.when(F.exists("columns", lambda c: c.rlike(YEAR_HEADER)), "wide").otherwise("long")
-    read = rows.groupBy("file", "encoding").agg(F.first(layout).alias("layout"), F.count(F.lit(1)).alias("rows"))
+
+    files = spark.createDataFrame([(r.path, r.encoding, None if r.header is None else [clean_header(n) for n in r.header]) for r in listing],
+                                  "path string, encoding string, columns array<string>")
+    files = with_defaults(files.select(plain_path(F.col("path")).alias("file"), "encoding", "columns"), defaults)
+    wide = F.exists("columns", lambda c: c.rlike(YEAR_HEADER))
+    cells, name = F.col("cells"), find_column(F.col("columns"), "indicator_name")
+    read = rows.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.count_if(cell(cells, name) != "").alias("named"))
     made = records.groupBy("file").agg(F.count(F.lit(1)).alias("records"))
-    status = read.join(made, "file", "left").withColumn("records", F.coalesce("records", F.lit(0)))
-    status = status.withColumn("status", F.when(F.col("records") == 0, "none")
-                               .when((F.col("layout") == "long") & (F.col("records") < F.col("rows")), "partial")
-                               .otherwise("full"))
-    return records, status
+    status = files.join(read, "file", "left").join(made, "file", "left").fillna(0, ["rows", "named", "records"])
+    reason = (F.when(F.col("columns").isNull(), "unreadable").when(F.size("columns") == 0, "no_header")
+              .when(~wide & find_column(F.col("columns"), "year").isNull(), "no_year_column")
+              .when(~wide & find_column(F.col("columns"), "indicator_value").isNull(), "no_value_column")
+              .when((F.col("rows") > 0) & (F.col("named") == 0) & (F.col("_d_indicator") == ""), "no_indicator")
+              .when(F.col("records") == 0, "no_records")
+              .when(~wide & (F.col("records") < F.col("rows")), "partial").otherwise("full"))
+    return records, status.select("file", "encoding", F.when(wide, "wide").when(F.size("columns") > 0, "long").alias("layout"),
+                                  "rows", "records", reason.alias("status"))
+
+
+MANIFEST_COLUMNS = ["file", "indicator_name", "unit"]
+
+
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """The exports that a manifest lists: (file, indicator_name, unit, source_url), with whole paths.
+
+    Files are named relative to the manifest's folder.  ValueError if a required column is missing.
+    """
+    listed = spark.read.options(header=True, multiLine=True, escape='"').csv(path)
+    missing = [c for c in MANIFEST_COLUMNS if c not in listed.columns]
+    if missing:
+        raise ValueError(f"the manifest lacks {', '.join(missing)}")
+    folder = path.rsplit("/", 1)[0]
+    source = F.col("source_url") if "source_url" in listed.columns else F.lit(None)
+    return listed.select(F.when(F.col("file").rlike("^(/|[a-z0-9]+:/)"), F.col("file")).otherwise(F.concat(F.lit(folder + "/"), "file")).alias("file"),
+                         "indicator_name", "unit", F.coalesce(source, F.lit("")).alias("source_url"))
+
+
+def load_manifest_exports(spark: SparkSession, manifest_path: str) -> tuple[DataFrame, int]:
+    """All records of the exports that a manifest lists, and the number of files.
+
+    A blank category is the whole country; a blank indicator name or unit is the manifest's.
+    Rows without a year or a readable value are skipped.  Of records with the same year,
+    category, indicator and source the latest retrieved counts, then the greatest value and
+    unit, whatever the order of files and rows.  FileNotFoundError if a listed file doesn't exist.
+    """
+    manifest = read_manifest(spark, manifest_path)
+    paths = [r.file for r in manifest.select("file").distinct().collect()]
+    try:
+        listing = export_inventory(spark, paths).collect() if paths else []
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"the manifest lists a missing file: {error}") from error
+    # The manifest may name files without the scheme that Spark adds.
+    bare = F.regexp_replace(plain_path(F.col("file")), "^[a-z0-9]+:/+", "/")
+    defaults = manifest.select(F.regexp_replace("file", "^[a-z0-9]+:/+", "/").alias("bare"), F.col("indicator_name").alias("_indicator"),
+                               F.col("unit").alias("_unit"), "source_url")
+    rows = read_listed_exports(spark, listing).withColumn("bare", bare).join(defaults, "bare")
+
+    def named(logical: str, default: Column = F.lit("")) -> Column:
+        text = cell(F.col("cells"), find_column(F.col("columns"), logical))
+        return F.when(text != "", text).otherwise(default)
+
+    records = rows.select(
+        F.regexp_extract(named("year"), "((?:19|20)[0-9]{2})", 1).alias("year"), named("region", F.lit(NATIONAL)).alias("category"),
+        named("indicator_name", F.col("_indicator")).alias("indicator_name"), "source_url", parse_number(named("indicator_value")).alias("indicator_value"),
+        named("unit", F.col("_unit")).alias("unit"), named("update_date").alias("retrieved_date")).where("year != '' and indicator_value is not null")
+    best = records.groupBy(F.col("year").cast("int").alias("year"), "category", "indicator_name", "source_url").agg(
+        F.max(F.struct("retrieved_date", "indicator_value", "unit")).alias("last"))
+    return best.select("year", "category", "indicator_name", "source_url", "last.indicator_value", "last.unit", "last.retrieved_date"), len(paths)
+
+
+def export_manifest_load(spark: SparkSession, manifest_path: str) -> DataFrame:
+    """Load the exports of a manifest, write the indicator table, and report how many files and records were loaded."""
+    records, files = load_manifest_exports(spark, manifest_path)
+    path = fresh_path(spark, "manifest", "indicators")
+    records.write.parquet(path)
+    written = spark.read.parquet(path)
+    write_report(spark, {"status": "loaded", "files": files, "records": written.count()}, fresh_path(spark, "manifest", "status"))
+    return written

@@ -236,21 +236,6 @@ def collection_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.when(denom != 0, F.col("dated") / denom).alias("dated_share"))
 
 
-def audit_dataset_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per page URL: the years its visible text mentions, the page status of its latest fetch
-    (``parse_error`` when the page could not be read to its end) and whether access needs a
-    login or a data request."""
-    p = parsed_pages(spark, tables_dir, ok_only=False)
-    years = F.array_sort(F.array_distinct(F.regexp_extract_all(F.col("text"), F.lit("(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])"), 1)))
-    latest = first_per_key(p.select("url", "site", "fetched_at", "http_status", "text", "parse_error"), ["url"], ["fetched_at"], latest=True)
-    return latest.select(
-        "url", "site", F.array_join(years, ";").alias("observed_years"),
-        F.when((F.col("http_status") == 200) & F.col("parse_error").isNotNull(), "parse_error")
-        .when(F.col("http_status") == 200, "ok").otherwise(F.concat(F.lit("http_"), F.col("http_status").cast("string"))).alias("page_status"),
-        F.when(F.col("text").contains("登录"), "login_required").when(F.col("text").contains("申请数据"), "apply_required")
-        .otherwise("open").alias("access_status"))
-
-
 def build_article_records(spark: SparkSession, tables_dir: str, min_title: int = 6) -> DataFrame:
     """Article records: link titles from listing (home) pages joined with date, publisher and
     summary of the detail pages; a link without a fetched detail page still gives a row, and the

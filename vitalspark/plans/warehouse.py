@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vitalspark.functions.common import try_cast
 
 from vitalspark.functions.dates import iso_date_or_month, month_key, quarter_key
-from vitalspark.functions.numbers import to_double, to_long
+from vitalspark.functions.numbers import to_double, to_long, to_number
 from vitalspark.functions.text import strip_ws
 from vitalspark.operators.dedup import least_row_per_key
 from vitalspark.operators.rules import all_present, any_present
@@ -45,7 +45,7 @@ def clean_medical(raw: DataFrame, first_year: int = 2014, last_year: int = 2023)
         elif c in MEDICAL_COUNTS:
             cols.append(to_long(c).alias(c))
         elif c in MEDICAL_RATES:
-            cols.append(to_double(c).alias(c))
+            cols.append(to_number(c).alias(c))
         else:
             cols.append(F.col(c))
     return kept.select(*cols)
@@ -79,7 +79,7 @@ def clean_health_stats(raw: DataFrame, first_year: int = 1990, last_year: int =
     survivors = least_row_per_key(kept, ["year", "category", "indicator_name"], INDICATOR_COLUMNS)
     return survivors.select(
         try_cast(strip_ws(F.col("year")), "int").alias("year"), "category", "indicator_name",
-        to_double("indicator_value").alias("indicator_value"), "unit", "source_url", "retrieved_date")
+        to_number("indicator_value").alias("indicator_value"), "unit", "source_url", "retrieved_date")
 
 
 def summarize_health_stats(cleaned: DataFrame) -> DataFrame:

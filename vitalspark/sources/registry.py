@@ -43,10 +43,10 @@ def parse_payloads(payloads: DataFrame, payload_col: str = "payload") -> DataFra
     A field of another type than declared is NULL and leaves the record parsed.
     """
     rec = F.from_json(F.col(payload_col), " ".join(REGISTRY_SCHEMA.split()), {"columnNameOfCorruptRecord": "_corrupt"})
-    # Read as the only element of a list, a text with a second object or a loose end is no list of one.
+    # In a list, one whole object is followed by the mark.  A second object adds to the list, and a loose end closes it before the mark.
     text = F.col(payload_col)
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<struct<_any: string>>")
-    whole = text.rlike("^\\s*\\{") & text.rlike("\\}\\s*$") & (F.size(objects) == 1)
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end": "1"}]')), "array<struct<_end: string>>")
+    whole = text.rlike("^\\s*\\{") & text.rlike("\\}\\s*$") & (F.size(objects) == 2) & (F.get(objects, F.lit(1))["_end"] == "1")
     return (payloads.withColumn("rec", rec)
             .withColumn("parsed", F.coalesce(whole, F.lit(False))))
 
