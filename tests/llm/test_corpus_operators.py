@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -63,6 +64,12 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert taken["a"] == pytest.approx(total - min(total * 2 / 7, 3 * small), abs=7)
 
 
+def test_mixing_keeps_columns_named_like_its_own(spark):
+    names = ["whole", "cut_draw", "cut_range", "row", "target", "col"]
+    docs = spark.createDataFrame([(i, "w " * 9, "a", *range(6)) for i in range(9)], f"doc_id bigint, text string, source string, {', '.join(f'{n} int' for n in names)}")
+    assert {tuple(r)[3:] for r in mixing.mix_documents(docs).select(docs.columns).collect()} == {tuple(range(6))}
+
+
 def test_mixing_odd_and_empty_tables(documents):
     assert mixing.mix_documents(documents).columns == documents.columns
     assert mixing.mix_documents(documents.limit(0)).count() == 0
@@ -100,6 +107,24 @@ def test_secrets_are_found_and_blanked_out(spark):
     assert rows[5].spans.split(",")[299] == f"hex:{299 * 31}:{299 * 31 + 30}" and rows[5].text == "[secret] " * 300
 
 
+def test_secret_report_equals_plain_python(spark, sf001):
+    kinds = {"assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+             "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]+", 0, 24)}
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()}
+    found = {r.doc_id: r for r in secret_scan.secret_report(spark, sf001).collect()}
+    assert found.keys() == texts.keys()
+    total = Counter()
+    for doc_id, text in texts.items():
+        spans = sorted((m.start(), i, m.end()) for i, (pattern, group, least) in enumerate(kinds.values())
+                       for m in re.finditer(pattern, text) if len(m[group]) >= least)
+        counts = Counter(list(kinds)[kind] for _, kind, _ in spans)
+        row, listed = found[doc_id], ",".join(f"{list(kinds)[kind]}:{start}:{end}" for start, kind, end in spans)
+        assert (row.n_assign, row.n_access, row.n_hex) == tuple(counts[kind] for kind in kinds)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        total += counts
+    assert total["assign"] > 5
+
+
 def test_markov_models_tell_random_strings(spark):
     words = ["configuration", "repository", "documentation", "international", "transformation", "user_settings"]
     random = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(50)]
@@ -187,6 +212,30 @@ def test_models_on_held_out_labels(spark, sf001):
     assert accuracy(toxicity.document_toxicity, "predicted", lambda i: labels[i].toxic if i in labels else None) > 0.93
 
 
+def test_most_toxic_texts_are_found(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{tables}/labels.parquet").collect()}
+    rows = [(toxic[r.doc_id], r.predicted) for r in toxicity.document_toxicity(spark, tables).where("held_out").collect() if r.doc_id in toxic]
+    found = Counter(rows)
+    assert found[1, 1] >= 0.9 * (found[1, 1] + found[1, 0]) and found[0, 1] <= 0.03 * (found[0, 1] + found[0, 0])
+
+
+def test_models_without_anything_to_learn(spark):
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id bigint, text string")
+    none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
+    model = quality_model.train(docs, none)
+    assert [r.score for r in quality_model.score_quality(docs, model).collect()] == [0.5, 0.5]
+    assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, toxicity.train(docs, none)).collect())
+    unlabelled = docs.selectExpr("doc_id AS key", "text", "CAST(NULL AS string) AS lang")
+    assert {r.lang_pred for r in language_id.identify(docs, language_id.train(unlabelled)).collect()} == {"und"}
+
+
+def test_the_share_of_good_texts_is_estimated():
+    rng = np.random.default_rng(6)
+    good, bad = rng.normal(0, 1, (3000, 4)), rng.normal(4, 1, (600, 4))
+    assert quality_model.estimate_prior(good[:1000], np.vstack([good[1000:2400], bad])) == pytest.approx(0.7, abs=0.06)
+
+
 def test_disguised_insults_are_restored():
     toxic = ["you are an idiot and so on"] * 20 + ["what a stupid thing to say"] * 20
     model = toxicity.fit(toxic, ["you are right and so on", "what a thing to say"] * 20)

@@ -94,11 +94,11 @@ def plan_mix(sizes: DataFrame, weights: DataFrame, max_epochs: float = MAX_EPOCH
 
 
 def repetitions(drawn: Column) -> Column:
-    """How often the mix takes a document, from its draw and its source's row of the plan."""
+    """How often the mix takes a document, from its draw and its source's row of the plan, called ``p``."""
     drawn_range = hash_range(drawn)
-    extra = (F.when(drawn_range < F.col("cut_range"), 1)
-             .when((drawn_range == F.col("cut_range")) & (drawn <= F.col("cut_draw")), 1).otherwise(0))
-    return (F.coalesce("whole", F.lit(0)) + extra).cast("long")
+    extra = (F.when(drawn_range < F.col("p.cut_range"), 1)
+             .when((drawn_range == F.col("p.cut_range")) & (drawn <= F.col("p.cut_draw")), 1).otherwise(0))
+    return (F.coalesce("p.whole", F.lit(0)) + extra).cast("long")
 
 
 def documents_with_size(docs: DataFrame, seed: int) -> DataFrame:
@@ -117,8 +117,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame | None = None, max_epochs:
     plan = plan_mix(sizes, weights or cyclic_weights(sizes.select("source")), max_epochs).alias("p")
     times = repetitions(draw(F.col("d.doc_id"), F.col("d.text"), seed))
     return (docs.alias("d").join(plan, F.col("d.source").eqNullSafe(F.col("p.source")))
-            .withColumn("_times", times).where("_times > 0")
-            .select("d.*", F.explode(F.sequence(F.lit(1), F.col("_times").cast("int"))).alias("_time")).drop("_time"))
+            .select(F.struct("d.*").alias("row"), F.explode(F.array_repeat(F.lit(0), times.cast("int")))).select("row.*"))
 
 
 def mixed_words(spark: SparkSession, tables_dir: str, seed: int = 11) -> DataFrame:

@@ -143,10 +143,11 @@ def scan_texts(docs: DataFrame, weights: list[float], text: str = "text", into:
     # One literal instead of thousands; the optimizer folds it into an array once.
     table = F.split(F.lit(" ".join(f"{w:.3f}" for w in weights)), " ").cast("array<double>")
     whole = F.coalesce(F.col(text), F.lit(""))
-    found = docs.withColumns({"_base": F.concat(*(spans_of(whole, kind) for kind in BASE)),
-                              "_random": spans_of(whole, RANDOM, lambda token: is_random(token, table))})
-    added = F.filter("_random", lambda r: ~F.exists("_base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
-    return found.withColumn(into, F.sort_array(F.concat(F.col("_base"), added))).drop("_base", "_random")
+    found = docs.withColumn(into, F.struct(F.concat(*(spans_of(whole, kind) for kind in BASE)).alias("base"),
+                                           spans_of(whole, RANDOM, lambda token: is_random(token, table)).alias("random")))
+    base, random = F.col(into)["base"], F.col(into)["random"]
+    added = F.filter(random, lambda r: ~F.exists(base, lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
+    return found.withColumn(into, F.sort_array(F.concat(base, added)))
 
 
 def redact(text: Column, secrets: Column, mark: str = MARK) -> Column:
