@@ -35,9 +35,10 @@ def test_a_longer_feed_resumes_where_the_last_run_stopped(spark, sf001, tmp_path
     resumed = catalog.catalog_change_merge(spark, str(tmp_path / "long"), store)
     at_once = catalog.catalog_change_merge(spark, str(tmp_path / "long"), str(tmp_path / "other"))
     assert resumed.exceptAll(at_once).isEmpty() and at_once.exceptAll(resumed).isEmpty()
-    version = catalog.CatalogStore(spark, store).current_version()
-    catalog.catalog_change_merge(spark, str(tmp_path / "long"), store)
-    assert catalog.CatalogStore(spark, store).current_version() == version == 2
+    kept = spark.read.parquet(f"{store}/changes").count()
+    again = catalog.catalog_change_merge(spark, str(tmp_path / "long"), store)
+    assert spark.read.parquet(f"{store}/changes").count() == kept == feed.distinct().count()
+    assert again.exceptAll(at_once).isEmpty() and at_once.exceptAll(again).isEmpty()
 
 
 def test_chart_lines_keep_order_and_empty_charts(spark):

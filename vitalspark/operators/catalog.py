@@ -68,41 +68,6 @@ def delete_by_key(table: DataFrame, keys: DataFrame, key: str, protected: list |
     return table.join(doomed, key, "left_anti")
 
 
-def change_fingerprint(changes: DataFrame) -> Column:
-    """Hash of a change's content without its change_id: redeliveries share it."""
-    others = [c for c in changes.columns if c != "change_id"]
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in others])), 256)
-
-
-def incremental_apply(base: DataFrame, snapshot: DataFrame, versions: DataFrame, seen: DataFrame,
-                      batch: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply one batch of changes so that the result always equals :func:`merge_changes` of the
-    base catalogue and every change seen so far.
-
-    ``versions`` holds, per resource_id, the (changed_at, change_id, op) of the latest change
-    applied (deletes included), so a late older change never overwrites a newer one.  ``seen``
-    maps change fingerprints to their first change_id, so a redelivered change keeps its original
-    id.  Only resources whose latest change moves are recomputed, each from its base row."""
-    fp = batch.withColumn("_fp", change_fingerprint(batch))
-    first_id = fp.groupBy("_fp").agg(F.min("change_id").alias("_batch_first"))
-    known = seen.select(F.col("fp").alias("_fp"), F.col("change_id").alias("_seen_id"))
-    fp = (fp.join(first_id, "_fp").join(known, "_fp", "left")
-          .withColumn("change_id", F.least(F.col("_batch_first"), F.coalesce(F.col("_seen_id"), F.col("_batch_first")))))
-    new_seen = (seen.unionByName(fp.select(F.col("_fp").alias("fp"), "change_id"))
-                .groupBy("fp").agg(F.min("change_id").alias("change_id")))
-    latest = latest_changes(fp.select(*batch.columns).distinct())
-    prev = versions.select("resource_id", F.struct("changed_at", "change_id").alias("_v"))
-    newer = (latest.join(prev, "resource_id", "left")
-             .filter(F.col("_v").isNull() | (F.struct("changed_at", "change_id") > F.col("_v")))
-             .drop("_v"))
-    touched = newer.select("resource_id")
-    recomputed = apply_latest(base.join(touched, "resource_id", "left_semi"), newer)
-    new_snapshot = snapshot.join(touched, "resource_id", "left_anti").unionByName(recomputed.select(*snapshot.columns))
-    new_versions = (versions.join(touched, "resource_id", "left_anti")
-                    .unionByName(newer.select("resource_id", "changed_at", "change_id", "op")))
-    return new_snapshot, new_versions, new_seen
-
-
 def update_by_key(table: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Set the columns present in ``changes`` on the rows of ``table`` with a matching key
     (non-NULL new values only); other rows and columns are unchanged."""

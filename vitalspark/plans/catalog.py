@@ -102,85 +102,7 @@ def catalog_delete(spark: SparkSession, tables_dir: str, protected: list | None
     return ops.delete_by_key(res, deletes, "resource_id", protected).select("resource_id", "resource_name")
 
 
-# --------------------------------------------------------------------------- snapshot store
-
-
-class CatalogStore:
-    """A versioned catalogue: each version N is three folders (snapshot, versions, seen) with a
-    unique tag, and an append-only ``commits`` table names the applied batches and the tag of
-    each version.  Version 0 is the base catalogue; every later version equals the base merged
-    with all changes applied so far.  A batch is committed after its version is fully written,
-    so a stopped run resumes from the last commit and a batch is never applied twice.  Nothing
-    is overwritten or deleted; old versions stay readable."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-
-    def _path(self, *parts) -> str:
-        return "/".join([self.root, *[str(p) for p in parts]])
-
-    def commits(self) -> DataFrame | None:
-        return read_if_present(self.spark, self._path("commits"))
-
-    def current_version(self) -> int | None:
-        c = self.commits()
-        if c is None:
-            return None
-        row = c.agg(F.max("version").alias("v")).first()
-        return None if row is None or row.v is None else int(row.v)
-
-    def _tag(self, version: int) -> str:
-        return self.commits().filter(F.col("version") == version).select("tag").first().tag
-
-    def applied(self, batch_id: str) -> bool:
-        c = self.commits()
-        return c is not None and c.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
-
-    def init(self, base: DataFrame) -> None:
-        """Version 0 is the base catalogue (no-op when the store already exists)."""
-        if self.current_version() is not None:
-            return
-        tag = f"v0-{uuid.uuid4().hex[:8]}"
-        base.write.parquet(self._path("snapshot", tag))
-        self.spark.createDataFrame([], "resource_id bigint, changed_at timestamp, change_id bigint, op string").write.parquet(
-            self._path("versions", tag))
-        self.spark.createDataFrame([], "fp string, change_id bigint").write.parquet(self._path("seen", tag))
-        self._commit("init", 0, tag)
-
-    def _commit(self, batch_id: str, version: int, tag: str) -> None:
-        row = [(batch_id, version, tag, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))]
-        (self.spark.createDataFrame(row, "batch_id string, version int, tag string, committed_at timestamp_ntz")
-         .coalesce(1).write.mode("append").parquet(self._path("commits")))
-
-    def snapshot(self, version: int | None = None) -> DataFrame:
-        v = self.current_version() if version is None else version
-        return self.spark.read.parquet(self._path("snapshot", self._tag(v)))
-
-    def apply(self, batch: DataFrame, batch_id: str) -> bool:
-        """Apply one batch of changes; returns False when the batch was already applied."""
-        if self.applied(batch_id):
-            return False
-        v = self.current_version()
-        tag = self._tag(v)
-        snap = self.spark.read.parquet(self._path("snapshot", tag))
-        versions = self.spark.read.parquet(self._path("versions", tag))
-        seen = self.spark.read.parquet(self._path("seen", tag))
-        base = self.snapshot(0)
-        new_snap, new_versions, new_seen = ops.incremental_apply(base, snap, versions, seen, batch)
-        nv = v + 1
-        new_tag = f"v{nv}-{uuid.uuid4().hex[:8]}"
-        new_snap.write.parquet(self._path("snapshot", new_tag))
-        new_versions.write.parquet(self._path("versions", new_tag))
-        new_seen.write.parquet(self._path("seen", new_tag))
-        self._commit(batch_id, nv, new_tag)
-        return True
-
-    def apply_new(self, feed: DataFrame) -> bool:
-        """Apply what a growing feed holds beyond the changes applied so far; False if that is nothing."""
-        seen = self.spark.read.parquet(self._path("seen", self._tag(self.current_version()))).select("fp")
-        new = feed.withColumn("fp", ops.change_fingerprint(feed)).join(seen, "fp", "left_anti").select(*feed.columns)
-        return not new.isEmpty() and self.apply(new, f"feed-{uuid.uuid4().hex}")
-
+# --------------------------------------------------------------------------- changes
 
 CATALOG_COLUMNS = ["resource_id", "resource_name", "resource_status", "security_level", "record_count"]
 
@@ -188,12 +110,15 @@ CATALOG_COLUMNS = ["resource_id", "resource_name", "resource_status", "security_
 def catalog_change_merge(spark: SparkSession, tables_dir: str, store_root: str | None = None) -> DataFrame:
     """Apply the whole change feed to the catalogue and write the new snapshot.
 
-    The feed is applied through a :class:`CatalogStore`; a later run with the same
-    ``store_root`` applies only the changes that have come since."""
-    store = CatalogStore(spark, store_root or fresh_path(spark, "catalog", "store"))
-    store.init(_resources(spark, tables_dir))
-    store.apply_new(load(spark, tables_dir, "resource_changes"))
-    return store.snapshot().select(*CATALOG_COLUMNS)
+    Changes are kept in a table below ``store_root``; a later run with the same folder
+    appends only those that have come since.  The snapshot follows from the catalogue and
+    all kept changes, whatever order they came in."""
+    root = store_root or fresh_path(spark, "catalog", "store")
+    feed = load(spark, tables_dir, "resource_changes")
+    kept = read_if_present(spark, f"{root}/changes")
+    (feed if kept is None else feed.subtract(kept)).write.mode("append").parquet(f"{root}/changes")
+    merged = ops.merge_changes(_resources(spark, tables_dir), spark.read.parquet(f"{root}/changes"))
+    return write_layer(merged, f"{root}/snapshot").select(*CATALOG_COLUMNS)
 
 
 def append_rows(spark: SparkSession, tables_dir: str, report_path: str | None = None) -> DataFrame:

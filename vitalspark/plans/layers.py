@@ -1,13 +1,11 @@
-"""Output layers that are replaced by committing new versions, never by deleting.
+"""Output layers as plain Parquet folders that later runs never overwrite.
 
-A layer folder holds version folders and an append-only ``_commits`` table.  Writing a
-layer writes a new version folder, then appends one commit row naming it; readers take the
-newest committed version.  So a write never removes earlier output, a reader never sees a
-half-written version, and a job that fails before its commit leaves the current version as
-it was (retrying it simply writes another version).
+Every run of a job writes a folder of its own below the layer's path, ``run=<time>-<id>``.
+Spark moves files there only when the whole write has succeeded, so the folder with the
+greatest name is the current state of the layer.
 
-A partitioned layer commits per partition: a write holds the new content of the partitions it
-touches, and the current table is, for every partition, its newest committed content.
+A table that is kept up to date batch by batch appends new states of its rows; its readers
+take the newest state of each key (:func:`newest_rows`).
 """
 
 from __future__ import annotations
@@ -17,115 +15,12 @@ import json
 import logging
 import uuid
 from dataclasses import dataclass, field
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-from vitalspark.tables import read_if_present
 
 log = logging.getLogger("vitalspark")
 
-COMMIT_SCHEMA = "version string, part string, committed_at timestamp_ntz, schema string"
-
-
-def _now() -> _dt.datetime:
-    return _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-
-
-def new_version() -> str:
-    return f"{_now().strftime('%Y%m%dT%H%M%S%f')}-{uuid.uuid4().hex[:8]}"
-
-
-class Layer:
-    """A layer replaced as a whole by committed versions (see module docstring)."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
-
-    def _commits(self) -> DataFrame | None:
-        return read_if_present(self.spark, f"{self.path}/_commits")
-
-    def _commit(self, version: str, parts: list[str] | None = None, schema: str | None = None) -> None:
-        now = _now()
-        rows = [(version, p, now, schema) for p in (parts or [""])]
-        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.path}/_commits")
-
-    def current_version(self) -> str | None:
-        c = self._commits()
-        if c is None:
-            return None
-        row = c.orderBy(F.col("committed_at").desc(), F.col("version").desc()).select("version").first()
-        return None if row is None else row.version
-
-    def write(self, df: DataFrame, fmt: str = "parquet", partition_by: list[str] | None = None, **options) -> DataFrame:
-        version = new_version()
-        writer = df.write.format(fmt).options(**options)
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(f"{self.path}/{version}")
-        self._commit(version)
-        return self.read(df.schema if fmt != "parquet" else None, fmt, **options)
-
-    def read(self, schema=None, fmt: str = "parquet", **options) -> DataFrame:
-        version = self.current_version()
-        if version is None:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        reader = self.spark.read.format(fmt).options(**options)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(f"{self.path}/{version}")
-
-    def exists(self) -> bool:
-        return self.current_version() is not None
-
-
-class PartitionedLayer(Layer):
-    """A layer whose partitions (values of ``column``) are replaced individually.
-
-    Each version has one folder per partition, and a read names the folders it needs, so
-    its cost follows the partitions asked for and not the number of versions ever written.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, column: str):
-        super().__init__(spark, path)
-        self.column = column
-
-    def _folders(self, schema: StructType, versions: list[str]) -> DataFrame:
-        """The rows of some versions with ``_version`` and ``_part``, both taken from folder names."""
-        whole = StructType(schema.fields + [StructField("_version", StringType()), StructField("_part", StringType())])
-        return (self.spark.read.schema(whole).option("basePath", self.path)
-                .parquet(*[f"{self.path}/_version={version}" for version in versions]))
-
-    def write_partitions(self, df: DataFrame) -> None:
-        """Replace the partitions that occur in ``df`` by its rows; NULL counts as empty text."""
-        version = new_version()
-        part = F.concat(F.lit("="), F.coalesce(F.col(self.column).cast("string"), F.lit("")))
-        df.withColumn("_part", part).write.partitionBy("_part").parquet(f"{self.path}/_version={version}")
-        written = self._folders(df.schema, [version]).select("_part").distinct().collect()
-        self._commit(version, sorted(r[0] for r in written), df.schema.json())
-
-    def read(self, parts: list | None = None) -> DataFrame:
-        """The current rows, of all partitions or only of those whose values are in ``parts``."""
-        commits = self._commits()
-        if commits is None:
-            raise FileNotFoundError(f"no committed version under {self.path}")
-        newest = F.max_by(F.struct("version", "schema"), F.struct("committed_at", "version")).alias("newest")
-        # One row per partition value.
-        current = commits.groupBy("part").agg(newest).select("part", "newest.*").orderBy("version").collect()
-        schema = StructType.fromJson(json.loads(current[-1].schema))
-        wanted = None if parts is None else {f"={'' if p is None else p}" for p in parts}
-        held: dict[str, list[str]] = {}
-        for row in current:
-            if row.part and (wanted is None or row.part in wanted):
-                held.setdefault(row.version, []).append(row.part)
-        if not held:
-            return self.spark.createDataFrame([], schema)
-        chosen = [(F.col("_version") == version) & F.col("_part").isin(names) for version, names in held.items()]
-        return self._folders(schema, list(held)).where(reduce(or_, chosen)).drop("_version", "_part")
-
 
 @dataclass
 class LayerRun:
@@ -146,18 +41,30 @@ class LayerRun:
                 "summary_rows": self.summary_rows, "ok": self.ok, "paths": self.paths}
 
 
-def write_layer(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None,
-                **options) -> DataFrame:
-    """Replace the layer at ``path`` with ``df`` (a new committed version) and return it, read back."""
-    return Layer(df.sparkSession, path).write(df, fmt, partition_by, **options)
+def write_layer(df: DataFrame, path: str, fmt: str = "parquet", **options) -> DataFrame:
+    """Write ``df`` as the newest run of the layer at ``path`` and return it, read back."""
+    started = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    folder = f"{path.rstrip('/')}/run={started}-{uuid.uuid4().hex[:8]}"
+    df.write.format(fmt).options(**options).save(folder)
+    reader = df.sparkSession.read.format(fmt).options(**options)
+    return (reader if fmt == "parquet" else reader.schema(df.schema)).load(folder)
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
-    return Layer(spark, path).read()
+    """The newest run of a Parquet layer."""
+    files = spark.read.parquet(path).inputFiles()
+    return spark.read.parquet(max(file.rsplit("/", 1)[0] for file in files))
+
+
+def newest_rows(states: DataFrame, keys: list[str], version: str) -> DataFrame:
+    """Of the states appended for each key, the one with the greatest ``version``, without that column."""
+    others = [c for c in states.columns if c not in (*keys, version)]
+    return (states.groupBy(*keys).agg(F.max_by(F.struct(*others), version).alias("newest"))
+            .select(*keys, "newest.*"))
 
 
 def write_report(spark: SparkSession, report: dict | list, path: str) -> None:
-    """Persist a small JSON report (one line) as a new version of the report layer at ``path``."""
+    """Write a small JSON report (one line) as the newest run of the layer at ``path``."""
     text = json.dumps(report, ensure_ascii=False, default=str)
-    Layer(spark, path).write(spark.createDataFrame([(text,)], "value string").coalesce(1), fmt="text")
+    write_layer(spark.createDataFrame([(text,)], "value string").coalesce(1), path, fmt="text")
     log.info("report %s: %s", path, text)

@@ -6,8 +6,6 @@ Hourly readings arrive out of order (some days to weeks late) and may be revised
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from vitalspark.functions.dates import iso_date_or_month, month_key, quarter_key
 from vitalspark.functions.numbers import finite_or_null, round_half_even
 from vitalspark.operators.dedup import least_row_per_key
 from vitalspark.plans import warehouse
-from vitalspark.plans.layers import PartitionedLayer, write_layer, write_report
+from vitalspark.plans.layers import newest_rows, write_layer, write_report
 from vitalspark.session import cut_lineage, fresh_path, job_path
 from vitalspark.sources.raw import WEATHER_COLUMNS, read_raw_table
 from vitalspark.tables import load, read_if_present
@@ -184,48 +182,41 @@ def add_period_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 class WeatherIncremental:
     """Cleaned daily weather and its quarterly summary, maintained batch by batch.
 
-    Both layers are partitioned by quarter and replaced per quarter by committed versions.  A
-    batch merges its valid rows with the current rows of the quarters it touches (keyed on date
-    and region, least raw row wins), commits new versions of only those quarters in both
-    layers, then records its id; a recorded batch is skipped on rerun.  The merge is
-    idempotent, so a batch interrupted before it is recorded can simply run again."""
+    A batch appends its valid rows, partitioned by quarter, then a new state of the summary of
+    the quarters it touches.  Per date and region the least raw row wins, so repeated rows
+    change nothing.  Summary rows carry the name of their batch: a batch found there is
+    skipped, and one interrupted before that simply runs again."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root.rstrip("/")
-        self.cleaned_layer = PartitionedLayer(spark, f"{self.root}/cleaned_raw", "record_quarter")
-        self.summary_layer = PartitionedLayer(spark, f"{self.root}/summary", "record_quarter")
-
-    def _recorded(self) -> set:
-        batches = read_if_present(self.spark, f"{self.root}/batches")
-        return set() if batches is None else {r.batch_id for r in batches.select("batch_id").collect()}
+        self.spark = spark
+        self.rows_path, self.summary_path = f"{root.rstrip('/')}/rows", f"{root.rstrip('/')}/summary"
 
     def add_batch(self, raw: DataFrame, batch_id: str) -> bool:
-        if batch_id in self._recorded():
+        """Add raw rows; False if the batch was added before."""
+        states = read_if_present(self.spark, self.summary_path)
+        last = None if states is None else states.agg(F.max("batch"), F.max(F.col("batch_id") == batch_id)).first()
+        if last and last[1]:
             return False
-        spark = self.spark
-        day = iso_date_or_month(F.col("record_date"), trim=True)
-        new = (warehouse.valid_weather(raw.select(*WEATHER_COLUMNS))
-               .withColumn("record_quarter", quarter_key(day)))
+        quarter = quarter_key(iso_date_or_month(F.col("record_date"), trim=True))
+        new = cut_lineage(warehouse.valid_weather(raw.select(*WEATHER_COLUMNS)).withColumn("record_quarter", quarter))
+        new.repartition("record_quarter").write.mode("append").partitionBy("record_quarter").parquet(self.rows_path)
         touched = [r.record_quarter for r in new.select("record_quarter").distinct().collect()]
-        if touched:
-            merged = new
-            if self.cleaned_layer.exists():
-                stored = self.cleaned_layer.read(touched)
-                merged = stored.unionByName(new)
-            survivors = cut_lineage(least_row_per_key(
-                merged, [iso_date_or_month(F.col("record_date"), trim=True).alias("d"), "region"], WEATHER_COLUMNS))
-            self.cleaned_layer.write_partitions(survivors)
-            self.summary_layer.write_partitions(warehouse.summarize_weather(warehouse.typed_weather(survivors)))
-        row = [(batch_id, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), len(touched))]
-        (spark.createDataFrame(row, "batch_id string, committed_at timestamp_ntz, quarters int")
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/batches"))
+        summary = warehouse.summarize_weather(self.cleaned(touched))
+        (summary.withColumns({"batch": F.lit((last and last[0] or 0) + 1), "batch_id": F.lit(batch_id)})
+         .write.mode("append").parquet(self.summary_path))
         return True
 
-    def cleaned(self) -> DataFrame:
-        return warehouse.typed_weather(self.cleaned_layer.read())
+    def cleaned(self, quarters: list[str] | None = None) -> DataFrame:
+        """Typed daily rows, one per date and region, of all or only some quarters."""
+        columns = ", ".join(f"{c} string" for c in [*WEATHER_COLUMNS, "record_quarter"])
+        rows = self.spark.read.schema(columns).parquet(self.rows_path)
+        if quarters is not None:
+            rows = rows.where(F.col("record_quarter").isin(quarters))
+        day = iso_date_or_month(F.col("record_date"), trim=True)
+        return warehouse.typed_weather(least_row_per_key(rows.select(*WEATHER_COLUMNS), [day.alias("day"), "region"]))
 
     def summary(self) -> DataFrame:
-        return self.summary_layer.read()
+        return newest_rows(self.spark.read.parquet(self.summary_path).drop("batch_id"), ["record_quarter", "region"], "batch")
 
 
 def weather_incremental_warehouse(spark: SparkSession, tables_dir: str, root: str | None = None,

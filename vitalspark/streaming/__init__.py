@@ -2,15 +2,11 @@
 
 Sources are folders that receive Parquet files as data arrives; each job reads them
 with a declared schema and keeps its progress in a checkpoint folder, so a restart
-resumes where it stopped.  Sinks are written to survive a micro-batch being replayed
-after a failure:
+resumes where it stopped.  Spark's own means keep results right when a micro-batch is
+repeated after a failure:
 
-* "keep the earliest / latest row per key" tables merge with min / max semantics, which
-  give the same table however often a batch is applied;
-* running sums live in Spark's state store and the small result table is rewritten whole;
-* append-style outputs (parsed records, quarantines) overwrite their own ``batch_id``
-  partition, so a replayed batch replaces rather than duplicates its rows;
-* the catalogue uses :class:`vitalspark.plans.catalog.CatalogStore`, which records the
-  batches it applied.
+* tables with one row per key (monthly sums, latest readings, first articles) are streaming
+  aggregations, whose changed rows are appended and read by their newest state;
+* records and catalogue changes go through Spark's Parquet sink, which lists each
+  micro-batch's files once.
 """
-

@@ -1,13 +1,15 @@
-"""Streaming catalogue maintenance: change-feed files arrive (possibly late and with
-redeliveries) and each micro-batch is merged into the versioned catalogue."""
+"""Streaming catalogue maintenance: changes arrive late and more than once.  Each is kept
+once as it came, and the current catalogue follows from all of them in any order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from vitalspark.plans.catalog import CatalogStore
+from vitalspark.operators.catalog import merge_changes
 from vitalspark.plans.catalog import CATALOG_CHANGE_MERGE_SQL
+from vitalspark.streaming.sinks import read_landing, start
 
 CHANGE_SCHEMA = T.StructType([
     T.StructField("change_id", T.LongType()), T.StructField("resource_id", T.LongType()),
@@ -17,19 +19,16 @@ CHANGE_SCHEMA = T.StructType([
 ])
 
 
-def start_change_stream(spark: SparkSession, landing: str, checkpoint: str, store: CatalogStore,
-                        available_now: bool = True, files_per_trigger: int | None = 1):
-    reader = spark.readStream.schema(CHANGE_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.parquet(landing)
+def start_change_stream(spark: SparkSession, landing: str, checkpoint: str, changes: str,
+                        available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append each arriving change once to the table of changes at ``changes``."""
+    arriving = read_landing(spark, landing, CHANGE_SCHEMA, files_per_trigger)
+    return start(arriving.writeStream.format("parquet").option("path", changes), checkpoint, available_now)
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        store.apply(df, f"stream-{batch_id}")
 
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def current_catalog(resources: DataFrame, changes: str) -> DataFrame:
+    """The catalogue ``resources`` with all changes that have arrived so far."""
+    return merge_changes(resources, resources.sparkSession.read.parquet(changes))
 
 
 # Expected final catalogue (DuckDB SQL over the whole input): the batch change merge.

@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-from vitalspark.sources.registry import main_id, parse_payloads
-from vitalspark.streaming.sinks import write_batch_partition
 from vitalspark.plans.registry import READ_REGISTRY_RECORDS_SQL
+from vitalspark.sources.registry import main_id, parse_payloads
+from vitalspark.streaming.sinks import read_landing, start
 
 PAYLOAD_SCHEMA = T.StructType([
     T.StructField("record_id", T.LongType()), T.StructField("source", T.StringType()),
@@ -17,26 +18,20 @@ PAYLOAD_SCHEMA = T.StructType([
 ])
 
 
-def start_ingest(spark: SparkSession, landing: str, checkpoint: str, parsed_path: str, quarantine_path: str,
-                 available_now: bool = True, files_per_trigger: int | None = 1):
-    reader = spark.readStream.schema(PAYLOAD_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = parse_payloads(reader.parquet(landing))
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        try:
-            write_batch_partition(df.filter("parsed").select("record_id", "source", "fetched_at", main_id().alias("main_id")),
-                                  parsed_path, batch_id)
-            write_batch_partition(df.filter(~F.col("parsed")).select("record_id", "source", "fetched_at", "payload"),
-                                  quarantine_path, batch_id)
-        finally:
-            df.unpersist()
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def start_ingest(spark: SparkSession, landing: str, checkpoint: str, target: str,
+                 available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Write each record once below ``target``, parsed and unparsable ones in partitions of their own."""
+    records = parse_payloads(read_landing(spark, landing, PAYLOAD_SCHEMA, files_per_trigger)).select(
+        "record_id", "source", "fetched_at", main_id().alias("main_id"), F.when(~F.col("parsed"), F.col("payload")).alias("payload"), "parsed")
+    return start(records.writeStream.format("parquet").partitionBy("parsed").option("path", target), checkpoint, available_now)
+
+
+def read_parsed(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).where("cast(parsed as boolean)").select("record_id", "source", "fetched_at", "main_id")
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.parquet(target).where("not cast(parsed as boolean)").select("record_id", "source", "fetched_at", "payload")
 
 
 # Expected final parsed table (DuckDB SQL over the whole input).

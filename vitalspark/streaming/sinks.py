@@ -1,42 +1,44 @@
-"""Replay-safe micro-batch sinks over versioned, partitioned layers (nothing is deleted)."""
+"""Keyed tables maintained by a stream.
+
+Spark's state store holds the current row of every key.  Each micro-batch appends the rows
+that it changed, with its number.  A micro-batch repeated after a failure appends the same
+rows again, and readers take one row per key, so nothing is lost or counted twice.
+
+State grows with the number of keys.  For more keys than fit in the executors' memory, set
+``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB provider.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from vitalspark.plans.layers import newest_rows
 
-from vitalspark.plans.layers import PartitionedLayer
-from vitalspark.session import cut_lineage
 
+def read_landing(spark: SparkSession, landing: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that arrive in ``landing``."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(landing)
 
-def merge_extreme(batch: DataFrame, path: str, keys: list[str], order: list[Column | str], partition: str,
-                  latest: bool) -> None:
-    """Merge ``batch`` into the keyed table at ``path`` keeping, per key, the row with the greatest
-    (``latest``) or least ``order``.  Only the partitions the batch touches are read and given a
-    new committed version; applying a batch twice leaves the same table."""
-    spark = batch.sparkSession
-    layer = PartitionedLayer(spark, path, partition)
-    pick = F.max_by if latest else F.min_by
-    ordering = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
-    cols = batch.columns
 
-    def best(df: DataFrame) -> DataFrame:
-        return (df.groupBy(*keys).agg(pick(F.struct(*[F.col(c) for c in cols]), ordering).alias("_r"))
-                .select("_r.*"))
+def start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream that stops when all present files are read, or that looks for new ones twice a minute."""
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
 
-    new = best(batch)
-    if layer.exists():
-        touched = [r[0] for r in batch.select(partition).distinct().collect()]
-        old = layer.read(touched).select(*cols)
-        new = best(old.unionByName(new))
-    layer.write_partitions(cut_lineage(new))
 
+def start_keyed(rows: DataFrame, checkpoint: str, target: str, available_now: bool) -> StreamingQuery:
+    """Append every changed row of ``rows``, a streaming aggregation, to the keyed table at ``target``."""
+    def append(changed: DataFrame, batch: int) -> None:
+        changed.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("append").parquet(target)
 
-def write_batch_partition(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Commit a micro-batch's rows as partition ``batch_id``; a replayed batch commits a newer
-    version of the same partition, which replaces the first."""
-    PartitionedLayer(batch.sparkSession, path, "batch_id").write_partitions(batch.withColumn("batch_id", F.lit(batch_id)))
+    return start(rows.writeStream.outputMode("update").foreachBatch(append), checkpoint, available_now)
 
 
-def read_table(spark, path: str, partition: str) -> DataFrame:
-    return PartitionedLayer(spark, path, partition).read()
+def read_keyed(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The current row of every key of the table at ``target``."""
+    return newest_rows(spark.read.parquet(target), keys, "batch")

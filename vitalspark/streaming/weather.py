@@ -6,13 +6,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from vitalspark.functions.dates import month_key
 from vitalspark.functions.numbers import finite_or_null, round_half_even
-from vitalspark.plans.weather import EXACT
-from vitalspark.plans.layers import Layer
-from vitalspark.streaming.sinks import merge_extreme, read_table
-from vitalspark.plans.weather import HOURLY_LATEST_READING_SQL, WEATHER_COLLECT_MONTHLY_SQL
+from vitalspark.plans.weather import (
+    EXACT, HOURLY_LATEST_READING_SQL, MEASURES, WEATHER_COLLECT_MONTHLY_SQL, latest_readings,
+)
+from vitalspark.streaming.sinks import read_keyed, read_landing, start_keyed
 
 HOURLY_SCHEMA = T.StructType([
     T.StructField("record_time", T.TimestampNTZType()), T.StructField("region", T.StringType()),
@@ -22,14 +23,6 @@ HOURLY_SCHEMA = T.StructType([
     T.StructField("wind_speed", T.DoubleType()), T.StructField("source", T.StringType()),
     T.StructField("retrieved_at", T.TimestampType()),
 ])
-MEASURES = ["temperature", "humidity", "precipitation", "wind_speed"]
-
-
-def read_hourly_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(HOURLY_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing)
 
 
 def monthly_state(stream: DataFrame) -> DataFrame:
@@ -55,46 +48,26 @@ def finish_monthly(state: DataFrame) -> DataFrame:
 
 
 def start_monthly(spark: SparkSession, landing: str, checkpoint: str, target: str,
-                  available_now: bool = True, files_per_trigger: int | None = 1):
-    """Roll arriving hourly readings into the monthly table at ``target``.  The aggregation
-    state and source progress live in ``checkpoint``; every trigger commits a new version of
-    the (small) monthly table from the state, so a replayed trigger commits the same table."""
-    state = monthly_state(read_hourly_stream(spark, landing, files_per_trigger))
+                  available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Roll arriving hourly readings into the monthly table at ``target``."""
+    state = monthly_state(read_landing(spark, landing, HOURLY_SCHEMA, files_per_trigger))
+    return start_keyed(state, checkpoint, target, available_now)
 
-    def sink(df: DataFrame, batch_id: int) -> None:
-        Layer(spark, target).write(finish_monthly(df).coalesce(1))
 
-    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def read_monthly(spark: SparkSession, target: str) -> DataFrame:
+    return finish_monthly(read_keyed(spark, target, ["region", "month"]))
 
 
 def start_latest(spark: SparkSession, landing: str, checkpoint: str, target: str,
-                 available_now: bool = True, files_per_trigger: int | None = 1):
-    """Keep the latest revision per (station, hour) in the keyed table at ``target``,
-    partitioned by month; each micro-batch upserts only the months it touches."""
-    stream = read_hourly_stream(spark, landing, files_per_trigger)
-    t = F.col("temperature")
-    valid = t.isNotNull() & ~F.isnan(t)
+                 available_now: bool = True, files_per_trigger: int | None = None) -> StreamingQuery:
+    """Keep the latest revision per station and hour in the table at ``target``, however late it arrives."""
+    stream = read_landing(spark, landing, HOURLY_SCHEMA, files_per_trigger)
     cols = ["representative_station", "record_time", "region", *MEASURES, "retrieved_at"]
-
-    def sink(df: DataFrame, batch_id: int) -> None:
-        rows = (df.select(*cols).withColumn("_valid", valid).withColumn("_t", F.when(valid, t))
-                .withColumn("month", month_key("record_time")))
-        merge_extreme(rows, target, ["representative_station", "record_time"], ["retrieved_at", "_valid", "_t"],
-                      "month", latest=True)
-
-    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return start_keyed(latest_readings(stream.select(*cols)), checkpoint, target, available_now)
 
 
 def read_latest(spark: SparkSession, target: str) -> DataFrame:
-    return read_table(spark, target, "month").drop("_valid", "_t", "month")
-
-
-def read_monthly(spark: SparkSession, target: str) -> DataFrame:
-    return Layer(spark, target).read()
+    return read_keyed(spark, target, ["representative_station", "record_time"])
 
 
 # Expected final tables (DuckDB SQL over the whole input): streams end equal to the batch jobs.
