@@ -1,11 +1,13 @@
 """Jobs that have expected-result SQL, with the SQL each is compared against."""
 
-from vitalspark.plans import articles, back_office, catalog, climate, dashboard, medical, pages, registry, warehouse, weather
+from vitalspark.plans import articles, back_office, catalog, climate, dashboard, health_stats, medical, pages, registry, warehouse, weather
 
 ORACLES = {
     "admin_lists": (back_office.admin_lists, back_office.ADMIN_LISTS_SQL),
     "catalog_history": (back_office.catalog_history, back_office.CATALOG_HISTORY_SQL),
     "heatwave_periods": (climate.heatwave_periods, climate.HEATWAVE_SQL),
+    "medical_resource_equity": (medical.medical_resource_equity, medical.MEDICAL_RESOURCE_EQUITY_SQL),
+    "indicator_source_conflicts": (health_stats.indicator_source_conflicts, health_stats.INDICATOR_SOURCE_CONFLICTS_SQL),
     "medical_warehouse": (warehouse.medical_warehouse, warehouse.MEDICAL_SUMMARY_SQL),
     "health_stat_warehouse": (warehouse.health_stat_warehouse, warehouse.HEALTH_STAT_SUMMARY_SQL),
     "industry_warehouse": (warehouse.industry_warehouse, warehouse.INDUSTRY_SUMMARY_SQL),

@@ -8,9 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.functions.numbers import parse_number
+from vitalspark.functions.common import try_cast
+from vitalspark.functions.numbers import is_plain_int, parse_number
+from vitalspark.functions.text import has_text, strip_ws
 from vitalspark.plans.layers import write_report
 from vitalspark.session import fresh_path
+from vitalspark.sources.raw import read_raw_table
 from vitalspark.sources.exports import HEADER_ALIASES, clean_header, export_inventory, plain_path, read_listed_exports
 
 YEAR_HEADER = "^((?:19|20)[0-9]{2})年?$"
@@ -121,6 +124,35 @@ DEFAULTS_BY_NAME = {
 }
 
 
+def source_conflicts(records: DataFrame, first_year: int = 1990, last_year: int = 2025) -> DataFrame:
+    """Indicators of a region and year for which sources give different values, with the least and the greatest.
+
+    Of each source the value retrieved last counts, of several the greatest; rows without a
+    source count as one source.  Units are not compared."""
+    year = F.when(is_plain_int("year"), try_cast(strip_ws(F.col("year")), "int"))
+    valid = records.where(has_text("category") & has_text("indicator_name")).select(
+        year.alias("year"), strip_ws("category").alias("category"), strip_ws("indicator_name").alias("indicator_name"),
+        "source_url", "retrieved_date", parse_number("indicator_value").alias("value"))
+    key = ["year", "category", "indicator_name"]
+    per_source = (valid.where(F.col("year").between(first_year, last_year) & F.col("value").isNotNull())
+                  .groupBy(*key, "source_url").agg(F.max(F.struct("retrieved_date", "value"))["value"].alias("value")))
+    ends = per_source.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("sources"), F.min(F.struct("value", "source_url")).alias("low"),
+        F.min(F.struct(-F.col("value"), F.col("source_url").alias("source_url"))).alias("high"), F.max("value").alias("high_value"))
+    high, low = F.col("high_value"), F.col("low.value")
+    # One digit less leaves room for an exact difference; only values of 28 digits or more do without it.
+    exact = try_cast(high, "decimal(37,10)") - try_cast(low, "decimal(37,10)")
+    gap = F.coalesce(exact.cast("double"), high.cast("double") - low.cast("double"))
+    return ends.where(low < high).select(
+        *key, "sources", low.alias("low_value"), F.col("low.source_url").alias("low_source"), "high_value",
+        F.col("high.source_url").alias("high_source"), (gap / F.greatest(F.abs(high), F.abs(low)).cast("double")).alias("relative_gap"))
+
+
+def indicator_source_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indicators whose sources disagree, for review before the warehouse keeps one of the values."""
+    return source_conflicts(read_raw_table(spark, tables_dir, "indicator_raw"))
+
+
 def discover_exports(spark, folder: str, defaults: dict | None = None, exclude: list[str] | None = None,
                      source_name: str = "") -> tuple[DataFrame, DataFrame]:
     """Find ``*.csv`` files under ``folder`` (recursively, known outputs excluded) and normalise them.
@@ -216,3 +248,25 @@ def export_manifest_load(spark: SparkSession, manifest_path: str) -> DataFrame:
     written = spark.read.parquet(path)
     write_report(spark, {"status": "loaded", "files": files, "records": written.count()}, fresh_path(spark, "manifest", "status"))
     return written
+
+
+# --------------------------------------------------------------------------- expected-result SQL (DuckDB)
+
+INDICATOR_SOURCE_CONFLICTS_SQL = r"""
+WITH cleaned AS (
+  SELECT TRY_CAST(trim(year) AS INTEGER) AS year, regexp_replace(category, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS category,
+         regexp_replace(indicator_name, '^[\s\x{3000}]+|[\s\x{3000}]+$', '', 'g') AS indicator_name, source_url, retrieved_date,
+         regexp_replace(regexp_replace(trim(indicator_value), '[,，]', '', 'g'), '\s*[%％‰]$', '') AS value
+  FROM indicator_raw WHERE regexp_full_match(trim(year), '[0-9]+')),
+ranked AS (
+  SELECT year, category, indicator_name, source_url, CAST(value AS DECIMAL(38, 10)) AS value,
+         row_number() OVER (PARTITION BY year, category, indicator_name, source_url
+                            ORDER BY retrieved_date DESC NULLS LAST, CAST(value AS DECIMAL(38, 10)) DESC) AS place
+  FROM cleaned WHERE regexp_full_match(value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND category <> '' AND indicator_name <> ''
+    AND year BETWEEN 1990 AND 2025)
+SELECT year, category, indicator_name, count(*) AS sources, min(value) AS low_value,
+       list(source_url ORDER BY value, source_url NULLS FIRST)[1] AS low_source, max(value) AS high_value,
+       list(source_url ORDER BY value DESC, source_url NULLS FIRST)[1] AS high_source,
+       (max(value)::DOUBLE - min(value)::DOUBLE) / greatest(abs(max(value)::DOUBLE), abs(min(value)::DOUBLE)) AS relative_gap
+FROM ranked WHERE place = 1 GROUP BY year, category, indicator_name HAVING min(value) < max(value)
+"""

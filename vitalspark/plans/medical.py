@@ -7,6 +7,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from vitalspark.functions.dates import normalize_date
 from vitalspark.functions.numbers import is_plain_int, parse_number, safe_rate, scale_count, to_long
@@ -117,6 +118,36 @@ def validate_medical_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rules
 
 
+# Resources whose spread is measured, and their columns.
+EQUITY_RESOURCES = {"beds": "medical_health_beds", "physicians": "licensed_assistant_physicians", "nurses": "registered_nurses"}
+
+
+def resource_equity(panel: DataFrame) -> DataFrame:
+    """Per year and resource, the rate per 1,000 people and the population-weighted Gini coefficient over provinces.
+
+    Of repeated values of a province and year the greatest counts.  With provinces in order of
+    their rates, each is compared with the totals of all before it, which gives the same sum as
+    comparing all pairs.  The coefficient is NULL where no province has any of the resource."""
+    greatest = panel.where("province is not null").groupBy("province", "year").agg(
+        *[F.max(c).cast("double").alias(c) for c in [*EQUITY_RESOURCES.values(), "permanent_population"]])
+    each = F.array(*[F.struct(F.lit(name).alias("resource"), F.col(c).alias("amount")) for name, c in EQUITY_RESOURCES.items()])
+    rows = (greatest.where("permanent_population > 0").select("year", F.col("permanent_population").alias("people"), F.inline(each))
+            .where("amount >= 0"))
+    # A group holds one row per province.
+    poorer = (Window.partitionBy("year", "resource").orderBy(F.col("amount") / F.col("people"))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    lead = F.col("amount") * F.sum("people").over(poorer) - F.col("people") * F.sum("amount").over(poorer)
+    amount, people = F.sum("amount"), F.sum("people")
+    return (rows.withColumn("lead", F.coalesce(lead, F.lit(0.0))).groupBy("year", "resource")
+            .agg(F.count(F.lit(1)).alias("provinces"), (amount * 1000 / people).alias("per_1000"),
+                 F.when(amount > 0, F.greatest(F.lit(0.0), F.try_divide(F.sum("lead"), amount * people))).alias("gini")))
+
+
+def medical_resource_equity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unequally beds, physicians and nurses are spread over the population of the provinces."""
+    return resource_equity(warehouse.medical_layers(spark, tables_dir)[1])
+
+
 def preview_table(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Row count and the first ``n`` medical rows (province, year, record_id, then the rest,
     NULLs first).  A top-n, not a full sort."""
@@ -183,6 +214,24 @@ def report_medical_rules(spark: SparkSession, rules: DataFrame, path: str) -> No
 
 # --------------------------------------------------------------------------- expected-result SQL (DuckDB)
 
+# Every pair of provinces compared.
+MEDICAL_RESOURCE_EQUITY_SQL = """
+WITH typed AS (
+  SELECT TRY_CAST(trim(year) AS INTEGER) AS year, province, TRY_CAST(trim(permanent_population) AS BIGINT) AS people,
+         TRY_CAST(trim(medical_health_beds) AS BIGINT) AS beds, TRY_CAST(trim(licensed_assistant_physicians) AS BIGINT) AS physicians,
+         TRY_CAST(trim(registered_nurses) AS BIGINT) AS nurses
+  FROM medical_raw WHERE province IS NOT NULL AND TRY_CAST(trim(year) AS INTEGER) BETWEEN 2014 AND 2023),
+panel AS (SELECT year, province, max(people) AS people, max(beds) AS beds, max(physicians) AS physicians, max(nurses) AS nurses
+          FROM typed GROUP BY year, province),
+held AS (SELECT * FROM (UNPIVOT panel ON beds, physicians, nurses INTO NAME resource VALUE amount) WHERE people > 0 AND amount >= 0),
+totals AS (SELECT year, resource, count(*) AS provinces, sum(amount)::DOUBLE AS amount, sum(people)::DOUBLE AS people FROM held GROUP BY ALL),
+gaps AS (SELECT a.year, a.resource, sum(abs(a.amount::DOUBLE * b.people - b.amount::DOUBLE * a.people)) AS gap
+         FROM held a JOIN held b USING (year, resource) GROUP BY ALL)
+SELECT year, resource, provinces, 1000 * amount / people AS per_1000,
+       CASE WHEN amount > 0 THEN gap / (2 * amount * people) END AS gini
+FROM totals JOIN gaps USING (year, resource)
+"""
+
 ADD_RATES_SQL = """
 WITH c AS (SELECT record_id, year,
   TRY_CAST(trim(medical_health_beds) AS BIGINT) AS beds, TRY_CAST(trim(permanent_population) AS BIGINT) AS pop,

@@ -143,6 +143,31 @@ def crawl_reachability(spark: SparkSession, tables_dir: str, max_hops: int = 3)
     return reached.select("url", F.col("distance").cast("int"))
 
 
+def find_broken_links(fetches: DataFrame, links: DataFrame) -> DataFrame:
+    """Links of current pages to pages whose latest fetch failed: (link, http_status, linking_pages, last_ok_at).
+
+    ``fetches`` (url, fetched_at, page_id, http_status) has a row per fetch, ``links``
+    (url, fetched_at, page_id, link) one per link found.  A page that was fetched again counts
+    with its latest fetch alone."""
+    fetched_ok = F.when(F.col("http_status") == 200, F.col("fetched_at"))
+    current = fetches.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id", "http_status")).alias("last"),
+                                         F.max(fetched_ok).alias("last_ok_at")).select("url", "last.*", "last_ok_at")
+    failed = current.where("http_status != 200").select(F.col("url").alias("link"), "http_status", "last_ok_at")
+    # Few pages fail, so most links go before the pages that hold them are looked up.
+    linking = (links.distinct().join(failed, "link")
+               .join(current.select("url", "fetched_at", "page_id"), ["url", "fetched_at", "page_id"], "left_semi"))
+    return (linking.groupBy("link", "http_status", "last_ok_at").agg(F.count_distinct("url").alias("linking_pages"))
+            .select("link", "http_status", "linking_pages", "last_ok_at"))
+
+
+def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links to collected pages that can no longer be fetched, with how many pages need mending."""
+    anchors = parsed_pages(spark, tables_dir).select("url", "fetched_at", "page_id", F.explode("anchors.href").alias("href"))
+    links = anchors.select("url", "fetched_at", "page_id", resolve_link(F.col("href"), F.col("url")).alias("link"))
+    fetches = load(spark, tables_dir, "web_pages", ["url", "fetched_at", "page_id", "http_status"])
+    return find_broken_links(fetches, links.where("link is not null"))
+
+
 def extract_page_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visible-text excerpt, years mentioned and login / data-request flags per page."""
     p = parsed_pages(spark, tables_dir)

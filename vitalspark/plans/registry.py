@@ -13,7 +13,7 @@ from vitalspark.functions import classify as C
 from vitalspark.functions.dates import normalize_date
 from vitalspark.functions.text import has_text, join_nonempty, nfkc_fields, normalize_text, tidy
 from vitalspark.plans.layers import write_layer, write_report
-from vitalspark.session import fresh_path, job_path, spread
+from vitalspark.session import cut_lineage, fresh_path, job_path, spread
 from vitalspark.sources.raw import read_raw_table
 from vitalspark.sources.registry import main_id, parse_payloads
 from vitalspark.tables import load
@@ -269,12 +269,56 @@ def take_quota(spark: SparkSession, tables_dir: str, quotas: dict | None = None)
 def union_registry_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The harmonised product table (rank 0) plus freshly flattened devices, drugs, listings and
     trials (ranks 1-4), aligned by name, nothing deduplicated."""
-    base = read_raw_table(spark, tables_dir, "product_raw").withColumn("source_rank", F.lit(0))
-    parts = [flatten_devices, flatten_drugs, flatten_listings, flatten_trials]
-    out = base
-    for rank, fn in enumerate(parts, start=1):
-        out = out.unionByName(fn(spark, tables_dir).withColumn("source_rank", F.lit(rank)), allowMissingColumns=True)
-    return out.select("industry_id", "product_name", "approval_date", "source_rank")
+    columns = ["industry_id", "product_name", "approval_date", "source_rank"]
+    out = read_raw_table(spark, tables_dir, "product_raw").withColumn("source_rank", F.lit(0)).select(*columns)
+    # The payloads are parsed once for all four sources.
+    records = cut_lineage(parsed_records(spark, tables_dir).select("record_id", "source", "rec"))
+    for rank, (source, flatten) in enumerate({"device": devices, "drug": drugs, "listing": listings, "trial": trials}.items(), start=1):
+        rows = flatten(records.where(F.col("source") == source))
+        out = out.unionByName(rows.withColumn("source_rank", F.lit(rank)).select(*columns))
+    return out
+
+
+def approvals_after_trials(records: DataFrame) -> DataFrame:
+    """Drugs of clinical trials that were approved on or after the trial's start, with the first such approval.
+
+    ``records`` are parsed trial and drug records.  Names and ids are compared in capitals, with
+    full-width letters folded.  Of several records of a trial the one fetched last counts."""
+    def capitals(text: F.Column) -> F.Column:
+        return F.upper(normalize_text(text, null_as_empty=True))
+
+    protocol = F.col("rec.protocolSection")
+    started = (records.where("source = 'trial'")
+               .select(capitals(protocol["identificationModule"]["nctId"]).alias("trial_id"), "fetched_at", "record_id",
+                       normalize_date(protocol["statusModule"]["startDateStruct"]["date"]).alias("start_date"),
+                       protocol["armsInterventionsModule"]["interventions"].alias("interventions"))
+               .where("trial_id != ''").groupBy("trial_id")
+               .agg(F.max_by(F.struct("start_date", "interventions"), F.struct("fetched_at", "record_id")).alias("last")))
+    tested = (started.where("last.start_date is not null").select("trial_id", "last.start_date", F.inline("last.interventions"))
+              .where(F.upper("type").isin("DRUG", "BIOLOGICAL"))
+              .select("trial_id", "start_date", capitals(F.col("name")).alias("drug_name")).where("drug_name != ''").distinct())
+
+    drug = records.where("source = 'drug'")
+    approved = F.filter("rec.submissions", lambda s: F.upper(s["submission_status"]) == "AP")
+    first = F.array_min(F.transform(approved, lambda s: normalize_date(s["submission_status_date"])))
+    products = (drug.select(F.col("rec.application_number").alias("application"), first.alias("approval_date"),
+                            F.explode("rec.products").alias("product")).where("approval_date is not null"))
+    names = F.concat(F.array("product.brand_name"), F.coalesce("product.active_ingredients.name", F.array().cast("array<string>")))
+    named = (products.select("application", "approval_date", F.explode(names).alias("name")).distinct()
+             .select(capitals(F.col("application")).alias("application"), "approval_date", capitals(F.col("name")).alias("drug_name"))
+             .where("application != '' and drug_name != ''"))
+    # One row per name, with at most one approval a day, so a common name does not multiply its trials.
+    by_day = named.groupBy("drug_name", "approval_date").agg(F.min("application").alias("application"))
+    approvals = by_day.groupBy("drug_name").agg(F.collect_list(F.struct("approval_date", "application")).alias("approvals"))
+    later = F.array_min(F.filter("approvals", lambda a: a["approval_date"] >= F.col("start_date")))
+    return (tested.join(approvals, "drug_name").withColumn("next", later).where("next is not null")
+            .select("trial_id", "drug_name", "start_date", "next.approval_date", "next.application",
+                    F.datediff("next.approval_date", "start_date").alias("days")))
+
+
+def trial_drug_approvals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which drugs tested in clinical trials were approved afterwards, and how long that took."""
+    return approvals_after_trials(parsed_records(spark, tables_dir))
 
 
 # --------------------------------------------------------------------------- expected-result SQL (DuckDB)
