@@ -257,3 +257,15 @@ def test_every_word_of_a_disguised_stretch_is_scored():
     for text in ("y o u a r e r i g h t", "right,and,so,on," * 10 + "1999"):
         assert scorer.text(text) < 0.5, text
     assert toxicity.restore_stretch(model, "y o u a r e a n 1 d 1 0 t") == ["you", "are", "an", "idiot"]
+
+
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # Made-up sentences: one insult is in a few of many toxic texts, behind different words.
+    texts = [(i, f"w{i % 50} blockhead says number {i}", 1) for i in range(6000)]
+    texts += [(6000 + i, f"w{i} nincompoop says number {i}", 1) for i in range(30)]
+    texts += [(7000 + i, f"w{i % 50} neighbour says number {i}", 0) for i in range(6000)]
+    rows = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"))
+    assert {"blockhead ", "nincompoop "} <= model.lexicon.keys()
+    assert model.starts["  b"] == 6000
+    assert not {"neighbour ", "says ", "number "} & model.lexicon.keys()

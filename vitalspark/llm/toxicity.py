@@ -12,14 +12,15 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm.corpus import fetch_sample, is_held_out, read_documents, sample_ids
+from vitalspark.llm.corpus import is_held_out, read_documents
+from vitalspark.session import build_session, cut_lineage, fresh_path
 from vitalspark.tables import load
 
 #: Letters that a sign may stand for.
@@ -29,13 +30,16 @@ WORD = re.compile(r"[^\W\d_]+")
 DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 SPACED_OUT = re.compile(r" (\S[^\w\s]*(?: \S[^\w\s]*){3,})(?= )")
 OUTER = ".,;:?\"'()[]"
-#: At most this many labelled texts of each class are used for fitting.
-SAMPLE_PER_CLASS = 2000
+TEXTS = "text string, toxic int"
 LEAST_SUPPORT, LEAST_PRECISION = 4, 0.97
 #: How many harmless terms may be expected to get into the lexicon.
 CHANCE_TERMS = 0.1
+#: Rarer terms, by their share of toxic texts, and rarer letters, by their share of words, are left out, so models stay small.
+RAREST_TERM, RAREST_LETTERS = 1e-4, 3e-6
 PREFIXES = (4, 5, 6, 7, 8)
 MAX_KNOWN = 400_000
+#: Words whose terms are remembered take more memory.
+MAX_REMEMBERED = 50_000
 #: What the decoder is in before the first letter of a word.
 START = "  "
 #: Of longer words, the decoder knows this many letters by heart.
@@ -116,64 +120,148 @@ def words_in(model: ToxicityModel | None, stretch: str) -> list[str]:
     return words
 
 
-def terms_of(text: str) -> set[str]:
-    return {term for stretch in stretches(text) for word in words_in(None, stretch) for term in terms(word)}
+class TermFinder:
+    """Finds terms in texts, or only the ``wanted`` ones, and remembers those of each word; the memory is emptied when full, which changes nothing."""
 
+    def __init__(self, wanted: Collection[str] | None = None):
+        self.wanted = wanted
+        self.known: dict[str, tuple[str, ...]] = {}
 
-def fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
-    """Learn the character model and the lexicon from labelled texts.
+    def of(self, stretch: str) -> tuple[str, ...]:
+        if stretch not in self.known:
+            if len(self.known) >= MAX_REMEMBERED:
+                self.known.clear()
+            self.known[stretch] = tuple({term for word in words_in(None, stretch) for term in terms(word)
+                                         if self.wanted is None or term in self.wanted})
+        return self.known[stretch]
+
+    def __call__(self, text: str) -> set[str]:
+        return set().union(*map(self.of, stretches(text)))
+
+
+def tally(texts: DataFrame, parts: Callable[[str], Iterable[str]]) -> DataFrame:
+    """How often the texts have each part: (part, times).  Tasks add up first, so only sums are shuffled."""
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(parts(text))
+                if len(counts) > MAX_KNOWN:
+                    yield pd.DataFrame(list(counts.items()), columns=["part", "times"])
+                    counts.clear()
+        yield pd.DataFrame(list(counts.items()), columns=["part", "times"])
+
+    return texts.select("text").mapInPandas(add_up, "part string, times long").groupBy("part").agg(F.sum("times").alias("times"))
+
+
+def count_letters(toxic: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+    """How often three letters follow each other in the words of the texts, and how often words start in each way."""
+    words = cut_lineage(tally(toxic, lambda text: WORD.findall(text.lower())).select(
+        F.concat(F.lit(START), "part", F.lit(" ")).alias("word"), "times"))
+    spoken = words.agg(F.sum("times")).first()[0] or 0
+    length = F.length("word")
+    three = F.transform(F.sequence(F.lit(1), length - 2), lambda i: F.substring("word", i, F.lit(3)))
+    start = F.transform(F.sequence(F.lit(len(START)), F.least(length, F.lit(len(START) + LONGEST_START))), lambda n: F.substring("word", F.lit(1), n))
+
+    def sums(parts: Column, least: int) -> dict[str, int]:
+        counts = words.select(F.explode(parts).alias("part"), "times").groupBy("part").agg(F.sum("times").alias("times"))
+        return {r.part: r.times for r in counts.where(F.col("times") >= max(least, RAREST_LETTERS * spoken)).collect()}
+
+    return sums(three, 1), sums(start, LEAST_SUPPORT)
+
+
+def words_before(toxic: DataFrame, telling: dict[str, float]) -> DataFrame:
+    """After how many different words the texts use each telling term: (term, words)."""
+    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        finder = TermFinder(telling)
+        for batch in batches:
+            found = set()
+            for text in batch["text"]:
+                tokens = text.lower().split()
+                for before, token in zip(["", *tokens], tokens):
+                    found.update((term, before) for term in finder(token))
+            yield pd.DataFrame(list(found), columns=["term", "before"])
+
+    return (toxic.select("text").mapInPandas(pairs, "term string, before string")
+            .groupBy("term").agg(F.count_distinct("before").alias("words")))
+
+
+def explain_rest(toxic: DataFrame, telling: dict[str, float], lexicon: set[str], support: float) -> tuple[set[str], int]:
+    """Telling terms for the texts that have no term of the lexicon, and how many texts stay without one.
+
+    Each text names the term that explains most such texts; terms named often enough are
+    taken, and the texts that have none of them name again.
+    """
+    finder = TermFinder(telling)
+
+    @F.pandas_udf("array<string>")
+    def telling_terms(texts: pd.Series) -> pd.Series:
+        return pd.Series([sorted(finder(text)) for text in texts], dtype=object)
+
+    def without(rows: DataFrame, terms: set[str]) -> DataFrame:
+        @F.pandas_udf("boolean")
+        def has_none(found: pd.Series) -> pd.Series:
+            return pd.Series([terms.isdisjoint(each) for each in found], dtype=bool)
+
+        return cut_lineage(rows.where(has_none("found")))
+
+    rest = without(toxic.select(telling_terms("text").alias("found")).groupBy("found").agg(F.count(F.lit(1)).alias("texts")), lexicon)
+    chosen: set[str] = set()
+    while True:
+        explains = {r.term: r.texts for r in rest.select(F.explode("found").alias("term"), "texts").groupBy("term")
+                    .agg(F.sum("texts").alias("texts")).where(F.col("texts") >= support).collect()}
+
+        @F.pandas_udf("string")
+        def best(found: pd.Series) -> pd.Series:
+            def choose(terms: Iterable[str]) -> str | None:
+                most = max((explains.get(term, 0) for term in terms), default=0)
+                # Of terms that explain nearly as much, the longest catches the fewest other words.
+                return max((term for term in terms if explains.get(term, 0) >= 0.97 * most), key=lambda term: (len(term), term)) if most else None
+            return found.map(choose)
+
+        named = rest.select(best("found").alias("term"), "texts").where("term IS NOT NULL").groupBy("term").agg(F.sum("texts").alias("texts"))
+        more = {r.term for r in named.where(F.col("texts") >= support).collect()} if explains else set()
+        if not more:
+            return chosen, rest.agg(F.sum("texts")).first()[0] or 0
+        chosen |= more
+        rest = without(rest, more)
+
+
+def learn(texts: DataFrame) -> ToxicityModel:
+    """Learn the character model and the lexicon from all labelled texts (text, toxic: 1 or 0).
 
     The lexicon takes every term that toxic texts alone use, after several different
     words.  Words that toxic texts merely share, being copies, follow the same word
-    in all of them.  Of those it takes only what explains texts that have no other term,
-    one by one, those that explain most first.
+    in all of them.  Of those it takes only what explains texts that have no other term.
     """
-    spoken = Counter(word for text in toxic for word in WORD.findall(text.lower()))
-    trigrams: Counter[str] = Counter()
+    toxic = texts.where("toxic = 1")
+    trigrams, starts = count_letters(toxic)
     bigrams: Counter[str] = Counter()
-    starts: Counter[str] = Counter()
-    for word, times in spoken.items():
-        padded = f"  {word} "
-        for i in range(len(padded) - 2):
-            trigrams[padded[i:i + 3]] += times
-            bigrams[padded[i:i + 2]] += times
-        for end in range(len(START), min(len(padded), len(START) + LONGEST_START) + 1):
-            starts[padded[:end]] += times
-
-    in_toxic = Counter(term for text in toxic for term in terms_of(text))
+    for letters, times in trigrams.items():
+        bigrams[letters[:2]] += times
+
+    size = texts.agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
+    in_toxic = cut_lineage(tally(toxic, TermFinder()))
     # A harmless term falls among toxic texts by chance; so many times in a row, it is to be expected of no term at all.
-    by_chance = len(toxic) / max(len(toxic) + len(clean), 1)
-    support = max(LEAST_SUPPORT, math.log(max(len(in_toxic), 1) / CHANCE_TERMS) / -math.log(min(max(by_chance, 0.01), 0.99)))
-    often = {term for term, n in in_toxic.items() if n >= LEAST_SUPPORT}
-    in_clean = Counter(term for text in clean for term in terms_of(text) & often)
-    balance = len(toxic) / max(len(clean), 1)
-    precision = {term: (in_toxic[term] + 0.1) / (in_toxic[term] + in_clean[term] * balance + 0.2) for term in often}
-    telling = {term for term, chance in precision.items() if chance >= LEAST_PRECISION}
-
-    known: dict[str, set[str]] = {}
-    after: dict[str, set[str]] = {term: set() for term in telling}
-    for text in toxic:
-        tokens = text.lower().split()
-        for before, token in zip(["", *tokens], tokens):
-            if token not in known:
-                known[token] = terms_of(token) & telling
-            for term in known[token]:
-                after[term].add(before)
-    lexicon = {term: precision[term] for term, before in after.items() if min(len(before), in_toxic[term]) >= support}
-
-    unexplained = [found for found in (terms_of(text) & telling for text in toxic) if found.isdisjoint(lexicon)]
-    while True:
-        explains = Counter(term for found in unexplained for term in found)
-        most = max(explains.values(), default=0)
-        if most < support:
-            break
-        # Of terms that explain nearly as much, the longest catches the fewest other words.
-        best = max((term for term, n in explains.items() if n >= 0.97 * most), key=lambda term: (len(term), term))
-        lexicon[best] = precision[best]
-        unexplained = [found for found in unexplained if best not in found]
-    missed = sum(terms_of(text).isdisjoint(lexicon) for text in toxic)
-    known_starts = {start: n for start, n in starts.items() if n >= LEAST_SUPPORT}
-    return ToxicityModel(dict(trigrams), dict(bigrams), known_starts, lexicon, min(0.4, (missed + 1) / (missed + len(clean) + 2)))
+    by_chance = size.toxic / max(size.toxic + size.clean, 1)
+    support = max(LEAST_SUPPORT, RAREST_TERM * size.toxic,
+                  math.log(max(in_toxic.count(), 1) / CHANCE_TERMS) / -math.log(min(max(by_chance, 0.01), 0.99)))
+    often = {r.part: r.times for r in in_toxic.where(F.col("times") >= support).collect()}
+    in_clean = {r.part: r.times for r in tally(texts.where("toxic = 0"), TermFinder(often)).collect()}
+    balance = size.toxic / max(size.clean, 1)
+    precision = {term: (n + 0.1) / (n + in_clean.get(term, 0) * balance + 0.2) for term, n in often.items()}
+    telling = {term: chance for term, chance in precision.items() if chance >= LEAST_PRECISION}
+
+    spread_out = {r.term for r in words_before(toxic, telling).where(F.col("words") >= support).collect()}
+    others, missed = explain_rest(toxic, telling, spread_out, support)
+    lexicon = {term: telling[term] for term in spread_out | others}
+    return ToxicityModel(trigrams, dict(bigrams), starts, lexicon, min(0.4, (missed + 1) / (missed + size.clean + 2)))
+
+
+def fit(toxic: list[str], clean: list[str]) -> ToxicityModel:
+    """Learn from a few texts at hand."""
+    rows = [(text, label) for label, texts in ((1, toxic), (0, clean)) for text in texts]
+    return learn(build_session().createDataFrame(rows, TEXTS))
 
 
 class Scorer:
@@ -200,10 +288,15 @@ class Scorer:
         return 1 - harmless
 
 
-def train(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_PER_CLASS) -> ToxicityModel:
-    """Fit on a bounded sample of ``docs`` (doc_id, text) for each class of ``labels`` (doc_id, toxic)."""
-    rows = fetch_sample(docs, "doc_id", sample_ids(labels, "doc_id", limit, by="toxic"), "text").orderBy("id").toPandas()
-    return fit(*(list(rows["text"][rows["class"] == label]) for label in (1, 0)))
+def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from every text of ``docs`` (doc_id, text) that ``labels`` (doc_id, toxic) marks, once for each id and mark."""
+    marks = labels.where("toxic IN (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
+    # Marks grow with the texts, so they are not to be sent to every task.
+    marked = docs.select("doc_id", "text").where("text IS NOT NULL").join(marks.hint("merge"), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    # Learning reads these texts several times, mostly the toxic ones alone.
+    path = fresh_path(docs.sparkSession, "toxicity", "texts")
+    marked.select("text", "toxic").write.partitionBy("toxic").parquet(path)
+    return learn(docs.sparkSession.read.schema(TEXTS).parquet(path))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, into: str = "score") -> DataFrame:
