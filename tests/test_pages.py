@@ -4,7 +4,9 @@ import os
 from collections import deque
 from urllib.parse import urlparse
 
-from vitalspark.functions.html import parse_pages
+import pyarrow as pa
+
+from vitalspark.functions.html import SLICE_BYTES, SLICE_PAGES, parse_pages, slices
 from vitalspark.plans import pages
 
 
@@ -82,3 +84,12 @@ def test_pages_are_read_past_unknown_marked_sections(spark):
         assert (page.text, page.parse_error) == ("a b link 1", None)
         assert [a.href for a in page.anchors] == ["/x"] and page.tables == [[["1"]]]
     assert parsed[3].text == "a" and parsed[3].parse_error.startswith("ValueError")
+
+
+def test_few_pages_are_parsed_at_once():
+    # Made-up pages: many short ones, then long ones.
+    html = ["<p>a</p>", None] * 125 + ["x" * SLICE_BYTES] * 3 + ["<p>b</p>"]
+    batch = pa.RecordBatch.from_pydict({"page_id": list(range(len(html))), "html": html})
+    parts = [part["page_id"].to_pylist() for part in slices(batch, "html")]
+    assert sum(parts, []) == list(range(len(html)))
+    assert [len(part) for part in parts] == [SLICE_PAGES, SLICE_PAGES, 51, 1, 1, 1]
