@@ -3,6 +3,8 @@
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
+
 from vitalspark.operators.lookups import assign_by_range
 from vitalspark.plans import datasets, roster
 
@@ -143,3 +145,11 @@ def test_later_headers_and_repeated_labels(spark):
     assert indicators(spark, table(*rows)) == {("x", 2001): Decimal(3), ("y", 2001): Decimal(5)}
     late = [("title", "", ""), ("地区", "2001", "2002"), ("x", "1", "2")]
     assert indicators(spark, table(*late)) == {("x", 2001): Decimal(1), ("x", 2002): Decimal(2)}
+
+
+def test_few_notices_are_read_at_once():
+    # Made-up notices.
+    bodies = pd.Series([f"{roster.HEADING}\n1\n第{i}医院\n甲等" for i in range(250)])
+    parts = list(roster.read_bodies(iter([bodies])))
+    assert max(map(len, parts)) <= roster.NOTICES_AT_ONCE
+    assert [entries[0][1] for part in parts for entries in part] == [f"第{i}医院" for i in range(250)]

@@ -30,6 +30,8 @@ EQUIPMENT = ["ct_available", "mri_available", "dsa_available"]
 #: Facts that a roster has a column for and notices don't tell.
 NOT_IN_NOTICES = ["approved_beds", "open_beds", "clinical_departments", *EQUIPMENT]
 
+#: A task reads so many notices before it passes their entries on.
+NOTICES_AT_ONCE = 100
 ENTRY = "array<struct<ordinal:int,institution_name:string,former_name:string,printed_region:string,grade:string>>"
 
 
@@ -80,14 +82,16 @@ def read_list(body: str | None) -> list[tuple] | None:
     return entries
 
 
+def read_bodies(bodies: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The entries of each notice, few notices at a time: entries take many times the memory of their notice."""
+    for batch in bodies:
+        for start in range(0, len(batch), NOTICES_AT_ONCE):
+            yield batch.iloc[start:start + NOTICES_AT_ONCE].map(read_list)
+
+
 def read_notices(notices: DataFrame) -> DataFrame:
     """Add ``entries`` to each notice; NULL where it holds no list."""
-    @F.pandas_udf(ENTRY)
-    def entries(bodies: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in bodies:
-            yield batch.map(lambda body: read_list(body))
-
-    return notices.withColumn("entries", entries("body"))
+    return notices.withColumn("entries", F.pandas_udf(read_bodies, ENTRY)("body"))
 
 
 def roster_rows(notices: DataFrame, ranges: DataFrame) -> DataFrame:
