@@ -3,6 +3,7 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from vitalspark.plans import health_stats
 from vitalspark.sources.exports import read_export_files
@@ -55,3 +56,13 @@ def test_only_one_whole_object_is_parsed(spark):
                 '{"a":1},{"b":2}': False, '{"a":1': False, "[]": False, "": False, '{"a":1} x': False, None: False}
     rows = parse_payloads(spark.createDataFrame([(p,) for p in payloads], "payload string")).collect()
     assert {r.payload: r.parsed for r in rows} == payloads
+
+
+def test_each_row_of_an_export_is_read_once(spark, capsys):
+    columns = F.array(F.lit("指标"), F.lit("2001年"), F.lit("2002"))
+    rows = spark.range(2).select(F.lit("a.csv").alias("file"), columns.alias("columns"),
+                                 F.map_from_arrays(columns, F.array(F.lit("床位"), F.lit(""), F.col("id").cast("string"))).alias("cells"))
+    records = health_stats.normalize_exports(rows)
+    records.explain()
+    assert capsys.readouterr().out.count("Range (") == 1
+    assert sorted((r.year, r.indicator_name, r.indicator_value) for r in records.collect()) == [("2002", "床位", "0"), ("2002", "床位", "1")]

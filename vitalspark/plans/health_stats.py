@@ -28,7 +28,7 @@ def find_column(columns: Column, logical: str) -> Column:
 
 
 def cell(cells: Column, column: Column) -> Column:
-    return F.coalesce(F.when(column.isNotNull(), F.try_element_at(cells, column)), F.lit(""))
+    return F.coalesce(F.try_element_at(cells, column), F.lit(""))
 
 
 def number_text(value: Column) -> Column:
@@ -58,32 +58,36 @@ def normalize_exports(rows: DataFrame, defaults: dict | None = None, source_name
     Wide files (any header a year) take priority and unpivot every year column; long files
     need year and value columns.  Unreadable values and rows without a year or an
     indicator name are skipped."""
-    df = with_defaults(rows, defaults)
     cols, cells = F.col("columns"), F.col("cells")
-    region = cell(cells, find_column(cols, "region"))
-    indicator = cell(cells, find_column(cols, "indicator_name"))
-    unit = cell(cells, find_column(cols, "unit"))
-    source = cell(cells, find_column(cols, "data_source"))
-    updated = cell(cells, find_column(cols, "update_date"))
-    base = df.select(
-        "file", "columns", "cells",
-        F.when(region != "", region).otherwise(NATIONAL).alias("category"),
-        F.when(indicator != "", indicator).otherwise(F.col("_d_indicator")).alias("indicator_name"),
-        F.when(unit != "", unit).otherwise(F.col("_d_unit")).alias("unit"),
-        F.when(source != "", source).otherwise(F.when(F.col("_d_source") != "", F.col("_d_source")).otherwise(F.lit(source_name))).alias("source_url"),
-        F.when(updated != "", updated).otherwise(F.col("_d_date")).alias("retrieved_date"),
-        F.filter(cols, lambda c: c.rlike(YEAR_HEADER)).alias("_years"))
-    wide = base.filter(F.size("_years") > 0).select("*", F.explode("_years").alias("_ycol")).select(
-        F.regexp_extract("_ycol", YEAR_HEADER, 1).alias("year"), "category", "indicator_name",
-        parse_number(cell(F.col("cells"), F.col("_ycol"))).alias("_v"), "unit", "source_url", "retrieved_date", "file")
-    year_cell = cell(cells, find_column(cols, "year"))
-    long_ = base.filter(F.size("_years") == 0).select(
-        F.regexp_extract(year_cell, "((?:19|20)[0-9]{2})", 1).alias("year"), "category", "indicator_name",
-        parse_number(cell(cells, find_column(cols, "indicator_value"))).alias("_v"), "unit", "source_url",
-        "retrieved_date", "file")
-    out = wide.unionByName(long_).filter((F.col("year") != "") & (F.col("indicator_name") != "") & F.col("_v").isNotNull())
-    return out.select("year", "category", "indicator_name", number_text(F.col("_v")).alias("indicator_value"),
-                      "unit", "source_url", "retrieved_date", "file")
+
+    def text(logical: str) -> Column:
+        return cell(cells, find_column(cols, logical))
+
+    def is_year(column: Column) -> Column:
+        return column.rlike(YEAR_HEADER)
+
+    by_year = F.transform(F.filter(cols, is_year), lambda c: F.struct(c.alias("year"), cell(cells, c).alias("value")))
+    single = F.array(F.struct(text("year").alias("year"), text("indicator_value").alias("value")))
+    # Most cells of a wide file can be empty; they go before anything is parsed.
+    values = F.filter(F.when(F.exists(cols, is_year), by_year).otherwise(single), lambda v: v["value"] != "")
+    found = F.struct(text("region").alias("region"), text("indicator_name").alias("indicator"), text("unit").alias("unit"),
+                     text("data_source").alias("source"), text("update_date").alias("updated"), values.alias("values"))
+    # An exploded array is computed once for each row.  Plain columns would be computed anew wherever a later step uses them.
+    df = with_defaults(rows.select("file", F.explode(F.array(found)).alias("found")).select("file", "found.*"), defaults)
+
+    def either(name: str, default: Column) -> Column:
+        return F.when(F.col(name) != "", F.col(name)).otherwise(default)
+
+    source = F.when(F.col("_d_source") != "", F.col("_d_source")).otherwise(F.lit(source_name))
+    named = df.select(
+        "file", either("region", F.lit(NATIONAL)).alias("category"), either("indicator", F.col("_d_indicator")).alias("indicator_name"),
+        either("unit", F.col("_d_unit")).alias("unit"), either("source", source).alias("source_url"),
+        either("updated", F.col("_d_date")).alias("retrieved_date"), "values").where("indicator_name != ''")
+    out = named.select("*", F.explode("values").alias("_cell")).select(
+        F.regexp_extract("_cell.year", "((?:19|20)[0-9]{2})", 1).alias("year"), "category", "indicator_name",
+        F.explode(F.array(parse_number(F.col("_cell.value")))).alias("_v"), "unit", "source_url", "retrieved_date", "file")
+    return out.where((F.col("year") != "") & F.col("_v").isNotNull()).select(
+        "year", "category", "indicator_name", number_text(F.col("_v")).alias("indicator_value"), "unit", "source_url", "retrieved_date", "file")
 
 
 def matrix_records(indicators: DataFrame, page_urls: DataFrame, unit: str = "", retrieved: str = "") -> DataFrame:
