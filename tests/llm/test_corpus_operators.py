@@ -6,11 +6,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 import sentencepiece
 
 from vitalspark.llm import (
-    chat_format, embedding_dedup, language_id, minhash_dedup, mixing, piece_tokens, quality_model, quality_rules, secret_scan, toxicity,
+    chat_format, corpus, embedding_dedup, language_id, minhash_dedup, mixing, piece_tokens, quality_model, quality_rules, secret_scan,
+    toxicity,
 )
 
 # Made-up texts: NULL, empty, blank, odd white space, markers, repeated and very long ones.
@@ -42,6 +45,16 @@ def test_a_full_chunk_table_changes_nothing():
         assert small.encode(text) == large.encode(text)
 
 
+def test_few_texts_are_worked_on_at_once():
+    texts = [f"text {i}" for i in range(2 * corpus.TEXTS_AT_ONCE + 1)]
+    sizes = [corpus.TEXTS_AT_ONCE, corpus.TEXTS_AT_ONCE, 1]
+    parts = list(corpus.few_texts(iter([pd.DataFrame({"text": texts}), pd.DataFrame({"text": []})])))
+    assert [len(part) for part in parts] == sizes and [t for part in parts for t in part["text"]] == texts
+    table = piece_tokens.ChunkTable(piece_tokens.read_model(os.path.join(os.environ["TOKENIZER_DIR"], piece_tokens.MODEL_FILE)))
+    parts = list(table.encode_batches(iter([pa.array(texts), pa.array([], pa.string())])))
+    assert [len(part) for part in parts] == sizes and table.encode(texts[-1]) in parts[-1][0].as_py()
+
+
 def test_targets_are_capped_and_add_up(spark):
     sizes = spark.createDataFrame([("a", 10, 5.0), ("b", 100, 2.0), ("c", 90, 1.0), ("d", 0, 5.0)],
                                   "source string, source_size bigint, weight double")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -15,12 +18,21 @@ FOLDS = 5
 MAX_CLASSES = 200
 #: How many times more ids than needed are ranked, as hashes are not spread evenly.
 SPARE = 4
+#: A task works on so many texts before it passes their results on.
+TEXTS_AT_ONCE = 500
 
 
 def read_documents(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     return load(spark, tables_dir, "documents", list(columns) or None)
 
 
+def few_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of all batches, few at a time: what is made of a text can take many times its memory."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.iloc[start:start + TEXTS_AT_ONCE]
+
+
 def words_of(text: Column) -> Column:
     """The words of a text in order; none for a NULL or blank text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SPACE), "")

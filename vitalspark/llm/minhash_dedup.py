@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from vitalspark.llm.components import connect, free_shuffle_files
-from vitalspark.llm.corpus import read_documents
+from vitalspark.llm.corpus import few_texts, read_documents
 from vitalspark.session import cut_lineage
 
 REGISTERS, BAND, MANTISSA_BITS = 128, 6, 3
@@ -115,7 +115,7 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sketcher = Sketcher(width)
         weights = np.left_shift(np.int64(1), 8 * np.arange(BAND, dtype=np.int64))
-        for batch in batches:
+        for batch in few_texts(batches):
             rows = []
             for text in batch["text"]:
                 hashes = sketcher.hashes(text)
@@ -126,7 +126,7 @@ def sketch(docs: DataFrame, width: int) -> DataFrame:
                 bands = registers[:BANDS * BAND].reshape(BANDS, BAND).astype(np.int64) @ weights
                 rows.append((len(hashes), xxhash.xxh3_128_digest(hashes.tobytes()), sketcher.parity(hashes),
                              bands | np.arange(BANDS, dtype=np.int64) << 8 * BAND))
-            n, ids, parity, bands = zip(*rows) if rows else ((),) * 4
+            n, ids, parity, bands = zip(*rows)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_hash": batch["text_hash"], "n_shingles": n,
                                 "set_id": ids, "parity": parity, "bands": bands})
 
@@ -193,7 +193,7 @@ def rarest_shingles(texts: DataFrame, width: int, threshold: int) -> DataFrame:
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sketcher = Sketcher(width)
-        for batch in batches:
+        for batch in few_texts(batches):
             yield pd.DataFrame({"set_id": batch["set_id"], "hashes": [sketcher.hashes(text).view(np.int64) for text in batch["text"]]})
 
     hashed = texts.select("set_id", "text").mapInPandas(run, "set_id binary, hashes array<bigint>")

@@ -18,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalspark.llm.corpus import read_documents
+from vitalspark.llm.corpus import TEXTS_AT_ONCE, read_documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 MARK = "▁"
@@ -54,6 +55,14 @@ class ChunkTable:
             self.ids[chunk] = np.array(ids[self.anchor:], "<u4").tobytes()
         return b"".join(map(self.ids.__getitem__, chunks))
 
+    def encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        """Packed ids of whole texts with begin and end ids, few texts at a time, so that a task never holds those of a whole batch."""
+        first, last = (np.array([i], "<u4").tobytes() for i in (self.pieces.bos_id(), self.pieces.eos_id()))
+        for texts in batches:
+            for start in range(0, len(texts), TEXTS_AT_ONCE):
+                few = texts.slice(start, TEXTS_AT_ONCE).to_pylist()
+                yield pa.array([first + self.encode(t or "") + last for t in few], pa.binary())
+
 
 def read_model(path: str) -> bytes:
     """The model file, read on the driver; its size is checked because every task gets a copy."""
@@ -71,12 +80,9 @@ def encode_texts(docs: DataFrame, model: bytes, text: str = "text", into: str =
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        table = ChunkTable(shared.value)
-        first, last = (np.array([i], "<u4").tobytes() for i in (table.pieces.bos_id(), table.pieces.eos_id()))
-        for texts in batches:
-            yield pd.Series([first + table.encode(t or "") + last for t in texts], dtype=object)
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return ChunkTable(shared.value).encode_batches(batches)
 
     return docs.withColumn(into, encode(F.col(text)))
 
