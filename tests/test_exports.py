@@ -66,3 +66,11 @@ def test_each_row_of_an_export_is_read_once(spark, capsys):
     records.explain()
     assert capsys.readouterr().out.count("Range (") == 1
     assert sorted((r.year, r.indicator_name, r.indicator_value) for r in records.collect()) == [("2002", "床位", "0"), ("2002", "床位", "1")]
+
+
+def test_headers_are_searched_before_the_rows_are_read(spark, capsys):
+    columns = F.array(F.lit("指标"), F.lit("REGION"), F.lit("地区"))
+    found = spark.range(1).select(health_stats.find_column(columns, "region").alias("region"), health_stats.find_column(columns, "unit").alias("unit"))
+    found.explain()
+    assert "REGION AS region" in capsys.readouterr().out
+    assert [tuple(r) for r in found.collect()] == [("REGION", None)]

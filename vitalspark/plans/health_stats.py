@@ -17,14 +17,20 @@ from vitalspark.sources.raw import read_raw_table
 from vitalspark.sources.exports import HEADER_ALIASES, clean_header, export_inventory, plain_path, read_listed_exports
 
 YEAR_HEADER = "^((?:19|20)[0-9]{2})年?$"
+YEAR_HEADER_LINE = "\n(?:19|20)[0-9]{2}年?\n"
 NATIONAL = "全国"
 STANDARD_COLUMNS = ["year", "category", "indicator_name", "indicator_value", "unit", "source_url", "retrieved_date"]
 
 
+def header_lines(columns: Column) -> Column:
+    """All header names in one text, each between line breaks, so one pattern searches them all; names hold no white space."""
+    return F.concat(F.lit("\n"), F.array_join(columns, "\n\n"), F.lit("\n"))
+
+
 def find_column(columns: Column, logical: str) -> Column:
-    """The leftmost header whose lower-cased text is one of the aliases of ``logical``."""
-    aliases = [a.lower() for a in HEADER_ALIASES[logical]]
-    return F.get(F.filter(columns, lambda c: F.lower(c).isin(aliases)), 0)
+    """The leftmost header that is one of the aliases of ``logical``, in upper or lower case; NULL without one."""
+    aliases = "|".join(HEADER_ALIASES[logical])
+    return F.nullif(F.regexp_extract(header_lines(columns), f"(?i)\n({aliases})\n", 1), F.lit(""))
 
 
 def cell(cells: Column, column: Column) -> Column:
@@ -58,18 +64,19 @@ def normalize_exports(rows: DataFrame, defaults: dict | None = None, source_name
     Wide files (any header a year) take priority and unpivot every year column; long files
     need year and value columns.  Unreadable values and rows without a year or an
     indicator name are skipped."""
-    cols, cells = F.col("columns"), F.col("cells")
+    # Headers are the same for all rows of a layout, so Spark can search them while it plans.
+    wide = header_lines(F.col("columns")).rlike(YEAR_HEADER_LINE)
+    rows = rows.select("file", "cells", wide.alias("wide"), *[find_column(F.col("columns"), name).alias(name) for name in HEADER_ALIASES])
+    cells = F.col("cells")
 
     def text(logical: str) -> Column:
-        return cell(cells, find_column(cols, logical))
-
-    def is_year(column: Column) -> Column:
-        return column.rlike(YEAR_HEADER)
+        return cell(cells, F.col(logical))
 
-    by_year = F.transform(F.filter(cols, is_year), lambda c: F.struct(c.alias("year"), cell(cells, c).alias("value")))
-    single = F.array(F.struct(text("year").alias("year"), text("indicator_value").alias("value")))
-    # Most cells of a wide file can be empty; they go before anything is parsed.
-    values = F.filter(F.when(F.exists(cols, is_year), by_year).otherwise(single), lambda v: v["value"] != "")
+    # Most cells of a wide file can be empty; they go before anything is searched or parsed.
+    filled = F.filter(F.map_entries(cells), lambda c: (c["value"] != "") & c["key"].rlike(YEAR_HEADER))
+    by_year = F.transform(filled, lambda c: F.struct(c["key"].alias("year"), c["value"].alias("value")))
+    single = F.filter(F.array(F.struct(text("year").alias("year"), text("indicator_value").alias("value"))), lambda v: v["value"] != "")
+    values = F.when(F.col("wide"), by_year).otherwise(single)
     found = F.struct(text("region").alias("region"), text("indicator_name").alias("indicator"), text("unit").alias("unit"),
                      text("data_source").alias("source"), text("update_date").alias("updated"), values.alias("values"))
     # An exploded array is computed once for each row.  Plain columns would be computed anew wherever a later step uses them.
